@@ -24,7 +24,7 @@ def parse_loose_date(c: Column | str, formats=FUNDING_DATE_FORMATS) -> Column:
     t = utrim(col_of(c))
     # Spark's `yyyy` also takes shorter or longer years; insist on exactly four.
     four_digit_year = t.rlike(r"(?<![0-9])[0-9]{4}$")
-    return F.when(four_digit_year, F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats]))
+    return F.when(four_digit_year, F.coalesce(*[F.try_to_date(t, f) for f in formats]))
 
 
 def months_since(year: Column, month: Column, as_of: _dt.date) -> Column:

@@ -14,10 +14,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.domains import SuffixRules
+from ..functions.text import utrim
 from ..operators import companies as co
+from ..operators import emails as em
+from ..operators import people as pe
+from ..operators import scoring as sc
+from ..operators import signals as sg
 from ..session import cut_lineage
 from ..sources.tables import read_input
 
@@ -53,3 +59,151 @@ class LeadBuild:
     def master(self) -> DataFrame:
         """Company master with every source attribute (company_master is its projection)."""
         return co.company_master(self.conformed)
+
+    # ---- people ---------------------------------------------------------
+    @cached_property
+    def flat_a(self) -> DataFrame:
+        return pe.people_flatten(self.table("people_feed_a"), self.suffix_rules)
+
+    @cached_property
+    def flat_b(self) -> DataFrame:
+        return pe.people_normalize(self.table("people_feed_b"), self.suffix_rules)
+
+    @cached_property
+    def people_union(self) -> DataFrame:
+        return pe.people_union(self.flat_a, self.flat_b)
+
+    @cached_property
+    def attached(self) -> DataFrame:
+        return pe.people_attach(self.people_union, self.master)
+
+    @cached_property
+    def discovery(self) -> DataFrame:
+        return self._stage(pe.people_discovery(self.attached))
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return pe.qualified_contacts(self.discovery)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return pe.company_flags(self.discovery, self.contacts)
+
+    # ---- emails ---------------------------------------------------------
+    @cached_property
+    def lookup(self) -> DataFrame:
+        return em.email_lookup(self.contacts, self.table("email_directory"), self.suffix_rules)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return em.email_enrichment(self.lookup, self.suffix_rules)
+
+    @cached_property
+    def sheet(self) -> DataFrame:
+        """The lead sheet with internal arrival columns (materialised)."""
+        return self._stage(em.lead_sheet(self.enriched, self.flags))
+
+    @cached_property
+    def leads(self) -> DataFrame:
+        """One row per lead company: domain, company_id, company_name."""
+        return em.lead_companies(self.sheet)
+
+    @cached_property
+    def aliases(self) -> DataFrame:
+        return em.domain_aliases(self.table("research_notes"), self.suffix_rules)
+
+    @cached_property
+    def round_one(self) -> tuple[DataFrame, DataFrame]:
+        return em.waterfall_round_one(self.sheet, self.table("waterfall_results"), self.aliases,
+                                      self.suffix_rules)
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        r2 = self.table("waterfall_results").where(F.col("round") == 2)
+        return em.best_waterfall_contact(r2, self.aliases, self.suffix_rules)
+
+    @cached_property
+    def round_two(self) -> tuple[DataFrame, DataFrame]:
+        return em.waterfall_round_two(self.round_one[0], self.winners)
+
+    @cached_property
+    def final_sheet(self) -> DataFrame:
+        return self._stage(self.round_two[0])
+
+    # ---- signals --------------------------------------------------------
+    @cached_property
+    def targets(self) -> DataFrame:
+        return sg.signal_targets(self.master, self.sheet)
+
+    @cached_property
+    def notes_for_leads(self) -> tuple[DataFrame, DataFrame]:
+        return sg.notes_to_companies(self.table("research_notes"), self.leads, self.suffix_rules)
+
+    @cached_property
+    def jobs(self) -> DataFrame:
+        return sg.job_filter(self.table("job_postings"), self.as_of)
+
+    @cached_property
+    def jobs_matched(self) -> DataFrame:
+        pages = sg.company_pages(self.sheet, self.master, self.table("people_feed_a"), self.suffix_rules)
+        return sg.jobs_match(self.jobs, pages)
+
+    @cached_property
+    def best_job(self) -> DataFrame:
+        return sg.best_job(self.jobs_matched)
+
+    @cached_property
+    def hiring(self) -> DataFrame:
+        return sg.hiring_signal(self.leads.select("domain"), self.notes_for_leads[0], self.best_job)
+
+    @cached_property
+    def tech(self) -> DataFrame:
+        return sg.tech_stack_signal(self.leads.select("domain"), self.notes_for_leads[0])
+
+    @cached_property
+    def funding(self) -> DataFrame:
+        return sg.funding_signal(self.master, self.as_of)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return sg.post_classify(self.table("social_posts"))
+
+    @cached_property
+    def best_post(self) -> DataFrame:
+        return sg.best_post(self.posts, sg.slug_owners(self.targets, "posts", last=True))
+
+    @cached_property
+    def post(self) -> DataFrame:
+        return sg.post_signal(self.leads.select("domain"), self.best_post)
+
+    @cached_property
+    def tenure(self) -> DataFrame:
+        return sg.role_tenure(self.table("member_profiles"), self.as_of)
+
+    @cached_property
+    def best_new_hire(self) -> DataFrame:
+        return sg.best_new_hire(self.tenure, sg.slug_owners(self.targets, "tenure", last=False))
+
+    @cached_property
+    def new_hire(self) -> DataFrame:
+        return sg.new_hire_signal(self.leads.select("domain"), self.best_new_hire)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        return self._stage(sg.company_signals(self.leads.select("domain"), self.hiring, self.tech,
+                                              self.new_hire, self.post, self.funding))
+
+    # ---- scores and deliverables -----------------------------------------
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Every final contact with company, signal and score columns (materialised)."""
+        company = self.master.select("domain", F.col("company_name").alias("_master_name"), "country",
+                                     "last_funding_type")
+        flags = self.flags.select("domain", F.col("has_sales_leader").alias("company_has_sales_leader"))
+        j = (self.final_sheet.join(self.signals, "domain", "left").join(flags, "domain", "left")
+             .join(company, "domain", "left"))
+        return self._stage(sc.lead_score(j))
+
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        return sc.consolidated_export(self.scored.withColumn("company_name", F.col("_master_name")))
