@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, utrim
+from .text import by_name, col_of, utrim
 
 # Funding-date formats, tried in order: `Sep 1, 2025`, `September 01, 2025`,
 # `2025-09-01`, `Sep 2025`, `2025`.
@@ -19,6 +19,7 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
                        "nov", "dec")
 
 
+@by_name
 def parse_loose_date(c: Column | str, formats=FUNDING_DATE_FORMATS) -> Column:
     """First format that parses the trimmed text; years must have four digits."""
     t = utrim(col_of(c))
@@ -32,9 +33,10 @@ def months_since(year: Column, month: Column, as_of: _dt.date) -> Column:
     return ((F.lit(as_of.year) - year) * 12 + (F.lit(as_of.month) - month)).cast("int")
 
 
+@by_name
 def month_number(c: Column | str) -> Column:
     """Month from a name (first three letters, any case) or a number text."""
     t = F.lower(utrim(col_of(c)))
-    by_name = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                               F.substring(t, 1, 3))
-    return F.when(by_name > 0, by_name.cast("int")).otherwise(t.try_cast("int"))
+    named = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
+                             F.substring(t, 1, 3))
+    return F.when(named > 0, named.cast("int")).otherwise(t.try_cast("int"))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import col_of, let, utrim
+from .text import by_name, col_of, let, utrim
 
 MAX_INLINE_RULES = 5_000
 
@@ -54,15 +54,15 @@ class SuffixRules:
     @staticmethod
     def from_table(suffixes: DataFrame) -> "SuffixRules":
         """Collect a rule table after checking that it is a bounded list."""
-        n = suffixes.limit(MAX_INLINE_RULES + 1).count()
-        if n > MAX_INLINE_RULES:
+        rows = suffixes.select("suffix", "kind").limit(MAX_INLINE_RULES + 1).collect()
+        if len(rows) > MAX_INLINE_RULES:
             raise ValueError(
                 f"public suffix table has more than {MAX_INLINE_RULES} rules; "
                 "use attach_domain(..., rules_table=...) for the join plan")
-        return SuffixRules.from_rows(
-            [(r[0], r[1]) for r in suffixes.select("suffix", "kind").collect()])
+        return SuffixRules.from_rows([(r[0], r[1]) for r in rows])
 
 
+@by_name
 def host_of(c: Column | str) -> Column:
     """Lower-case host of a URL, bare host or email address ('' when absent).
 
@@ -83,6 +83,7 @@ def _alt(rules, wildcard=()) -> str:
     return "|".join(parts) if parts else "(?!)"
 
 
+@by_name
 def registrable_domain(c: Column | str, rules: SuffixRules) -> Column:
     """Registrable domain (suffix plus one label) of `c`, or NULL.
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
-from .text import blank_null, col_of, utrim
+from .text import blank_null, by_name, col_of, utrim
 
 
+@by_name
 def country_code(c: Column | str,
                  aliases=config.COUNTRY_ALIASES,
                  us_states=config.US_STATE_CODES,
@@ -29,6 +30,7 @@ def country_code(c: Column | str,
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+@by_name
 def split_location(c: Column | str) -> tuple[Column, Column, Column]:
     """(city, region, country) of comma-separated location text.
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
-from .text import col_of, utrim
+from .text import by_name, col_of, utrim
 
 
+@by_name
 def headcount_bounds(c: Column | str, open_max: int = config.OPEN_HEADCOUNT_MAX) -> tuple[Column, Column]:
     """(min, max) integers of headcount text such as `10 - 49`, `1,000+` or `7`.
 
@@ -29,6 +30,7 @@ def headcount_bounds(c: Column | str, open_max: int = config.OPEN_HEADCOUNT_MAX)
     return lo.cast("int"), hi.cast("int")
 
 
+@by_name
 def revenue_bounds(c: Column | str, buckets=config.REVENUE_BUCKETS) -> tuple[Column, Column]:
     """(min, max) dollars of an exact registry revenue bucket, else NULLs."""
     t = utrim(col_of(c))
@@ -39,6 +41,7 @@ def revenue_bounds(c: Column | str, buckets=config.REVENUE_BUCKETS) -> tuple[Col
     return lo.cast("long"), hi.cast("long")
 
 
+@by_name
 def lenient_int(c: Column | str) -> Column:
     """Text read as a number and truncated toward zero; NULL when not numeric."""
     return utrim(col_of(c)).try_cast("double").try_cast("long")

@@ -5,6 +5,8 @@ All of them stay inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ _ANY_WS = rf"(?U){WS}+"
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
+def by_name(fn):
+    """Memoise a Column builder when every argument is hashable (column names,
+    rule sets, literals). Column expressions are immutable, so one built for
+    `website` serves every DataFrame that has a `website` column; building a
+    large expression costs many JVM round trips, so this keeps job set-up
+    cheap when the same jobs run again."""
+    cached = functools.lru_cache(maxsize=4096)(fn)
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        try:
+            return cached(*args, **kwargs)
+        except TypeError:
+            return fn(*args, **kwargs)
+
+    return wrapper
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -32,11 +52,13 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+@by_name
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space from both ends (Spark's trim only drops spaces)."""
     return F.regexp_replace(col_of(c), _EDGE_WS, "")
 
 
+@by_name
 def blank_null(c: Column | str) -> Column:
     """Trimmed text, or NULL when the value is NULL or only white space."""
     return F.nullif(utrim(c), F.lit(""))
@@ -47,10 +69,12 @@ def first_non_blank(*cols) -> Column:
     return F.coalesce(*[blank_null(c) for c in cols])
 
 
+@by_name
 def is_blank(c: Column | str) -> Column:
     return blank_null(c).isNull()
 
 
+@by_name
 def collapse_ws(c: Column | str) -> Column:
     """Collapse every run of white space to one space and trim."""
     return utrim(F.regexp_replace(col_of(c), _ANY_WS, " "))

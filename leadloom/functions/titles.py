@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
-from .text import WORD_CHAR, col_of, contains_any, word_regex
+from .text import WORD_CHAR, by_name, col_of, contains_any, word_regex
 
 
 def _low(title: Column | str) -> Column:
@@ -27,14 +27,17 @@ def tier_rank(title: Column | str, tiers, default: int = 4) -> Column:
     return expr.otherwise(F.lit(default)).cast("int")
 
 
+@by_name
 def discovery_rank(title: Column | str) -> Column:
     return tier_rank(title, config.DISCOVERY_TIERS)
 
 
+@by_name
 def qualify_rank(title: Column | str) -> Column:
     return tier_rank(title, config.QUALIFY_TIERS)
 
 
+@by_name
 def recovery_class(title: Column | str, classes=config.RECOVERY_CLASSES,
                    other: str = config.RECOVERY_OTHER) -> Column:
     """Founder/CEO, Sales Leader, Sales/Growth or Other (NULL title is Other)."""
@@ -46,6 +49,7 @@ def recovery_class(title: Column | str, classes=config.RECOVERY_CLASSES,
     return expr.otherwise(F.lit(other))
 
 
+@by_name
 def is_sales(title: Column | str) -> Column:
     t = _low(title)
     return F.coalesce(contains_any(t, config.SALES_SUBSTRINGS, config.SALES_WORDS), F.lit(False))
@@ -58,10 +62,12 @@ _EXCLUDED_VP_SALES = (rf"(?sU)(?:{_VP_WORD}|vice president).*"
                       rf"(?<!{WORD_CHAR})sales(?!{WORD_CHAR})")
 
 
+@by_name
 def excluded_vp_sales(title: Column | str) -> Column:
     return F.coalesce(_low(title).rlike(_EXCLUDED_VP_SALES), F.lit(False))
 
 
+@by_name
 def is_contact(title: Column | str) -> Column:
     """Whether a title is a real outreach contact; the first rule that applies wins."""
     t = _low(title)
@@ -81,10 +87,12 @@ _LEADER = ("(?sU)head of sales|head of growth|head of revenue|head of business d
            + "|(?:vp|vice president|director).*sales|vp.*growth")
 
 
+@by_name
 def is_leader_title(title: Column | str) -> Column:
     return F.coalesce(_low(title).rlike(_LEADER), F.lit(False))
 
 
+@by_name
 def seniority_label(rank: Column | str, labels=config.SENIORITY_LABELS) -> Column:
     r = col_of(rank)
     expr = None

@@ -6,17 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
-from .text import col_of, let, utrim
+from .text import by_name, col_of, let, utrim
 
 _SLUG_SUFFIX_RUN = "(?:" + "|".join(config.SLUG_SUFFIXES) + ")+$"
 
 
+@by_name
 def person_slug(c: Column | str) -> Column:
     """Lower-cased path segment after `/in/`; NULL without one."""
     seg = F.regexp_extract(col_of(c), r"/in/([^/?#]+)", 1)
     return F.nullif(F.lower(seg), F.lit(""))
 
 
+@by_name
 def company_slug(c: Column | str) -> Column:
     """Normalised company-page slug: the segment after `/company/`, lower-cased,
     letters and digits only, with corporate endings stripped repeatedly.
@@ -34,6 +36,7 @@ def _query_param(url: Column, name: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+@by_name
 def resolve_redirect(c: Column | str, params=("u", "url", "provider_website")) -> Column:
     """Off-site target of a directory redirect link, else the trimmed link.
 

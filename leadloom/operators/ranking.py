@@ -3,8 +3,8 @@
 An unpartitioned window would sort the whole table in a single task. Instead
 rows are range-partitioned on the full ordering and sorted within each
 partition; `monotonically_increasing_id` then encodes (partition, position in
-partition). The result is materialised once in the shared checkpoint folder
-so the sampled range bounds cannot shift between stages, per-partition
+partition). The result is written once as a table in the shared checkpoint
+folder so the sampled range bounds cannot shift between stages, per-partition
 counts (one row per partition, a proven bound) give each partition its offset,
 and a broadcast join of those offsets yields the 1..N position.
 """
@@ -31,8 +31,9 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     parts = (df.repartitionByRange(n, *order)
              .sortWithinPartitions(*order)
              .withColumn("_mid", F.monotonically_increasing_id()))
-    fixed = cut_lineage(parts)
-    pid = F.shiftright(F.col("_mid"), 33)
+    fixed = cut_lineage(parts, "rank")
+    fixed = fixed.withColumn("_p0", F.shiftright(F.col("_mid"), 33))
+    pid = F.col("_p0")
     counts = fixed.groupBy(pid.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     # At most one row per partition, so this window and broadcast stay tiny.
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,4 +41,4 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     ranked = fixed.join(F.broadcast(offsets), pid == F.col("_p"))
     return ranked.withColumn(
         out, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int")
-    ).drop("_mid", "_p", "_off")
+    ).drop("_mid", "_p", "_p0", "_off")

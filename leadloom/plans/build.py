@@ -39,8 +39,8 @@ class LeadBuild:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialise else df
+    def _stage(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        return cut_lineage(df, name) if self.materialise else df
 
     # ---- reference data -------------------------------------------------
     @cached_property
@@ -79,7 +79,7 @@ class LeadBuild:
 
     @cached_property
     def discovery(self) -> DataFrame:
-        return self._stage(pe.people_discovery(self.attached))
+        return self._stage(pe.people_discovery(self.attached), "people")
 
     @cached_property
     def contacts(self) -> DataFrame:
@@ -101,7 +101,7 @@ class LeadBuild:
     @cached_property
     def sheet(self) -> DataFrame:
         """The lead sheet with internal arrival columns (materialised)."""
-        return self._stage(em.lead_sheet(self.enriched, self.flags))
+        return self._stage(em.lead_sheet(self.enriched, self.flags), "lead_sheet")
 
     @cached_property
     def leads(self) -> DataFrame:
@@ -128,12 +128,12 @@ class LeadBuild:
 
     @cached_property
     def final_sheet(self) -> DataFrame:
-        return self._stage(self.round_two[0])
+        return self._stage(self.round_two[0], "final_sheet")
 
     # ---- signals --------------------------------------------------------
     @cached_property
     def targets(self) -> DataFrame:
-        return sg.signal_targets(self.master, self.sheet)
+        return self._stage(sg.signal_targets(self.master, self.sheet), "targets")
 
     @cached_property
     def notes_for_leads(self) -> tuple[DataFrame, DataFrame]:
@@ -191,7 +191,7 @@ class LeadBuild:
     @cached_property
     def signals(self) -> DataFrame:
         return self._stage(sg.company_signals(self.leads.select("domain"), self.hiring, self.tech,
-                                              self.new_hire, self.post, self.funding))
+                                              self.new_hire, self.post, self.funding), "signals")
 
     # ---- scores and deliverables -----------------------------------------
     @cached_property
@@ -202,7 +202,7 @@ class LeadBuild:
         flags = self.flags.select("domain", F.col("has_sales_leader").alias("company_has_sales_leader"))
         j = (self.final_sheet.join(self.signals, "domain", "left").join(flags, "domain", "left")
              .join(company, "domain", "left"))
-        return self._stage(sc.lead_score(j))
+        return self._stage(sc.lead_score(j), "scored")
 
     @cached_property
     def consolidated(self) -> DataFrame:

@@ -22,8 +22,21 @@ from ..operators import signals as sg
 from .build import LeadBuild
 
 
+_BUILDS: dict[tuple[str, str], LeadBuild] = {}
+
+
 def _b(spark: SparkSession, folder: str) -> LeadBuild:
-    return LeadBuild(spark, folder)
+    """The session's build over `folder`: jobs over the same inputs share its
+    stage tables, as one pipeline run serves all deliverables."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _BUILDS:
+        _BUILDS[key] = LeadBuild(spark, folder)
+    return _BUILDS[key]
+
+
+def reset_builds() -> None:
+    """Forget shared builds, so the next job recomputes every stage from the inputs."""
+    _BUILDS.clear()
 
 
 # ---------------------------------------------------------------------------
@@ -380,3 +393,177 @@ def score_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sc.score_quantiles(_b(spark, folder).scored)
+
+
+# ---------------------------------------------------------------------------
+# Work lists and multi-round jobs
+# ---------------------------------------------------------------------------
+
+
+def lookup_batches(spark: SparkSession, folder: str, size: int = 4) -> DataFrame:
+    """Tenure targets in company order cut into batches of `size`; batches
+    whose targets were all looked up already are dropped."""
+    from ..functions.urls import person_slug
+    from ..operators.ranking import global_rank
+    b = _b(spark, folder)
+    t = (b.targets.where(F.col("kind") == "tenure").select("target", "domain")
+         .join(b.master.select("domain", F.col("position").alias("_cpos")), "domain", "left"))
+    ranked = global_rank(t, [F.col("_cpos").asc_nulls_last(), F.col("target").asc()], out="position")
+    looked = (b.table("member_profiles")
+              .select(F.coalesce(person_slug("originalQuery.url"),
+                                 F.lower(F.nullif(F.trim("originalQuery.publicIdentifier"), F.lit(""))),
+                                 person_slug("linkedinUrl")).alias("_slug"))
+              .where(F.col("_slug").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
+    r = (ranked.withColumn("batch", (F.floor((F.col("position") - 1) / size) + 1).cast("int"))
+         .withColumn("_slug", person_slug("target"))
+         .join(looked, "_slug", "left")
+         .withColumn("covered", F.coalesce("_seen", F.lit(False))))
+    open_batches = r.groupBy("batch").agg(F.bool_and("covered").alias("_all")).where(~F.col("_all"))
+    return r.join(open_batches.select("batch"), "batch").select("target", "position", "batch", "covered")
+
+
+def email_waterfall_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Run waterfall rounds 1..max over the lead sheet; each round serves only
+    companies still without any email, and the loop stops early once none is
+    left. Each round's sheet is written as a stage table, so lineage stays short."""
+    from ..functions.text import utrim
+    from ..session import cut_lineage
+    b = _b(spark, folder)
+    results = b.table("waterfall_results")
+    last_round = results.agg(F.max("round").alias("m")).collect()[0]["m"] or 0
+    sheet = b.sheet
+    used = 0
+    for r in range(1, last_round + 1):
+        gaps = em.gap_domains(sheet)
+        if gaps.isEmpty():
+            break
+        names = (sheet.join(gaps, "domain").select("domain", "company_name").distinct()
+                 .groupBy("company_name").agg(F.count(F.lit(1)).alias("_k"), F.first("domain").alias("_nd"))
+                 .where(F.col("_k") == 1))
+        rows = (results.where(F.col("round") == r)
+                .withColumn("_rd", registrable_domain("domain", b.suffix_rules))
+                .join(gaps.select(F.col("domain").alias("_gd")), F.col("_rd") == F.col("_gd"), "left")
+                .join(names.select("company_name", "_nd"),
+                      utrim(results["company_name"]) == names["company_name"], "left")
+                .drop(names["company_name"]))
+        target = F.coalesce("_gd", "_nd")
+        winners = em.best_waterfall_contact(rows.where(target.isNotNull()), b.aliases, b.suffix_rules,
+                                            domain_col=target)
+        sheet = cut_lineage(em.waterfall_round_two(sheet, winners)[0], f"waterfall_round{r}")
+        used += 1
+    return sheet.select("domain", "contact_name", "email", "email_status", "is_primary_contact",
+                        F.lit(used).cast("int").alias("rounds_used"))
+
+
+# ---------------------------------------------------------------------------
+# Directory listings and the raw feed profile
+# ---------------------------------------------------------------------------
+
+
+def quota_allocate(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.listings import quota_allocate as allocate
+    return allocate(_b(spark, folder).table("directory_raw"))
+
+
+def quota_sample(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.listings import quota_allocate as allocate
+    from ..operators.listings import quota_sample as sample
+    d = _b(spark, folder).table("directory_raw")
+    return sample(d, allocate(d))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.listings import column_profile as profile
+    return profile(_b(spark, folder).table("registry_raw"))
+
+
+# ---------------------------------------------------------------------------
+# Stored pages
+# ---------------------------------------------------------------------------
+
+
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import with_parts
+    return with_parts(_b(spark, folder).table("crawl_pages"))
+
+
+def page_triage(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import page_triage as triage
+    return triage(_parts(spark, folder))
+
+
+def grid_page_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import grid_page_extract as grid
+    return grid(_parts(spark, folder))
+
+
+def listing_page_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import listing_page_extract as listings
+    return listings(_parts(spark, folder))
+
+
+def highlight_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import highlight_pivot as pivot
+    from ..operators.pages import listing_page_extract as listings
+    return pivot(listings(_parts(spark, folder)))
+
+
+def listing_classify(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import listing_classify as classify
+    return classify(_b(spark, folder).table("crawl_pages"))
+
+
+def profile_page_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import profile_page_enrich as enrich
+    from ..operators.pages import profile_page_fields
+    b = _b(spark, folder)
+    return enrich(b.table("directory_raw"), profile_page_fields(_parts(spark, folder)))
+
+
+def crawl_company_records(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.pages import crawl_company_records as records
+    return records(_parts(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    import os
+    import uuid
+
+    from ..session import checkpoint_dir
+    return os.path.join(checkpoint_dir(spark), "leadloom-streams", f"{name}-{uuid.uuid4().hex}")
+
+
+def incremental_company_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    from ..streaming import jobs
+    run = run or _run_folder(spark, "companies")
+    jobs.ingest_companies(spark, folder, run)
+    return jobs.read_companies(spark, run)
+
+
+def people_incremental_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    from ..streaming import jobs
+    run = run or _run_folder(spark, "people")
+    b = _b(spark, folder)
+    jobs.ingest_people(spark, folder, run, b.suffix_rules)
+    return jobs.read_people(spark, run)
+
+
+def post_stream_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    from ..streaming import jobs
+    run = run or _run_folder(spark, "posts")
+    jobs.ingest_posts(spark, folder, run)
+    return jobs.read_posts(spark, run)
+
+
+def new_hire_accumulate(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    from ..streaming import jobs
+    run = run or _run_folder(spark, "new_hire")
+    b = _b(spark, folder)
+    owners = sg.slug_owners(b.targets, "tenure", last=False)
+    jobs.accumulate_new_hires(spark, folder, run, owners)
+    return jobs.read_new_hire_state(spark, run, b.leads.select("domain"))

@@ -7,7 +7,9 @@ without that setting (tests, laptops) gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +34,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise `df` as a Parquet table in the shared checkpoint folder and
+    read it back.
 
-    Survives executor loss (unlike a local checkpoint) and fixes results that
-    depend on sampling, such as range-partition bounds.
+    One job writes it (an eager RDD checkpoint would compute it twice). The
+    table survives executor loss (unlike a local checkpoint), fixes results
+    that depend on sampling such as range-partition bounds, and gives the
+    planner real sizes, so small stage tables are broadcast automatically
+    while large ones keep shuffle joins.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "leadloom-stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
