@@ -24,7 +24,7 @@ def parse_loose_date(c: Column | str, formats=FUNDING_DATE_FORMATS) -> Column:
     """First format that parses the trimmed text; years must have four digits."""
     t = utrim(col_of(c))
     # Spark's `yyyy` also takes shorter or longer years; insist on exactly four.
-    four_digit_year = t.rlike(r"(?<![0-9])[0-9]{4}$")
+    four_digit_year = t.rlike(r"(?<![0-9])[0-9]{4}(?![0-9])") & ~t.rlike(r"[0-9]{5}")
     return F.when(four_digit_year, F.coalesce(*[F.try_to_date(t, f) for f in formats]))
 
 

@@ -222,24 +222,24 @@ def waterfall_round_two(sheet: DataFrame, winners: DataFrame) -> tuple[DataFrame
     w = (winners.join(companies, "domain", "inner")
          .withColumn("_wslug", person_slug("contact_linkedin_url"))
          .withColumn("_wemail", utrim("work_email")))
-    # First existing contact (by arrival) whose slug equals the winner's.
+    # First existing contact (by arrival) whose slug equals the winner's; a
+    # contact is identified by its arrival key, unique within the sheet.
+    key = F.struct("source_rank", "seq", "position")
     cand = (sheet.join(w.select("domain", "_wslug"), "domain")
             .where(F.col("person_slug").isNotNull() & (F.col("person_slug") == F.col("_wslug")))
-            .groupBy("domain").agg(F.min_by(F.struct(F.col("contact_name").alias("_mname")),
-                                            F.struct("source_rank", "seq", "position")).alias("_m")))
+            .groupBy("domain").agg(F.min(key).alias("_m")))
     # An identical contact inserted by an earlier application also matches.
     again = (sheet.where(F.col("dm_source") == config.WATERFALL_INSERT_SOURCE)
              .join(w.select("domain", F.col("contact_name").alias("_wname"), "_wemail"), "domain")
              .where(F.col("contact_name").eqNullSafe(F.col("_wname")) & (F.col("email") == F.col("_wemail")))
-             .groupBy("domain").agg(F.min_by(F.struct(F.col("contact_name").alias("_mname")),
-                                             F.struct("source_rank", "seq", "position")).alias("_m2")))
+             .groupBy("domain").agg(F.min(key).alias("_m2")))
     plan = (w.join(cand, "domain", "left").join(again, "domain", "left")
-            .withColumn("_target", F.coalesce("_m._mname", "_m2._mname"))
-            .withColumn("_matched", F.col("_m").isNotNull() | F.col("_m2").isNotNull()))
-    upd = plan.select("domain", F.col("_target").alias("_tname"), "_matched", "_wemail")
+            .withColumn("_target", F.coalesce("_m", "_m2"))
+            .withColumn("_matched", F.col("_target").isNotNull()))
+    upd = plan.select("domain", "_target", "_matched", "_wemail")
     j = sheet.join(upd, "domain", "left")
     touched = F.col("_matched").isNotNull()
-    is_target = F.col("_matched") & F.col("contact_name").eqNullSafe(F.col("_tname"))
+    is_target = F.col("_matched") & (key == F.col("_target"))
     updated = j.select(
         *[F.col(c) for c in sheet.columns if c not in ("email", "email_status", "email_source",
                                                        "is_primary_contact")],

@@ -18,12 +18,11 @@ from ..functions.text import blank_null, utrim
 from ..functions.urls import person_slug
 from ..operators import people as pe
 from ..operators import signals as sg
-from ..sources.tables import table_path
 from .ingest import read_keyed_table, run_batched, run_keyed_ingest, stream_folder, _exists
 
 
 def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    schema = spark.read.parquet(os.path.join(folder, f"{name}*.parquet")).schema
     return stream_folder(spark, folder, schema, f"{name}*.parquet", files_per_batch)
 
 
