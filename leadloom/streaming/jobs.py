@@ -112,9 +112,14 @@ def read_new_hire_state(spark: SparkSession, run: str, leads: DataFrame) -> Data
     """Final sticky state: every lead company, `Yes` with its latest hit day's details."""
     log = os.path.join(run, "table", "log")
     if _exists(spark, log):
-        latest = (spark.read.parquet(log).groupBy("domain")
-                  .agg(F.max_by(F.struct("day", "seq", "months", "role", "start"),
-                                F.struct("day", F.col("seq"))).alias("h")))
+        # A day may span several micro-batches: first the best hit of each
+        # (company, day), then each company's latest day with a hit.
+        per_day = (spark.read.parquet(log).groupBy("domain", "day")
+                   .agg(F.min_by(F.struct("seq", "months", "role", "start"),
+                                 F.struct("months", "seq")).alias("d"))
+                   .select("domain", "day", "d.*"))
+        latest = (per_day.groupBy("domain")
+                  .agg(F.max_by(F.struct("day", "seq", "months", "role", "start"), F.col("day")).alias("h")))
         j = leads.join(latest, "domain", "left")
     else:
         j = leads.withColumn("h", F.lit(None).cast(
