@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import functools
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ def by_name(fn):
     `website` serves every DataFrame that has a `website` column; building a
     large expression costs many JVM round trips, so this keeps job set-up
     cheap when the same jobs run again."""
-    cached = functools.lru_cache(maxsize=4096)(fn)
+    @functools.lru_cache(maxsize=4096)
+    def cached(_jvm, *args, **kwargs):
+        return fn(*args, **kwargs)
 
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
+        # Columns wrap JVM objects: key the cache by the running JVM gateway.
+        sc = SparkContext._active_spark_context
+        token = id(sc._gateway) if sc is not None else None
         try:
-            return cached(*args, **kwargs)
+            return cached(token, *args, **kwargs)
         except TypeError:
             return fn(*args, **kwargs)
 

@@ -25,7 +25,7 @@ from ..operators import people as pe
 from ..operators import scoring as sc
 from ..operators import signals as sg
 from ..session import cut_lineage
-from ..sources.tables import read_input
+from ..sources.tables import read_input, read_raw
 
 
 class LeadBuild:
@@ -141,7 +141,10 @@ class LeadBuild:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return sg.job_filter(self.table("job_postings"), self.as_of)
+        # Copies sharing a seq are verbatim, so filtering first is exact and
+        # only the kept postings are shuffled to drop the copies.
+        raw = read_raw(self.spark, self.folder, "job_postings")
+        return sg.job_filter(raw, self.as_of).dropDuplicates(["seq"])
 
     @cached_property
     def jobs_matched(self) -> DataFrame:
@@ -166,7 +169,9 @@ class LeadBuild:
 
     @cached_property
     def posts(self) -> DataFrame:
-        return sg.post_classify(self.table("social_posts"))
+        # As for postings: classify first, then drop verbatim copies of hits only.
+        raw = read_raw(self.spark, self.folder, "social_posts")
+        return sg.post_classify(raw).dropDuplicates(["seq"])
 
     @cached_property
     def best_post(self) -> DataFrame:
