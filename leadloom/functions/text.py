@@ -105,13 +105,15 @@ def word_regex(words: tuple[str, ...] | list[str]) -> str:
 def contains_any(c: Column, phrases=(), words=()) -> Column:
     """True when lower-cased `c` contains any phrase (substring) or any whole word.
 
-    `c` should already be lower-cased. NULL input gives NULL.
+    `c` should already be lower-cased. NULL input gives NULL. Substrings use
+    `contains` (a byte search inside generated code); a whole word needs a
+    regex, which only runs when the word occurs as a substring at all.
     """
-    parts = []
-    if phrases:
-        parts.append(any_substring_regex(phrases))
-    if words:
-        parts.append(word_regex(words))
-    if not parts:
-        return F.lit(False)
-    return c.rlike("(?sU)" + "|".join(parts))
+    cond = None
+    for p in phrases:
+        t = c.contains(p)
+        cond = t if cond is None else (cond | t)
+    for w in words:
+        t = c.contains(w) & c.rlike(word_regex((w,)))
+        cond = t if cond is None else (cond | t)
+    return F.lit(False) if cond is None else cond

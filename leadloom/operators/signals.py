@@ -223,13 +223,19 @@ def one_line(c: Column | str, n: int) -> Column:
 
 
 def post_classify(posts: DataFrame) -> DataFrame:
-    """Posts about cold-email pain (HIGH) or outbound intent (MED); others drop."""
-    return (posts.select(
+    """Posts about cold-email pain (HIGH) or outbound intent (MED); others drop.
+
+    One combined test keeps the topical posts first, so the tier is only
+    worked out for them (a filter on the tier itself would be pushed below
+    the projection and run every phrase test twice)."""
+    low = F.lower("content")
+    topical = F.coalesce(contains_any(low, config.POST_HIGH_PHRASES + config.POST_MED_PHRASES,
+                                      config.POST_MED_WORDS) | low.rlike(_GO_TO_MARKET), F.lit(False))
+    return (posts.where(topical).select(
         "seq", F.col("query.targetUrl").alias("target_url"), post_tier(F.col("content")).alias("tier"),
         F.substring("postedAt.date", 1, 10).alias("post_date"),
         F.coalesce("linkedinUrl", "shareLinkedinUrl").alias("post_url"),
-        one_line("content", config.POST_SNIPPET_CHARS).alias("snippet"), "content")
-        .where(F.col("tier").isNotNull()))
+        one_line("content", config.POST_SNIPPET_CHARS).alias("snippet"), "content"))
 
 
 def best_post(classified: DataFrame, owners: DataFrame) -> DataFrame:

@@ -61,6 +61,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # One pipeline run generates several hundred distinct classes; the
+        # default cache (100) would evict and recompile them on every run.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
 
 
