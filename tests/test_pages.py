@@ -62,3 +62,20 @@ def test_triage_grid_cards_and_profile(spark):
     assert (prof.slug, prof.facebook_url, prof.twitter_url, prof.founded_year, prof.hq_full_address) == (
         "gamma-labs", "https://www.fbook.example/gamma", "https://www.x.example/gamma_io", 1999,
         "1 Main St, Denver, CO")
+
+
+def test_malformed_pages_do_not_fail(spark):
+    # Made-up broken pages: unclosed tags, stray end tags, an empty page and NULL html.
+    rows = [(10, "https://www.fundreg.example/q", "<html><body><grid-row><grid-cell class='column-id-identifier'>"
+             "<a href='/organization/x'>Xco</grid-row></div></span>"),
+            (11, "https://agencydir.example/us/agencies/sales-consulting",
+             "<li class='provider-list-item'><a href='/profile/Yco'>Y<p class='provider__tagline'>unclosed"),
+            (12, "https://agencydir.example/profile/", ""),
+            (13, "https://agencydir.example/profile/zco", None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    df = df.withColumn("fetched_at", df.page_id.cast("timestamp")).withColumn("status_code", df.page_id.cast("int"))
+    parts = P.with_parts(df)
+    tri = {r.page_id: (r.status, r.records) for r in P.page_triage(parts).collect()}
+    assert tri[10] == ("ok", 1) and tri[11] == ("ok", 1) and tri[12] == ("empty", 0) and tri[13] == ("ok", 1)
+    assert [r.company_name for r in P.grid_page_extract(parts).collect()] == ["Xco"]
+    assert [r.slug for r in P.listing_page_extract(parts).collect()] == ["yco"]
