@@ -58,7 +58,7 @@ class LeadBuild:
     @cached_property
     def master(self) -> DataFrame:
         """Company master with every source attribute (company_master is its projection)."""
-        return co.company_master(self.conformed)
+        return self._stage(co.company_master(self.conformed), "master")
 
     # ---- people ---------------------------------------------------------
     @cached_property
@@ -106,7 +106,7 @@ class LeadBuild:
     @cached_property
     def leads(self) -> DataFrame:
         """One row per lead company: domain, company_id, company_name."""
-        return em.lead_companies(self.sheet)
+        return self._stage(em.lead_companies(self.sheet), "leads")
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -137,7 +137,9 @@ class LeadBuild:
 
     @cached_property
     def notes_for_leads(self) -> tuple[DataFrame, DataFrame]:
-        return sg.notes_to_companies(self.table("research_notes"), self.leads, self.suffix_rules)
+        matched, unmatched = sg.notes_to_companies(self.table("research_notes"), self.leads,
+                                                   self.suffix_rules)
+        return self._stage(matched, "lead_notes"), unmatched
 
     @cached_property
     def jobs(self) -> DataFrame:
