@@ -36,18 +36,21 @@ def strip_query(c: Column) -> Column:
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
-    """Pages joined to their parsed parts (parsing happens once per page)."""
-    parts = page_parts(pages)
-    meta = pages.select("page_id", "url", "fetched_at", "status_code", "html")
-    return meta.join(parts, "page_id")
+    """Pages with their parsed parts (parsing happens once per page)."""
+    return page_parts(pages)
 
 
-def page_triage(parts: DataFrame) -> DataFrame:
-    """blocked (challenge page), empty (no records) or ok, with record counts."""
+def is_blocked() -> Column:
+    """A bot-challenge page: a challenge phrase in the title or the first body text."""
     title = F.lower(F.coalesce("title", F.lit("")))
     body = F.lower(F.substring(F.coalesce("body", F.lit("")), 1, config.TRIAGE_BODY_CHARS))
-    blocked = (F.coalesce(contains_any(title, config.BLOCKED_TITLE_PHRASES), F.lit(False))
-               | F.coalesce(contains_any(body, config.BLOCKED_BODY_PHRASES), F.lit(False)))
+    return (F.coalesce(contains_any(title, config.BLOCKED_TITLE_PHRASES), F.lit(False))
+            | F.coalesce(contains_any(body, config.BLOCKED_BODY_PHRASES), F.lit(False)))
+
+
+def page_triage(parts: DataFrame) -> DataFrame:
+    """blocked (challenge page), empty (no records) or ok, with record counts."""
+    blocked = is_blocked()
     named_rows = F.size(F.filter("grid", lambda r: cell_text(r["cells"]["identifier"]).isNotNull()))
     cards = F.size(F.filter("cards", lambda c: c["profile_href"].isNotNull()))
     profile = F.when(url_path_profile_slug("url").isNotNull(), 1).otherwise(0)
@@ -59,8 +62,7 @@ def page_triage(parts: DataFrame) -> DataFrame:
 
 
 def _not_blocked(parts: DataFrame) -> DataFrame:
-    tri = page_triage(parts).select("page_id", "status")
-    return parts.join(tri, "page_id").where(F.col("status") != "blocked")
+    return parts.where(~is_blocked())
 
 
 def grid_page_extract(parts: DataFrame) -> DataFrame:
@@ -164,10 +166,15 @@ def _social(html: Column, host_regex: str, handle: str) -> Column:
     return F.when(F.size(ok) > 0, F.concat(F.lit("https://www."), F.get(ok, 0)))
 
 
-def profile_page_fields(parts: DataFrame) -> DataFrame:
-    """Social links, founding year and address of the latest profile page per slug."""
-    prof = _not_blocked(parts).withColumn("slug", url_path_profile_slug("url")).where(
-        F.col("slug").isNotNull())
+def profile_page_fields(pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """Social links, founding year and address of the latest profile page per slug.
+
+    Only profile pages' raw HTML is read again (the links are matched on the
+    raw markup); their triage status comes from the parsed parts."""
+    ok = _not_blocked(parts).select("page_id")
+    prof = (pages.select("page_id", "url", "fetched_at", "html")
+            .withColumn("slug", url_path_profile_slug("url")).where(F.col("slug").isNotNull())
+            .join(ok, "page_id"))
     latest = prof.groupBy("slug").agg(F.max_by("html", F.struct("fetched_at", "page_id")).alias("html"))
     h = F.col("html")
     wide = r"[A-Za-z0-9_\-%.]+"
@@ -201,7 +208,7 @@ def profile_page_enrich(directory: DataFrame, fields: DataFrame) -> DataFrame:
                     fill("instagram_url"), fill("founded_year", "int"), fill("hq_full_address"))
 
 
-def crawl_company_records(parts: DataFrame) -> DataFrame:
+def crawl_company_records(pages: DataFrame, parts: DataFrame) -> DataFrame:
     """Registry and directory company rows rebuilt from pages: grid rows, and
     listing cards combined with their highlights and profile pages."""
     grid = grid_page_extract(parts).select(
@@ -213,7 +220,7 @@ def crawl_company_records(parts: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("rating"), F.lit(None).cast("int").alias("review_count"))
     listings = listing_page_extract(parts)
     hp = highlight_pivot(listings)
-    prof = profile_page_fields(parts)
+    prof = profile_page_fields(pages, parts)
     d = listings.join(hp, "slug", "left").join(prof, "slug", "left").select(
         F.lit("directory").alias("source"), F.col("slug").alias("record_key"), "company_name", "website",
         "hq_city", "hq_region", F.lit(None).cast("string").alias("hq_country"),

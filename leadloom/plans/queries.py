@@ -517,12 +517,13 @@ def profile_page_enrich(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import profile_page_enrich as enrich
     from ..operators.pages import profile_page_fields
     b = _b(spark, folder)
-    return enrich(b.table("directory_raw"), profile_page_fields(_parts(spark, folder)))
+    return enrich(b.table("directory_raw"),
+                  profile_page_fields(b.table("crawl_pages"), _parts(spark, folder)))
 
 
 def crawl_company_records(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import crawl_company_records as records
-    return records(_parts(spark, folder))
+    return records(_b(spark, folder).table("crawl_pages"), _parts(spark, folder))
 
 
 # ---------------------------------------------------------------------------

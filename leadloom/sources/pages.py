@@ -14,19 +14,21 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
 _SKIP_TEXT = {"script", "style"}
 
 PARTS_SCHEMA = (
-    "page_id long, title string, body string, "
+    "page_id long, url string, status_code int, fetched_us long, title string, body string, "
     "grid array<struct<cells: map<string,string>, links: map<string,string>>>, "
     "cards array<struct<profile_href: string, title: string, text: string, tagline: string, "
     "highlights: array<string>, visit_href: string>>")
 
 _ARROW_TYPE = pa.struct([
-    ("page_id", pa.int64()), ("title", pa.string()), ("body", pa.string()),
+    ("page_id", pa.int64()), ("url", pa.string()), ("status_code", pa.int32()),
+    ("fetched_us", pa.int64()), ("title", pa.string()), ("body", pa.string()),
     ("grid", pa.list_(pa.struct([("cells", pa.map_(pa.string(), pa.string())),
                                  ("links", pa.map_(pa.string(), pa.string()))]))),
     ("cards", pa.list_(pa.struct([("profile_href", pa.string()), ("title", pa.string()),
@@ -147,11 +149,23 @@ def _parse_batches(batches):
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
-        rows = [parse_page(i, h) for i, h in zip(ids, htmls)]
+        passed = {c: batch.column(c).to_pylist() for c in ("url", "status_code", "fetched_us")}
+        rows = []
+        for k, (i, h) in enumerate(zip(ids, htmls)):
+            row = parse_page(i, h)
+            row.update({c: v[k] for c, v in passed.items()})
+            rows.append(row)
         arr = pa.array(rows, type=_ARROW_TYPE)
         yield pa.RecordBatch.from_struct_array(arr)
 
 
 def page_parts(pages: DataFrame) -> DataFrame:
-    """One row per page with its raw parts (see `PARTS_SCHEMA`)."""
-    return pages.select("page_id", "html").mapInArrow(_parse_batches, PARTS_SCHEMA)
+    """One row per page with its raw parts (see `PARTS_SCHEMA`).
+
+    The small page columns ride along through the Arrow step, so the large
+    `html` column is read once and no join back to the page table is needed.
+    """
+    cols = pages.select("page_id", "url", F.col("status_code").cast("int").alias("status_code"),
+                        F.unix_micros("fetched_at").alias("fetched_us"), "html")
+    return cols.mapInArrow(_parse_batches, PARTS_SCHEMA).withColumn(
+        "fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")

@@ -58,7 +58,7 @@ def test_triage_grid_cards_and_profile(spark):
     h = P.highlight_pivot(P.listing_page_extract(parts)).first()
     assert (h.hourly_rate, h.min_project_size, h.team_size, h.location, h.hq_city, h.hq_region) == (
         "$100 - $149 / hr", "$1,000+", "10 - 49", "Denver, CO", "Denver", "CO")
-    prof = P.profile_page_fields(parts).first()
+    prof = P.profile_page_fields(_pages(spark), parts).first()
     assert (prof.slug, prof.facebook_url, prof.twitter_url, prof.founded_year, prof.hq_full_address) == (
         "gamma-labs", "https://www.fbook.example/gamma", "https://www.x.example/gamma_io", 1999,
         "1 Main St, Denver, CO")
