@@ -73,3 +73,45 @@ SELECT company_url,
   NULLIF(regexp_replace(a, '(inc|llc|ltd|limited|co|corp|company|group|hq|the)+$', ''), '') AS company_slug
 FROM s
 """
+
+# Fit score 0-4 of every (source, seq) company row.
+COMPANY_PRIORITY_SQL = """
+WITH r AS (SELECT DISTINCT seq, employee_range AS hc, revenue_range, last_funding_type FROM registry_raw),
+d AS (SELECT DISTINCT seq, team_size AS hc, review_count FROM directory_raw),
+u AS (SELECT 'registry' AS source, seq, hc, trim(revenue_range) AS rev,
+             (last_funding_type IS NOT NULL AND trim(last_funding_type) <> '') AS fund,
+             CAST(NULL AS DOUBLE) AS reviews FROM r
+      UNION ALL
+      SELECT 'directory', seq, hc, NULL, false, TRY_CAST(trim(review_count) AS DOUBLE) FROM d),
+n AS (SELECT *, trim(replace(hc, ',', '')) AS s, regexp_extract_all(trim(replace(hc, ',', '')), '[0-9]+') AS nums
+      FROM u),
+b AS (SELECT *,
+        CASE WHEN s IS NULL OR s = '' THEN NULL WHEN len(nums) >= 1 THEN TRY_CAST(nums[1] AS INTEGER) END AS lo,
+        CASE WHEN s IS NULL OR s = '' THEN NULL
+             WHEN s LIKE '%+' AND len(nums) >= 1 THEN 999999
+             WHEN len(nums) >= 2 THEN TRY_CAST(nums[2] AS INTEGER)
+             WHEN len(nums) = 1 THEN TRY_CAST(nums[1] AS INTEGER) END AS hi,
+        CASE rev WHEN 'Less than $1M' THEN 0 WHEN '$1M to $10M' THEN 1000000
+                 WHEN '$10M to $50M' THEN 10000000 WHEN '$50M to $100M' THEN 50000000 END AS rlo,
+        CASE rev WHEN 'Less than $1M' THEN 1000000 WHEN '$1M to $10M' THEN 10000000
+                 WHEN '$10M to $50M' THEN 50000000 WHEN '$50M to $100M' THEN 100000000 END AS rhi
+      FROM n)
+SELECT source, seq, CAST(
+    (CASE WHEN lo >= 11 AND hi <= 200 THEN 2 WHEN hi >= 11 AND lo <= 200 THEN 1 ELSE 0 END)
+  + (CASE WHEN rlo >= 500000 AND rhi <= 20000000 THEN 1 ELSE 0 END)
+  + (CASE WHEN source = 'registry' AND fund THEN 1 ELSE 0 END)
+  + (CASE WHEN source = 'directory' AND trunc(reviews) >= 5 THEN 1 ELSE 0 END) AS INTEGER) AS priority_score
+FROM b
+"""
+
+# Distinct listings taken per stratum up to its cap, first 4000 by arrival.
+QUOTA_SAMPLE_SQL = """
+WITH rows AS (SELECT DISTINCT seq, directory_url, category, listing_country FROM directory_raw),
+l AS (SELECT directory_url, min(seq) AS seq FROM rows
+      WHERE directory_url IS NOT NULL AND trim(directory_url) <> '' GROUP BY directory_url),
+f AS (SELECT l.directory_url, l.seq, r.category, r.listing_country FROM l JOIN rows r ON r.seq = l.seq),
+caps AS (""" + QUOTA_ALLOCATE_SQL + """),
+ranked AS (SELECT f.*, row_number() OVER (PARTITION BY category, listing_country ORDER BY seq) AS rn FROM f),
+taken AS (SELECT ranked.* FROM ranked JOIN caps USING (category, listing_country) WHERE rn <= cap)
+SELECT directory_url, seq, category, listing_country FROM taken ORDER BY seq LIMIT 4000
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("job_filter", R.JOB_FILTER_SQL, Q.job_filter),
     ("quota_allocate", R.QUOTA_ALLOCATE_SQL, Q.quota_allocate),
     ("profile_keys", R.PROFILE_KEYS_SQL, Q.profile_keys),
+    ("company_priority", R.COMPANY_PRIORITY_SQL, Q.company_priority),
+    ("quota_sample", R.QUOTA_SAMPLE_SQL, Q.quota_sample),
 ]
 
 
