@@ -115,3 +115,46 @@ ranked AS (SELECT f.*, row_number() OVER (PARTITION BY category, listing_country
 taken AS (SELECT ranked.* FROM ranked JOIN caps USING (category, listing_country) WHERE rn <= cap)
 SELECT directory_url, seq, category, listing_country FROM taken ORDER BY seq LIMIT 4000
 """
+
+
+# Social posts about cold-email pain (HIGH) or outbound intent (MED).
+POST_CLASSIFY_SQL = """
+WITH p AS (SELECT DISTINCT seq, query, content, postedAt, linkedinUrl, shareLinkedinUrl FROM social_posts),
+t AS (SELECT *, lower(content) AS c,
+        (contains(c, 'cold email')
+         OR contains(c, 'cold outreach')
+         OR contains(c, 'deliverabilit')
+         OR contains(c, 'email warm')
+         OR contains(c, 'inbox placement')
+         OR contains(c, 'spam folder')
+         OR contains(c, 'sender reputation')
+         OR contains(c, 'domain reputation')
+         OR contains(c, 'bounce rate')
+         OR contains(c, 'open rate')
+         OR contains(c, 'reply rate')
+         OR contains(c, 'email sequenc')
+         OR contains(c, 'cold call')
+         OR contains(c, 'email warmup')
+         OR contains(c, 'land in the inbox')
+         OR contains(c, 'primary inbox')) AS high,
+        (contains(c, 'prospect')
+         OR contains(c, 'pipeline generation')
+         OR contains(c, 'sales engagement')
+         OR contains(c, 'scaling sales')
+         OR contains(c, 'scaling outbound')
+         OR contains(c, 'book meetings')
+         OR contains(c, 'booking meetings')
+         OR contains(c, 'book more meetings')
+         OR contains(c, 'booking more meetings')
+         OR contains(c, 'sales development')
+         OR contains(c, 'lead generation')
+         OR contains(c, 'sales cadence')
+         OR contains(c, 'outreach sequence')
+         OR regexp_matches(lower(content), '\\b(outbound|sdr|bdr|gtm)\\b')
+         OR regexp_matches(lower(content), 'go[ -]to[ -]market')) AS med
+      FROM p)
+SELECT seq, query.targetUrl AS target_url, CASE WHEN high THEN 'HIGH' ELSE 'MED' END AS tier,
+  substr(postedAt.date, 1, 10) AS post_date, coalesce(linkedinUrl, shareLinkedinUrl) AS post_url,
+  replace(substr(content, 1, 200), chr(10), ' ') AS snippet
+FROM t WHERE coalesce(high, false) OR coalesce(med, false)
+"""

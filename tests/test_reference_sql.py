@@ -18,6 +18,7 @@ CASES = [
     ("profile_keys", R.PROFILE_KEYS_SQL, Q.profile_keys),
     ("company_priority", R.COMPANY_PRIORITY_SQL, Q.company_priority),
     ("quota_sample", R.QUOTA_SAMPLE_SQL, Q.quota_sample),
+    ("post_classify", R.POST_CLASSIFY_SQL, Q.post_classify),
 ]
 
 
