@@ -118,7 +118,9 @@ def company_master(filtered: DataFrame) -> DataFrame:
     """One row per domain among kept rows, numbered `c0001`...
 
     The earliest registry row wins, else the earliest directory row; every
-    other kept row of the domain adds a `dup:` note in arrival order.
+    other kept row of the domain adds a `dup:` note in arrival order. Rows
+    delivered twice (same source and seq) count once, so the input need not
+    be de-duplicated first.
     Numbering orders by priority desc, reviews desc (registry and non-numeric
     counts 0), then arrival.
     """
@@ -129,8 +131,9 @@ def company_master(filtered: DataFrame) -> DataFrame:
         F.min_by(F.struct(*fields), arrival).alias("w"),
         F.collect_list(F.struct(F.col("source_rank").alias("r"), F.col("seq").alias("s"),
                                 _dup_note().alias("note"))).alias("_all"))
+    # Verbatim copies of a row (same source and seq) give equal entries; one stays.
     notes = F.transform(
-        F.filter(F.array_sort("_all"),
+        F.filter(F.array_sort(F.array_distinct("_all")),
                  lambda x: ~((x["r"] == F.col("w.source_rank")) & (x["s"] == F.col("w.seq")))),
         lambda x: x["note"])
     master = per_domain.select(

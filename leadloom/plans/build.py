@@ -49,16 +49,24 @@ class LeadBuild:
 
     # ---- companies ------------------------------------------------------
     @cached_property
-    def conformed(self) -> DataFrame:
-        """Both company sources, one row per (source, seq), with priority and filter."""
-        base = co.conform_companies(self.table("registry_raw"), self.table("directory_raw"),
+    def conformed_all(self) -> DataFrame:
+        """Both company sources as delivered (verbatim copies included), with
+        priority and filter. The per-domain master absorbs the copies, so the
+        raw feeds are not shuffled once more just to drop them."""
+        base = co.conform_companies(read_raw(self.spark, self.folder, "registry_raw"),
+                                    read_raw(self.spark, self.folder, "directory_raw"),
                                     self.suffix_rules)
         return co.with_icp_filter(co.with_priority(base))
 
+    @cached_property
+    def conformed(self) -> DataFrame:
+        """Both company sources, one row per (source, seq), with priority and filter."""
+        return self.conformed_all.dropDuplicates(["source", "seq"])
+
     @cached_property
     def master(self) -> DataFrame:
         """Company master with every source attribute (company_master is its projection)."""
-        return self._stage(co.company_master(self.conformed), "master")
+        return self._stage(co.company_master(self.conformed_all), "master")
 
     # ---- people ---------------------------------------------------------
     @cached_property
