@@ -37,3 +37,17 @@ def test_company_ingest_restart_equals_batch(spark, sf01):
     want = {r.k: r.s for r in raw.select(key.alias("k"), "seq").where("k is not null")
             .groupBy("k").agg(F.min("seq").alias("s")).collect()}
     assert got == want
+
+
+def test_post_ingest_replay_adds_nothing(spark, sf001):
+    run = tempfile.mkdtemp(prefix="leadloom-stream-run-")
+    jobs.ingest_posts(spark, sf001, run)
+    first = sorted(map(tuple, jobs.read_posts(spark, run).collect()), key=str)
+    jobs.ingest_posts(spark, sf001, run)
+    again = sorted(map(tuple, jobs.read_posts(spark, run).collect()), key=str)
+    assert first == again
+    raw = spark.read.parquet(os.path.join(sf001, "social_posts.parquet"))
+    url = F.coalesce(blank_null("linkedinUrl"), blank_null("shareLinkedinUrl"))
+    want = {r.u: r.s for r in raw.select(url.alias("u"), "seq").where("u is not null")
+            .groupBy("u").agg(F.min("seq").alias("s")).collect()}
+    assert {r[0]: r[1] for r in first} == want
