@@ -79,7 +79,8 @@ def host_of(c: Column | str) -> Column:
 
 def _alt(rules, wildcard=()) -> str:
     parts = [re.escape(r) for r in sorted(rules, key=lambda r: (-len(r), r))]
-    parts += [r"[^.]+\." + re.escape(w) for w in sorted(wildcard, key=lambda r: (-len(r), r))]
+    # `*` is exactly one label, which may be empty (as between two dots).
+    parts += [r"[^.]*\." + re.escape(w) for w in sorted(wildcard, key=lambda r: (-len(r), r))]
     return "|".join(parts) if parts else "(?!)"
 
 

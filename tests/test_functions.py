@@ -155,3 +155,29 @@ def test_funding_months(spark, text, months):
     d = parse_loose_date("c", FUNDING_DATE_FORMATS)
     m = months_since(F.year(d), F.month(d), dt.date(2026, 9, 11))
     assert spark.createDataFrame([(text,)], "c string").select(m.alias("m")).first().m == months
+
+
+def test_registrable_domain_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    labels = st.sampled_from(["a", "b", "co", "uk", "com", "io", "ck", "www", "city", "kawasaki", "jp",
+                              "", "Example", "x-y"])
+    hosts = st.builds(
+        lambda parts, scheme, tail, ws: ws + scheme + ".".join(parts) + tail + ws,
+        st.lists(labels, min_size=1, max_size=5),
+        st.sampled_from(["", "https://", "HTTP://", "mailto:", "u@"]),
+        st.sampled_from(["", "/", "/path?q=1", ":8080", ".", "#top"]),
+        st.sampled_from(["", " ", "\t"]))
+    rules = SuffixRules.from_rows(RULES)
+    seen = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(hosts)
+    def collect(h):
+        seen.append(h)
+
+    collect()
+    df = spark.createDataFrame([(h,) for h in seen], "h string")
+    for r in df.select("h", registrable_domain("h", rules).alias("d")).collect():
+        assert r.d == brute_domain(r.h, RULES), r.h
