@@ -51,3 +51,19 @@ def test_post_ingest_replay_adds_nothing(spark, sf001):
     want = {r.u: r.s for r in raw.select(url.alias("u"), "seq").where("u is not null")
             .groupBy("u").agg(F.min("seq").alias("s")).collect()}
     assert {r[0]: r[1] for r in first} == want
+
+
+def test_people_ingest_replay_equals_batch(spark, sf001):
+    from leadloom.functions.domains import SuffixRules
+    from leadloom.functions.urls import person_slug
+    from leadloom.operators.people import people_normalize
+    rules = SuffixRules.from_table(spark.read.parquet(os.path.join(sf001, "public_suffixes.parquet")))
+    run = tempfile.mkdtemp(prefix="leadloom-stream-run-")
+    jobs.ingest_people(spark, sf001, run, rules)
+    jobs.ingest_people(spark, sf001, run, rules)
+    got = {r.person_key: r.seq for r in jobs.read_people(spark, run).collect()}
+    feed = spark.read.parquet(os.path.join(sf001, "people_feed_b.parquet"))
+    norm = people_normalize(feed, rules).join(feed.select("seq", "item"), "seq")
+    key = F.coalesce(person_slug("person_linkedin_url"), F.lower(blank_null("email")), F.col("item"))
+    want = {r.k: r.s for r in norm.select(key.alias("k"), "seq").groupBy("k").agg(F.min("seq").alias("s")).collect()}
+    assert got == want
