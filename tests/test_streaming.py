@@ -67,3 +67,34 @@ def test_people_ingest_replay_equals_batch(spark, sf001):
     key = F.coalesce(person_slug("person_linkedin_url"), F.lower(blank_null("email")), F.col("item"))
     want = {r.k: r.s for r in norm.select(key.alias("k"), "seq").groupBy("k").agg(F.min("seq").alias("s")).collect()}
     assert got == want
+
+
+def test_new_hire_state_ignores_arrival_order(spark):
+    # Made-up profile look-ups over three days for two companies; files land newest day first.
+    schema = ("seq long, originalQuery struct<url:string,publicIdentifier:string>, linkedinUrl string, "
+              "currentPosition array<struct<position:string,duration:string,"
+              "startDate:struct<year:int,month:string,text:string>>>, fetched_at timestamp")
+    import datetime as dt
+
+    def row(seq, slug, title, dur, day):
+        return (seq, (f"https://l.example/in/{slug}", None), None, [(title, dur, None)],
+                dt.datetime(2026, 9, day, 12))
+
+    days = {1: [row(1, "ann", "VP Sales", "3 mos", 1), row(2, "bob", "Head of Sales", "2 yrs", 1)],
+            2: [row(3, "bob", "Head of Sales", "8 mos", 2)],
+            3: [row(4, "ann", "Chief Revenue Officer", "1 yr", 3), row(5, "ann", "VP Sales", "2 mos", 3)]}
+    src = tempfile.mkdtemp(prefix="leadloom-stream-src-")
+    for day in (3, 1, 2):
+        tmp = tempfile.mkdtemp(prefix="leadloom-stream-part-")
+        spark.createDataFrame(days[day], schema).coalesce(1).write.parquet(os.path.join(tmp, "p"))
+        part = glob.glob(os.path.join(tmp, "p", "part-*.parquet"))[0]
+        shutil.copy(part, os.path.join(src, f"member_profiles_{day}.parquet"))
+    owners = spark.createDataFrame([("ann", "a.com"), ("bob", "b.com")], "slug string, domain string")
+    leads = spark.createDataFrame([("a.com",), ("b.com",), ("c.com",)], "domain string")
+    run = tempfile.mkdtemp(prefix="leadloom-stream-run-")
+    jobs.accumulate_new_hires(spark, src, run, owners, files_per_batch=1)
+    got = {r.domain: (r.new_sales_hire_signal, r.new_sales_hire_tier, r.months, r.role)
+           for r in jobs.read_new_hire_state(spark, run, leads).collect()}
+    assert got == {"a.com": ("Yes", "HIGH", 2, "VP Sales"),
+                   "b.com": ("Yes", "MED", 8, "Head of Sales"),
+                   "c.com": ("No", None, None, None)}
