@@ -1,29 +1,23 @@
 """Registrable domains from URLs, hosts and email addresses.
 
-Spark has no public-suffix function. The rules arrive as a table
-(`suffix`, `kind` in normal / wildcard / exception). A rule list is a bounded
-reference list (the full public list has about ten thousand rules), so the
-rules are collected once, size-checked, and compiled into two regular
-expressions. Every row then resolves its domain inside one projection: no
-join and no shuffle over the data.
-
-If a rule table ever exceeds `MAX_INLINE_RULES`, `attach_domain` switches to a
-join plan: distinct hosts are exploded into their trailing label runs and
-joined with the rules, so nothing unbounded is collected to the driver.
+Spark has no public-suffix function. The rules arrive as a table (`suffix`,
+`kind` in normal / wildcard / exception), a reference list that does not grow
+with the data. They become one hashed constant inside the expression, so every row
+resolves its domain in a projection, without a join or shuffle, and a row costs
+the same whatever the number of rules.
 """
 
 from __future__ import annotations
 
-import re
+import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import by_name, col_of, let, utrim
 
-MAX_INLINE_RULES = 5_000
-
 
 @dataclass(frozen=True)
 class SuffixRules:
@@ -31,9 +25,15 @@ class SuffixRules:
     wildcard: frozenset  # the part after `*.`
     exception: frozenset
 
-    @property
-    def size(self) -> int:
-        return len(self.normal) + len(self.wildcard) + len(self.exception)
+    @cached_property
+    def buckets(self) -> list[str]:
+        """The rules, each after a mark of its kind, dealt out by checksum."""
+        marked = [(r, mark) for mark, rules in (("=", self.normal), ("*", self.wildcard), ("!", self.exception))
+                  for r in sorted(rules)]
+        found = [" "] * (1 + len(marked))
+        for rule, mark in marked:
+            found[zlib.crc32(rule.encode()) % len(found)] += f"{mark}{rule} "
+        return found
 
     @staticmethod
     def from_rows(rows) -> "SuffixRules":
@@ -53,13 +53,8 @@ class SuffixRules:
 
     @staticmethod
     def from_table(suffixes: DataFrame) -> "SuffixRules":
-        """Collect a rule table after checking that it is a bounded list."""
-        rows = suffixes.select("suffix", "kind").limit(MAX_INLINE_RULES + 1).collect()
-        if len(rows) > MAX_INLINE_RULES:
-            raise ValueError(
-                f"public suffix table has more than {MAX_INLINE_RULES} rules; "
-                "use attach_domain(..., rules_table=...) for the join plan")
-        return SuffixRules.from_rows([(r[0], r[1]) for r in rows])
+        """The rules of a table with the columns `suffix` and `kind`."""
+        return SuffixRules.from_rows([(r[0], r[1]) for r in suffixes.select("suffix", "kind").collect()])
 
 
 @by_name
@@ -77,84 +72,34 @@ def host_of(c: Column | str) -> Column:
     return F.regexp_replace(s, r"\.+$", "")
 
 
-def _alt(rules, wildcard=()) -> str:
-    parts = [re.escape(r) for r in sorted(rules, key=lambda r: (-len(r), r))]
-    # `*` is exactly one label, which may be empty (as between two dots).
-    parts += [r"[^.]*\." + re.escape(w) for w in sorted(wildcard, key=lambda r: (-len(r), r))]
-    return "|".join(parts) if parts else "(?!)"
-
-
 @by_name
 def registrable_domain(c: Column | str, rules: SuffixRules) -> Column:
     """Registrable domain (suffix plus one label) of `c`, or NULL.
 
     The public suffix is the longest trailing run of labels equal to a normal
-    rule or matching a wildcard rule; a matching exception rule wins and gives
+    rule or matching a wildcard rule (`*` is one label, which may be empty); a matching exception rule wins and gives
     that rule minus its first label. NULL when no rule matches or no non-empty
     label precedes the suffix.
-
-    One regex finds the longest suffix: a lazy optional prefix makes the
-    engine try the shortest prefix first, so the first rule that reaches the
-    end of the host is the longest one. The expression stays small, so plans
-    that reference the domain many times stay small too.
-    """
-    exc_pattern = r"(?:^|\.)(" + _alt(rules.exception) + r")$"
-    # group 1: the label before the suffix (maybe empty), group 2: the suffix.
-    pattern = r"(?s)^(?:(?:.*?\.)??([^.]*)\.)??(" + _alt(rules.normal, rules.wildcard) + r")$"
-
-    def resolve(host: Column) -> Column:
-        parts = F.struct(F.regexp_extract(host, exc_pattern, 1).alias("exc"),
-                         F.regexp_extract(host, pattern, 1).alias("label"),
-                         F.regexp_extract(host, pattern, 2).alias("suffix"))
-        return let(parts, lambda p: F.when(p["exc"] != "", p["exc"]).when(
-            (p["suffix"] != "") & (p["label"] != ""),
-            F.concat(p["label"], F.lit("."), p["suffix"])))
-
-    return let(host_of(c), resolve)
-
-
-def attach_domain(df: DataFrame, source_col: str, out_col: str, rules: SuffixRules | None = None,
-                  rules_table: DataFrame | None = None) -> DataFrame:
-    """Add `out_col`, the registrable domain of `source_col`.
-
-    With compiled `rules` this is one projection. With only a `rules_table`
-    (too large to inline) it resolves the distinct hosts by a join and joins
-    the answer back on the host.
     """
-    if rules is not None:
-        return df.withColumn(out_col, registrable_domain(source_col, rules))
-    assert rules_table is not None
-    hosts = df.select(host_of(source_col).alias("_host")).where("_host != ''").distinct()
-    labels = F.split("_host", r"\.", -1)
-    cand = hosts.select("_host", F.posexplode(labels).alias("_i", "_l")).select(
-        "_host", "_i",
-        F.array_join(F.slice(labels, F.col("_i") + 1, F.size(labels) - F.col("_i")), ".").alias("_run"),
-        F.array_join(F.slice(labels, F.col("_i") + 2, F.size(labels) - F.col("_i") - 1), ".").alias("_parent"))
-    r = rules_table.select(F.lower(utrim("suffix")).alias("_s"), F.lower(utrim("kind")).alias("_k"))
-    normal = r.where("_k = 'normal'").select(F.col("_s").alias("_run"), F.lit(1).alias("_hit"))
-    wild = r.where("_k = 'wildcard'").select(
-        F.regexp_replace("_s", r"^\*\.", "").alias("_parent"), F.lit(1).alias("_whit"))
-    exc = r.where("_k = 'exception'").select(
-        F.regexp_replace("_s", "^!", "").alias("_run"), F.lit(1).alias("_ehit"))
-    m = (cand.join(normal, "_run", "left").join(wild, "_parent", "left").join(exc, "_run", "left")
-         .withColumn("_nlab", F.size(F.split("_host", r"\.", -1))))
-    per_host = m.groupBy("_host").agg(
-        F.min(F.when(F.col("_hit").isNotNull() | (F.col("_whit").isNotNull()
-                                                  & (F.col("_nlab") - F.col("_i") >= 2)),
-                     F.col("_i"))).alias("_start"),
-        F.min(F.when(F.col("_ehit").isNotNull(), F.col("_i") + 1)).alias("_exc"))
-    lab = F.split("_host", r"\.", -1)
-    s = F.coalesce("_exc", "_start")
-    before = F.get(lab, s - 1)
-    resolved = per_host.select(
-        "_host",
-        F.when((s >= 1) & before.isNotNull() & (before != ""),
-               F.array_join(F.slice(lab, s, F.size(lab) - s + 1), ".")).alias(out_col))
-    return (df.withColumn("_host", host_of(source_col))
-            .join(resolved, "_host", "left").drop("_host"))
-
-
-def email_host_part(c: Column | str) -> Column:
-    """Text after the last `@` of an email address; NULL without an `@`."""
-    c = col_of(c)
-    return F.when(c.contains("@"), F.regexp_extract(c, r"^.*@(.*)$", 1))
+    # One string literal, which Spark splits once while planning.
+    buckets = F.split(F.lit("\n".join(rules.buckets)), "\n")
+
+    def resolve(labels: Column) -> Column:
+        # Each trailing run of labels with the few rules that share its checksum.
+        runs = F.transform(labels, lambda _, i: let(
+            F.array_join(F.slice(labels, i + 1, F.size(labels)), "."),
+            lambda run: F.struct(run.alias("run"), F.get(buckets, (
+                F.crc32(run.cast("binary")) % len(rules.buckets)).cast("int")).alias("near"))))
+
+        def pick(runs: Column) -> Column:
+            is_rule = lambda mark, r: F.coalesce(r["near"].contains(F.concat(F.lit(" " + mark), r["run"], F.lit(" "))), F.lit(False))
+            excepted = F.array_position(F.transform(runs, lambda r: is_rule("!", r)), F.lit(True))
+            matched = F.array_position(F.transform(
+                runs, lambda r, i: is_rule("=", r) | is_rule("*", F.get(runs, i + 1))), F.lit(True))
+            # Position of the label before the suffix, from 1.
+            before = let(excepted, lambda e: F.when(e > 0, e).otherwise(matched - 1)).cast("int")
+            return let(before, lambda b: F.when((b > 0) & (F.get(labels, b - 1) != ""), F.get(runs, b - 1)["run"]))
+
+        return let(runs, pick)
+
+    return let(F.split(host_of(c), r"\.", -1), resolve)

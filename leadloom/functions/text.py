@@ -93,10 +93,6 @@ def _escape(word: str) -> str:
     return "".join(out)
 
 
-def any_substring_regex(phrases: tuple[str, ...] | list[str]) -> str:
-    return "(?:" + "|".join(_escape(p) for p in phrases) + ")"
-
-
 def word_regex(words: tuple[str, ...] | list[str]) -> str:
     """Regex matching any of `words` not touching a letter, digit or underscore."""
     return rf"(?<!{WORD_CHAR})(?:" + "|".join(_escape(w) for w in words) + rf")(?!{WORD_CHAR})"

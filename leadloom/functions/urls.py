@@ -32,8 +32,15 @@ def company_slug(c: Column | str) -> Column:
 
 
 def _query_param(url: Column, name: str) -> Column:
-    value = F.regexp_extract(url, rf"^[^#]*?[?&]{name}=([^&#]*)", 1)
-    return F.nullif(value, F.lit(""))
+    """Raw value of a query parameter: NULL when absent, '' when it has no value."""
+    pattern = rf"^[^#]*?[?&]{name}=([^&#]*)"
+    return F.when(url.rlike(pattern), F.regexp_extract(url, pattern, 1))
+
+
+def percent_decode(c: Column) -> Column:
+    """`c` with every valid `%XX` decoded; a bare `%` and `+` stay as they are."""
+    valid = F.regexp_replace(F.replace(c, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.try_url_decode(valid)
 
 
 @by_name
@@ -45,9 +52,8 @@ def resolve_redirect(c: Column | str, params=("u", "url", "provider_website")) -
     """
     def unwrap(w: Column) -> Column:
         target = F.coalesce(*[_query_param(w, p) for p in params])
-        decoded = utrim(F.try_url_decode(F.try_url_decode(target)))
-        with_scheme = let(decoded, lambda d: F.when(
-            d.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), d).otherwise(F.concat(F.lit("https://"), d)))
-        return let(target, lambda t: F.when(t.isNotNull(), with_scheme).otherwise(w))
+        with_scheme = let(utrim(percent_decode(percent_decode(target))), lambda d: F.when(
+            (d == "") | d.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), d).otherwise(F.concat(F.lit("https://"), d)))
+        return let(with_scheme, lambda t: F.coalesce(t, w))
 
     return let(utrim(col_of(c)), lambda w: F.nullif(unwrap(w), F.lit("")))

@@ -2,12 +2,13 @@
 plain-Python statements of the same rules."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import FUNDING_DATE_FORMATS, months_since, parse_loose_date
-from leadloom.functions.domains import SuffixRules, attach_domain, registrable_domain
+from leadloom.functions.domains import SuffixRules, registrable_domain
 from leadloom.functions.geo import country_code
 from leadloom.functions.sizes import headcount_bounds
 from leadloom.functions.titles import (discovery_rank, excluded_vp_sales, is_contact, is_sales,
@@ -72,15 +73,38 @@ def test_registrable_domain_matches_brute_force(spark):
         assert got[h] == brute_domain(h, RULES), h
 
 
-def test_domain_laws_and_join_plan_agree(spark):
+def test_domain_is_its_own_domain(spark):
     rules = SuffixRules.from_rows(RULES)
     df = spark.createDataFrame([(h,) for h in HOSTS], "h string")
-    inline = df.select("h", registrable_domain("h", rules).alias("d"))
-    again = inline.select("d", registrable_domain("d", rules).alias("d2")).where("d is not null")
-    assert all(r.d == r.d2 for r in again.collect())
-    table = spark.createDataFrame(RULES, "suffix string, kind string")
-    joined = {r.h: r.d for r in attach_domain(df, "h", "d", rules_table=table).collect()}
-    assert joined == {r.h: r.d for r in inline.collect()}
+    again = df.select(registrable_domain("h", rules).alias("d")).select("d", registrable_domain("d", rules).alias("d2"))
+    assert all(r.d == r.d2 for r in again.where("d is not null").collect())
+
+
+def test_twenty_thousand_suffix_rules(spark):
+    """As many rules as anybody has give the same domains, in about the same time."""
+    many = RULES + [(f"r{i}.com" if i % 2 else f"*.w{i}.io", "normal" if i % 2 else "wildcard") for i in range(20_000)]
+    hosts = HOSTS + ["a.b.r7.com", "r7.com", "x.y.w8.io", "y.w8.io", "w8.io"]
+    rules = {n: SuffixRules.from_rows(r) for n, r in (("few", RULES), ("many", many))}
+    df = spark.createDataFrame([(h,) for h in hosts], "h string")
+    got = {r.h: r.d for r in df.select("h", registrable_domain("h", rules["many"]).alias("d")).collect()}
+    assert got == {h: brute_domain(h, many) for h in hosts}
+    took = {}
+    for name in ("few", "many", "few", "many"):
+        urls = spark.range(300_000).select(F.concat(F.lit("https://a.b"), "id", F.lit(".co.uk/x")).alias("h"))
+        start = time.perf_counter()
+        urls.agg(F.count(registrable_domain("h", rules[name]))).collect()
+        took[name] = time.perf_counter() - start
+    assert took["many"] < 2 * took["few"] + 1
+
+
+@pytest.mark.parametrize("link,site", [
+    ("https://d.example/go?u=https%3A%2F%2Facme.io%2F50%25off", "https://acme.io/50%off"),
+    ("https://d.example/go?u=https%3A%2F%2Facme.io%2Fa+b", "https://acme.io/a+b"),
+    ("https://d.example/go?u=&url=https%3A%2F%2Fother.io", None),
+    ("https://d.example/go?url=acme.io%252Fcaf%25C3%25A9", "https://acme.io/café"),
+    ("https://d.example/go?x=1#u=acme.io", "https://d.example/go?x=1#u=acme.io")])
+def test_redirect_targets_keep_odd_characters(spark, link, site):
+    assert spark.createDataFrame([(link,)], "w string").select(resolve_redirect("w").alias("r")).first().r == site
 
 
 @pytest.mark.parametrize("text,code", [
