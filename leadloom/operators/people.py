@@ -46,11 +46,11 @@ def people_flatten(feed_a: DataFrame, rules: SuffixRules) -> DataFrame:
                  F.lit("")).alias("location"))
 
 
-def people_normalize(feed_b: DataFrame, rules: SuffixRules) -> DataFrame:
+def people_normalize(feed_b: DataFrame, rules: SuffixRules, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per flat feed item; each field takes the first non-blank key
-    among its known aliases. Items that are not JSON objects give NULLs."""
+    among its known aliases. Items that are not JSON objects give NULLs. Columns named in `keep` are passed on."""
     m = F.from_json("item", "map<string,string>")
-    parsed = feed_b.select("seq", "search_domain", m.alias("m"))
+    parsed = feed_b.select("seq", "search_domain", m.alias("m"), *keep)
 
     def k(*keys):
         return first_non_blank(*[F.col("m")[key] for key in keys])
@@ -66,7 +66,7 @@ def people_normalize(feed_b: DataFrame, rules: SuffixRules) -> DataFrame:
         F.when(ok, full).alias("full_name"),
         F.when(ok, k("title", "jobTitle", "headline", "personTitle")).alias("title"),
         F.when(ok, k("linkedinUrl", "linkedin_url", "profileUrl")).alias("person_linkedin_url"),
-        F.when(ok, k("email")).alias("email"))
+        F.when(ok, k("email")).alias("email"), *keep)
 
 
 def people_union(flat_a: DataFrame, flat_b: DataFrame) -> DataFrame:

@@ -262,8 +262,10 @@ def post_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFrame:
-    """Months in the current role per looked-up profile (leader position first)."""
+def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Months in the current role per looked-up profile (leader position first).
+
+    Columns named in `keep` are passed on."""
     pos = F.col("currentPosition")
     leader = F.filter(pos, lambda p: T.is_leader_title(p["position"]))
     chosen = F.coalesce(F.get(leader, 0), F.get(pos, 0))
@@ -271,7 +273,7 @@ def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFram
         "seq", chosen.alias("p"),
         F.coalesce(person_slug("originalQuery.url"),
                    F.lower(blank_null("originalQuery.publicIdentifier")),
-                   person_slug("linkedinUrl")).alias("profile_slug"))
+                   person_slug("linkedinUrl")).alias("profile_slug"), *keep)
     dur = F.coalesce(F.col("p.duration"), F.lit(""))
     yrs = F.regexp_extract(dur, r"(?i)([0-9]+)\s*yr", 1)
     mos = F.regexp_extract(dur, r"(?i)([0-9]+)\s*mo", 1)
@@ -285,7 +287,7 @@ def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFram
     from_text = months_since(F.year(d), F.month(d), as_of)
     months = F.when(has_dur, from_dur).when(year.isNotNull(), from_year).otherwise(from_text)
     return df.select("seq", "profile_slug", F.col("p.position").alias("position"),
-                     months.cast("int").alias("months"), F.col("p.startDate.text").alias("start_text"))
+                     months.cast("int").alias("months"), F.col("p.startDate.text").alias("start_text"), *keep)
 
 
 def best_new_hire(tenure: DataFrame, owners: DataFrame,

@@ -19,19 +19,21 @@ from ..operators import emails as em
 from ..operators import people as pe
 from ..operators import scoring as sc
 from ..operators import signals as sg
+from ..sources.tables import input_state
 from .build import LeadBuild
 
 
-_BUILDS: dict[tuple[str, str], LeadBuild] = {}
+_BUILDS: dict[tuple[str, str], tuple[tuple, LeadBuild]] = {}
 
 
 def _b(spark: SparkSession, folder: str) -> LeadBuild:
     """The session's build over `folder`: jobs over the same inputs share its
-    stage tables, as one pipeline run serves all deliverables."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _BUILDS:
-        _BUILDS[key] = LeadBuild(spark, folder)
-    return _BUILDS[key]
+    stage tables, as one pipeline run serves all deliverables. A file that was
+    added, removed or replaced since starts a new build."""
+    key, state = (spark.sparkContext.applicationId, folder), input_state(spark, folder)
+    if key not in _BUILDS or _BUILDS[key][0] != state:
+        _BUILDS[key] = (state, LeadBuild(spark, folder))
+    return _BUILDS[key][1]
 
 
 def reset_builds() -> None:

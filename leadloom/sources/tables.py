@@ -17,7 +17,7 @@ REDELIVERED = ("registry_raw", "directory_raw", "job_postings", "social_posts")
 
 INPUTS = ("registry_raw", "directory_raw", "crawl_pages", "people_feed_a", "people_feed_b",
           "job_postings", "social_posts", "member_profiles", "email_directory",
-          "waterfall_results", "research_notes", "public_suffixes")
+          "waterfall_results", "research_notes", "public_suffixes", "directory_pages", "registry_exports")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,3 +35,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in REDELIVERED:
         df = df.dropDuplicates(["seq"])
     return df
+
+
+def input_state(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and change time of every file of the input tables in `folder`."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = {f"{name}.parquet" for name in INPUTS}
+    found = []
+    for entry in store.listStatus(root):
+        if entry.getPath().getName() in tables:
+            parts = store.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+            found += [(p.getPath().toString(), p.getLen(), p.getModificationTime()) for p in parts]
+    return tuple(sorted(found))

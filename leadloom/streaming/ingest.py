@@ -23,13 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType, pattern: str,
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Files of `folder` matching `pattern` as a stream with a fixed schema."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table `name` of `folder` as a stream with the schema of what is there.
+
+    A table is either a folder `<name>.parquet` of part files, to which new parts
+    are added, or one or more files `<name>*.parquet` beside each other.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    r = spark.readStream
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    if _is_folder(spark, path):
+        return r.schema(spark.read.parquet(path).schema).parquet(path)
+    pattern = f"{name}*.parquet"
+    schema = spark.read.parquet(os.path.join(folder, pattern)).schema
+    return r.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
 
 
 def first_per_key(batch: DataFrame, key: str, order: str = "seq") -> DataFrame:
@@ -54,19 +62,28 @@ def run_keyed_ingest(stream: DataFrame, shape: Callable[[DataFrame], DataFrame],
     q.awaitTermination()
 
 
-def read_keyed_table(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
+def read_keyed_table(spark: SparkSession, table: str, key: str, schema: str) -> DataFrame:
     """The landed table: per key, the row with the lowest seq over all batches."""
     log = os.path.join(table, "log")
     if not _exists(spark, log):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(log).drop("batch")
-    return first_per_key(df, key).select(*columns)
+    return first_per_key(df, key).select(*StructType.fromDDL(schema).names)
+
+
+def _at(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _at(spark, path)
+    return fs.exists(p)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _at(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def run_batched(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -18,15 +18,10 @@ from ..functions.text import blank_null, utrim
 from ..functions.urls import person_slug
 from ..operators import people as pe
 from ..operators import signals as sg
-from .ingest import read_keyed_table, run_batched, run_keyed_ingest, stream_folder, _exists
+from .ingest import read_keyed_table, run_batched, run_keyed_ingest, stream_table, _exists
 
 
-def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None) -> DataFrame:
-    schema = spark.read.parquet(os.path.join(folder, f"{name}*.parquet")).schema
-    return stream_folder(spark, folder, schema, f"{name}*.parquet", files_per_batch)
-
-
-COMPANY_COLUMNS = ["company_key", "seq", "company_name", "website", "scraped_at"]
+COMPANIES = "company_key string, seq bigint, company_name string, website string, scraped_at timestamp"
 
 
 def ingest_companies(spark: SparkSession, folder: str, run: str, files_per_batch: int | None = None,
@@ -36,35 +31,34 @@ def ingest_companies(spark: SparkSession, folder: str, run: str, files_per_batch
         key = F.coalesce(blank_null("registry_url"), blank_null("company_name"))
         return batch.select(key.alias("company_key"), "seq", "company_name", "website", "scraped_at")
 
-    run_keyed_ingest(_stream(spark, folder, name, files_per_batch), shape, "company_key",
+    run_keyed_ingest(stream_table(spark, folder, name, files_per_batch), shape, "company_key",
                      os.path.join(run, "table"), os.path.join(run, "checkpoint"))
 
 
 def read_companies(spark: SparkSession, run: str) -> DataFrame:
-    return read_keyed_table(spark, os.path.join(run, "table"), "company_key", COMPANY_COLUMNS)
+    return read_keyed_table(spark, os.path.join(run, "table"), "company_key", COMPANIES)
 
 
-PEOPLE_COLUMNS = ["person_key", "seq", "domain", "full_name", "title"]
+PEOPLE = "person_key string, seq bigint, domain string, full_name string, title string"
 
 
 def ingest_people(spark: SparkSession, folder: str, run: str, rules: SuffixRules,
                   files_per_batch: int | None = None, name: str = "people_feed_b") -> None:
     """Land flat people items keyed by profile slug, else email, else item text."""
     def shape(batch: DataFrame) -> DataFrame:
-        norm = pe.people_normalize(batch, rules)
-        j = norm.join(batch.select("seq", "item"), "seq")
+        j = pe.people_normalize(batch, rules, keep=("item",))
         key = F.coalesce(person_slug("person_linkedin_url"), F.lower(blank_null("email")), F.col("item"))
         return j.select(key.alias("person_key"), "seq", "domain", "full_name", "title")
 
-    run_keyed_ingest(_stream(spark, folder, name, files_per_batch), shape, "person_key",
+    run_keyed_ingest(stream_table(spark, folder, name, files_per_batch), shape, "person_key",
                      os.path.join(run, "table"), os.path.join(run, "checkpoint"))
 
 
 def read_people(spark: SparkSession, run: str) -> DataFrame:
-    return read_keyed_table(spark, os.path.join(run, "table"), "person_key", PEOPLE_COLUMNS)
+    return read_keyed_table(spark, os.path.join(run, "table"), "person_key", PEOPLE)
 
 
-POST_COLUMNS = ["post_url", "seq", "target_url", "post_date", "content"]
+POSTS = "post_url string, seq bigint, target_url string, post_date string, content string"
 
 
 def ingest_posts(spark: SparkSession, folder: str, run: str, files_per_batch: int | None = None,
@@ -75,12 +69,12 @@ def ingest_posts(spark: SparkSession, folder: str, run: str, files_per_batch: in
         return batch.select(url.alias("post_url"), "seq", F.col("query.targetUrl").alias("target_url"),
                             F.substring("postedAt.date", 1, 10).alias("post_date"), "content")
 
-    run_keyed_ingest(_stream(spark, folder, name, files_per_batch), shape, "post_url",
+    run_keyed_ingest(stream_table(spark, folder, name, files_per_batch), shape, "post_url",
                      os.path.join(run, "table"), os.path.join(run, "checkpoint"))
 
 
 def read_posts(spark: SparkSession, run: str) -> DataFrame:
-    return read_keyed_table(spark, os.path.join(run, "table"), "post_url", POST_COLUMNS)
+    return read_keyed_table(spark, os.path.join(run, "table"), "post_url", POSTS)
 
 
 def accumulate_new_hires(spark: SparkSession, folder: str, run: str, owners: DataFrame,
@@ -95,8 +89,9 @@ def accumulate_new_hires(spark: SparkSession, folder: str, run: str, owners: Dat
     table = os.path.join(run, "table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = sg.role_tenure(batch, as_of).join(
-            batch.select("seq", F.to_date("fetched_at").alias("day")), "seq")
+        # The UTC day, whatever the session's time zone.
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+        t = sg.role_tenure(batch.withColumn("day", day), as_of, keep=("day",))
         hits = (t.where(F.col("months").isNotNull() & (F.col("months") <= config.NEW_HIRE_MAX_MONTHS))
                 .join(owners, t["profile_slug"] == owners["slug"], "inner")
                 .groupBy("domain", "day").agg(F.min_by(
@@ -105,7 +100,7 @@ def accumulate_new_hires(spark: SparkSession, folder: str, run: str, owners: Dat
                 .select("domain", "day", "h.*"))
         hits.write.mode("overwrite").parquet(os.path.join(table, "log", f"batch={batch_id}"))
 
-    run_batched(_stream(spark, folder, name, files_per_batch), handle, os.path.join(run, "checkpoint"))
+    run_batched(stream_table(spark, folder, name, files_per_batch), handle, os.path.join(run, "checkpoint"))
 
 
 def read_new_hire_state(spark: SparkSession, run: str, leads: DataFrame) -> DataFrame:

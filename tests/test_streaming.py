@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import blank_null
+from leadloom.sources.tables import INPUTS
 from leadloom.streaming import jobs
 
 
@@ -98,3 +99,40 @@ def test_new_hire_state_ignores_arrival_order(spark):
     assert got == {"a.com": ("Yes", "HIGH", 2, "VP Sales"),
                    "b.com": ("Yes", "MED", 8, "Head of Sales"),
                    "c.com": ("No", None, None, None)}
+
+
+def test_streams_read_folders_of_part_files(spark, sf001, tmp_path):
+    """Every stream job gives the same rows for single files and for folders of parts, also over two runs."""
+    from leadloom.plans import queries as Q
+
+    folder = str(tmp_path / "in")
+    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+        name = os.path.basename(path)
+        if name[:-8] in INPUTS:
+            spark.read.parquet(path).repartition(3).write.parquet(os.path.join(folder, name))
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (Q.incremental_company_ingest, Q.people_incremental_ingest, Q.post_stream_ingest, Q.new_hire_accumulate):
+        run = str(tmp_path / job.__name__)
+        want = rows(job(spark, sf001))
+        assert want and rows(job(spark, folder, run)) == want
+        assert rows(job(spark, folder, run)) == want
+
+
+def test_empty_stream_keeps_types(spark, sf001, tmp_path):
+    df = spark.read.parquet(os.path.join(sf001, "registry_raw.parquet"))
+    df.limit(0).write.parquet(str(tmp_path / "in" / "registry_raw.parquet"))
+    jobs.ingest_companies(spark, str(tmp_path / "in"), str(tmp_path / "run"))
+    out = jobs.read_companies(spark, str(tmp_path / "run"))
+    assert out.count() == 0
+    assert dict(out.dtypes) == {"company_key": "string", "seq": "bigint", "company_name": "string",
+                                "website": "string", "scraped_at": "timestamp"}
+
+
+def test_changed_input_gives_a_new_answer(spark, sf001, sf01, tmp_path):
+    from leadloom.plans import queries as Q
+
+    for name in ("registry_raw", "directory_raw", "public_suffixes"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    before = Q.company_master(spark, str(tmp_path)).count()
+    shutil.copy(os.path.join(sf01, "registry_raw.parquet"), tmp_path)
+    assert Q.company_master(spark, str(tmp_path)).count() > before
