@@ -8,7 +8,7 @@ these defaults; nothing else in the package hard-codes a keyword list.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The reference date of all recency rules ("today").
 AS_OF = _dt.date(2026, 9, 11)
@@ -29,6 +29,12 @@ US_STATE_CODES = (
     "MT NE NV NH NJ NM NY NC ND OH OK OR PA RI SC SD TN TX UT VT VA WA WV WI WY DC"
 ).split()
 
+# Country names at the end of directory locations, where `CA` is California.
+LOCATION_COUNTRIES = {
+    "england": "UK", "scotland": "UK", "wales": "UK", "northern ireland": "UK", "united kingdom": "UK", "uk": "UK",
+    "united states": "US", "usa": "US", "canada": "CA", "australia": "AU",
+}
+
 # The 13 Canadian province and territory codes, compared case-sensitively.
 CA_PROVINCE_CODES = "AB BC MB NB NL NS NT NU ON PE QC SK YT".split()
 
@@ -44,6 +50,17 @@ ICP_REVENUE = (500_000, 20_000_000)
 # Upper bound used for open-ended headcount buckets such as `10,000+`.
 OPEN_HEADCOUNT_MAX = 999_999
 
+# Columns of the raw registry feed besides arrival order and time.
+REGISTRY_COLUMNS = (
+    "source", "company_name", "registry_url", "website", "linkedin_url", "facebook_url", "hq_city", "hq_region",
+    "hq_country", "hq_regions", "employee_range", "revenue_range", "industries", "primary_industry", "description",
+    "founded_year", "company_type", "last_funding_type", "last_funding_amount", "last_funding_date", "founders",
+    "num_founders", "registry_rank", "growth_confidence", "growth_score_tier", "operating_status",
+)
+
+# Where the registry's company pages stand.
+REGISTRY_PAGES = "https://www.fundreg.example/organization/"
+
 # Registry revenue buckets: exact trimmed text -> (min, max) dollars.
 REVENUE_BUCKETS: dict[str, tuple[int, int]] = {
     "Less than $1M": (0, 1_000_000),
@@ -174,6 +191,8 @@ CATEGORY_TARGETS: dict[str, int] = {
     "sales-consulting": 800,
 }
 QUOTA_TOTAL = 4000
+# Most listings that one country may add to a category.
+COUNTRY_CAPS: dict[str, int] = {"digital-marketing": 400, "lead-generation": 400, "sales-consulting": 200}
 
 # Team-size buckets a directory card shows.
 TEAM_SIZE_BUCKETS = ("2 - 9", "10 - 49", "50 - 249", "250 - 999", "1,000+", "freelancer")
@@ -227,4 +246,3 @@ class Icp:
     countries: tuple[str, ...] = ICP_COUNTRIES
     headcount: tuple[int, int] = ICP_HEADCOUNT
     revenue: tuple[int, int] = ICP_REVENUE
-    extra: dict = field(default_factory=dict)

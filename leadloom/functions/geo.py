@@ -43,3 +43,13 @@ def split_location(c: Column | str) -> tuple[Column, Column, Column]:
     region = F.when(n >= 3, blank_null(F.get(parts, 1)))
     country = F.when(n >= 2, blank_null(F.element_at(parts, -1)))
     return city, region, country
+
+
+@by_name
+def location_country(c: Column | str) -> Column:
+    """Country code of a directory location such as `San Diego, CA`: a US state code or a country's name after the last comma."""
+    last = utrim(F.element_at(F.split(col_of(c), ","), -1))
+    expr = F.when(last.isin(*config.US_STATE_CODES), "US")
+    for name, code in config.LOCATION_COUNTRIES.items():
+        expr = expr.when(F.lower(last) == name, code)
+    return expr

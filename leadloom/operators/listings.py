@@ -66,7 +66,31 @@ def column_profile(raw: DataFrame, key: str = "seq") -> DataFrame:
         F.count_if(filled).alias("filled"),
         F.count_distinct(F.when(filled, F.col("v"))).alias("distinct_values"))
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    j = per.crossJoin(rows)
+    names = rows.select("rows", F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    j = names.join(per, "column_name", "left").fillna(0, ["filled", "distinct_values"])
     return j.select("column_name", F.col("rows").cast("long"), F.col("filled").cast("long"),
                     F.when(F.col("rows") > 0, F.col("filled") / F.col("rows")).otherwise(F.lit(0.0))
                     .alias("fill_rate"), F.col("distinct_values").cast("long"))
+
+
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each trimmed value occurs in each of `columns`, and its share of the rows."""
+    pairs = df.select(F.explode(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.coalesce(F.nullif(utrim(F.col(c).cast("string")), F.lit("")), F.lit("(blank)"))
+        .alias("value")) for c in columns])).alias("p")).select("p.*")
+    counts = pairs.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    total = df.agg(F.count("*").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).select("column_name", "value", "rows", (F.col("rows") / F.col("total")).alias("share"))
+
+
+def quota_top_up(directory: DataFrame, targets=config.CATEGORY_TARGETS, caps=config.COUNTRY_CAPS,
+                 countries=config.ICP_COUNTRIES) -> DataFrame:
+    """How many listings each category and country may still add: the country's cap or
+    what the category lacks, whichever is less."""
+    first = directory.where(~is_blank("directory_url")).groupBy("directory_url").agg(F.min_by("category", "seq").alias("category"))
+    have = first.groupBy("category").agg(F.count("*").alias("collected"))
+    plan = directory.sparkSession.createDataFrame(
+        [(c, n, caps[c], k) for c, n in targets.items() for k in countries], "category string, target bigint, most int, country string")
+    lacking = F.col("target") - F.col("collected")
+    return plan.join(have, "category", "left").fillna(0, ["collected"]).where(lacking > 0).select(
+        "category", "country", "collected", lacking.alias("lacking"), F.least("most", lacking).cast("int").alias("cap"))

@@ -1,7 +1,7 @@
 """Company records from stored pages: triage, registry grids, directory
 listing cards, highlights, listing URLs and profile pages.
 
-`leadloom.sources.pages.page_parts` cuts each page into raw pieces once;
+`leadloom.sources.pages.page_parts` cuts each page into raw pieces;
 everything here is Spark column logic on those pieces, exploded with
 `posexplode` (narrow, no shuffle). The only shuffles are the first-per-slug
 choices, which aggregate with `min_by` / `max_by`.
@@ -9,14 +9,14 @@ choices, which aggregate with `min_by` / `max_by`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.geo import split_location
+from ..functions.domains import host_of
+from ..functions.geo import location_country, split_location
 from ..functions.text import blank_null, collapse_ws, contains_any, let, utrim
 from ..functions.urls import resolve_redirect
-from ..sources.pages import page_parts
 
 PROFILE_PATH = r"^[a-z][a-z0-9+.\-]*://[^/?#]*/profile/([^/?#]+)/?(?:[?#].*)?$"
 
@@ -32,12 +32,8 @@ def cell_text(c: Column) -> Column:
 
 
 def strip_query(c: Column) -> Column:
-    return F.nullif(F.regexp_extract(utrim(c), r"^([^?#]*)", 1), F.lit(""))
-
-
-def with_parts(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed parts (parsing happens once per page)."""
-    return page_parts(pages)
+    """A link without its query; a fragment stays."""
+    return F.nullif(F.regexp_replace(utrim(c), r"^([^?#]*)\?[^#]*", "$1"), F.lit(""))
 
 
 def is_blocked() -> Column:
@@ -67,14 +63,12 @@ def _not_blocked(parts: DataFrame) -> DataFrame:
 
 def grid_page_extract(parts: DataFrame) -> DataFrame:
     """One registry record per named grid row, numbered within its page."""
-    rows = _not_blocked(parts).select("page_id", F.posexplode("grid").alias("_i", "r"))
+    with_name = F.filter("grid", lambda r: cell_text(r["cells"]["identifier"]).isNotNull())
+    named = _not_blocked(parts).select("page_id", F.posexplode(with_name).alias("_i", "r"))
     cells, links = F.col("r.cells"), F.col("r.links")
-    named = rows.select("page_id", "_i", cell_text(cells["identifier"]).alias("company_name"),
-                        "r").where(F.col("company_name").isNotNull())
     city, region, country = split_location(cell_text(cells["location_identifiers"]))
-    w = Window.partitionBy("page_id").orderBy("_i")
     return named.select(
-        "page_id", F.row_number().over(w).cast("int").alias("row"), "company_name",
+        "page_id", (F.col("_i") + 1).alias("row"), cell_text(cells["identifier"]).alias("company_name"),
         strip_query(links["identifier"]).alias("registry_url"),
         strip_query(links["website"]).alias("website"),
         city.alias("hq_city"), region.alias("hq_region"), country.alias("hq_country"),
@@ -167,21 +161,16 @@ def _social(html: Column, host_regex: str, handle: str) -> Column:
 
 
 def profile_page_fields(pages: DataFrame, parts: DataFrame) -> DataFrame:
-    """Social links, founding year and address of the latest profile page per slug.
-
-    Only profile pages' raw HTML is read again (the links are matched on the
-    raw markup); their triage status comes from the parsed parts."""
-    ok = _not_blocked(parts).select("page_id")
-    prof = (pages.select("page_id", "url", "fetched_at", "html")
-            .withColumn("slug", url_path_profile_slug("url")).where(F.col("slug").isNotNull())
-            .join(ok, "page_id"))
-    latest = prof.groupBy("slug").agg(F.max_by("html", F.struct("fetched_at", "page_id")).alias("html"))
+    """Social links, founding year, address and website of the latest profile page per slug.
+
+    The fields are read from each page's markup before anything is shuffled, so
+    only they, not the pages, move to find the latest."""
     h = F.col("html")
     wide = r"[A-Za-z0-9_\-%.]+"
     narrow = r"[A-Za-z0-9_]+"
     addr = utrim(F.regexp_extract(h, r"Headquarters ([^<]*)", 1))
-    return latest.select(
-        "slug",
+    fields = pages.withColumn("slug", url_path_profile_slug("url")).where(F.col("slug").isNotNull()).select(
+        "page_id", "slug", "fetched_at",
         _social(h, r"linkd\.example/company/", wide).alias("linkedin_url"),
         _social(h, r"fbook\.example/", wide).alias("facebook_url"),
         _social(h, r"(?:x|twitter)\.example/", narrow).alias("twitter_url"),
@@ -189,6 +178,17 @@ def profile_page_fields(pages: DataFrame, parts: DataFrame) -> DataFrame:
         F.regexp_extract(h, r"Founded ([0-9]+)", 1).try_cast("int").alias("founded_year"),
         F.when((F.length(addr) >= 8) & (F.length(addr) <= 120) & addr.contains(","), addr)
         .alias("hq_full_address"))
+    site = off_site(resolve_redirect(F.col("visit_href")))
+    ok = _not_blocked(parts).select("page_id", site.alias("website"))
+    names = ["linkedin_url", "facebook_url", "twitter_url", "instagram_url", "founded_year", "hq_full_address", "website"]
+    return fields.join(ok, "page_id").groupBy("slug").agg(
+        F.max_by(F.struct(*names), F.struct("fetched_at", "page_id")).alias("f")).select("slug", "f.*")
+
+
+def off_site(link: Column) -> Column:
+    """`link` if it leads away from the directory, else NULL."""
+    host = host_of(link)
+    return F.when((host != "") & ~host.contains(config.DIRECTORY_HOST_MARK), link)
 
 
 def profile_page_enrich(directory: DataFrame, fields: DataFrame) -> DataFrame:
@@ -214,17 +214,14 @@ def crawl_company_records(pages: DataFrame, parts: DataFrame) -> DataFrame:
     grid = grid_page_extract(parts).select(
         F.lit("registry").alias("source"), F.col("registry_url").alias("record_key"), "company_name",
         "website", "hq_city", "hq_region", "hq_country", F.col("employee_range").alias("headcount_text"),
-        "description", "linkedin_url", F.lit(None).cast("string").alias("facebook_url"),
-        F.lit(None).cast("int").alias("founded_year"), F.lit(None).cast("string").alias("hq_full_address"),
-        F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("listing_country"),
-        F.lit(None).cast("double").alias("rating"), F.lit(None).cast("int").alias("review_count"))
+        "description", "last_funding_type", "linkedin_url")
     listings = listing_page_extract(parts)
-    hp = highlight_pivot(listings)
-    prof = profile_page_fields(pages, parts)
-    d = listings.join(hp, "slug", "left").join(prof, "slug", "left").select(
-        F.lit("directory").alias("source"), F.col("slug").alias("record_key"), "company_name", "website",
-        "hq_city", "hq_region", F.lit(None).cast("string").alias("hq_country"),
+    prof = profile_page_fields(pages, parts).withColumnRenamed("website", "profile_website")
+    d = listings.join(highlight_pivot(listings), "slug", "left").join(prof, "slug", "left").select(
+        F.lit("directory").alias("source"), F.col("slug").alias("record_key"), "company_name",
+        F.coalesce(off_site(F.col("website")), "profile_website").alias("website"),
+        "hq_city", "hq_region", F.coalesce(location_country("location"), "country").alias("hq_country"),
         F.col("team_size").alias("headcount_text"), F.col("tagline").alias("description"),
-        "linkedin_url", "facebook_url", "founded_year", "hq_full_address", "category",
-        F.col("country").alias("listing_country"), "rating", "review_count")
-    return grid.unionByName(d)
+        "linkedin_url", "facebook_url", "twitter_url", "instagram_url", "founded_year", "hq_full_address", "category",
+        F.col("country").alias("listing_country"), "rating", "review_count", "hourly_rate", "min_project_size")
+    return grid.unionByName(d, allowMissingColumns=True)

@@ -25,6 +25,7 @@ from ..operators import people as pe
 from ..operators import scoring as sc
 from ..operators import signals as sg
 from ..session import cut_lineage
+from ..sources.pages import page_parts
 from ..sources.tables import read_input, read_raw
 
 
@@ -47,6 +48,12 @@ class LeadBuild:
     def suffix_rules(self) -> SuffixRules:
         return SuffixRules.from_table(self.table("public_suffixes"))
 
+    # ---- stored pages ---------------------------------------------------
+    @cached_property
+    def page_parts(self) -> DataFrame:
+        """The pages' parsed parts: each page is parsed once for all jobs."""
+        return self._stage(page_parts(self.table("crawl_pages")), "page_parts")
+
     # ---- companies ------------------------------------------------------
     @cached_property
     def conformed_all(self) -> DataFrame:

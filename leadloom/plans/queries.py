@@ -16,9 +16,11 @@ from ..functions.sizes import headcount_bounds
 from ..functions.urls import company_slug, resolve_redirect
 from ..operators import companies as co
 from ..operators import emails as em
+from ..operators import listings
 from ..operators import people as pe
 from ..operators import scoring as sc
 from ..operators import signals as sg
+from ..sources import exports as ex
 from ..sources.tables import input_state
 from .build import LeadBuild
 
@@ -484,30 +486,25 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _parts(spark: SparkSession, folder: str) -> DataFrame:
-    from ..operators.pages import with_parts
-    return with_parts(_b(spark, folder).table("crawl_pages"))
-
-
 def page_triage(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import page_triage as triage
-    return triage(_parts(spark, folder))
+    return triage(_b(spark, folder).page_parts)
 
 
 def grid_page_extract(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import grid_page_extract as grid
-    return grid(_parts(spark, folder))
+    return grid(_b(spark, folder).page_parts)
 
 
 def listing_page_extract(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import listing_page_extract as listings
-    return listings(_parts(spark, folder))
+    return listings(_b(spark, folder).page_parts)
 
 
 def highlight_pivot(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import highlight_pivot as pivot
     from ..operators.pages import listing_page_extract as listings
-    return pivot(listings(_parts(spark, folder)))
+    return pivot(listings(_b(spark, folder).page_parts))
 
 
 def listing_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,12 +517,12 @@ def profile_page_enrich(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import profile_page_fields
     b = _b(spark, folder)
     return enrich(b.table("directory_raw"),
-                  profile_page_fields(b.table("crawl_pages"), _parts(spark, folder)))
+                  profile_page_fields(b.table("crawl_pages"), _b(spark, folder).page_parts))
 
 
 def crawl_company_records(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import crawl_company_records as records
-    return records(_b(spark, folder).table("crawl_pages"), _parts(spark, folder))
+    return records(_b(spark, folder).table("crawl_pages"), _b(spark, folder).page_parts)
 
 
 # ---------------------------------------------------------------------------
@@ -570,3 +567,45 @@ def new_hire_accumulate(spark: SparkSession, folder: str, run: str | None = None
     owners = sg.slug_owners(b.targets, "tenure", last=False)
     jobs.accumulate_new_hires(spark, folder, run, owners)
     return jobs.read_new_hire_state(spark, run, b.leads.select("domain"))
+
+
+# ---------------------------------------------------------------------------
+# Registry exports and collection planning
+# ---------------------------------------------------------------------------
+
+
+def registry_export_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest registry export in the columns of the raw registry feed."""
+    return ex.registry_rows(ex.export_records(ex.newest_export(_b(spark, folder).table("registry_exports"))))
+
+
+def registry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """New funding rounds, headcount moves and closures between exports."""
+    return ex.registry_changes(ex.export_records(_b(spark, folder).table("registry_exports")))
+
+
+def quota_top_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that the next collection round may add, per category and country."""
+    return listings.quota_top_up(_b(spark, folder).table("directory_raw"))
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each value occurs in the columns that collection and cleaning are watched by."""
+    b = _b(spark, folder)
+    watched = {"directory": (b.table("directory_raw"), ["category", "hq_country", "team_size"]),
+               "master": (b.master, ["priority_score"])}
+    counts = [listings.value_counts(df, columns).select(F.lit(name).alias("dataset"), "*")
+              for name, (df, columns) in watched.items()]
+    return counts[0].unionByName(counts[1])
+
+
+def top_accounts(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    """The `n` best companies by their best contact, with the signals behind the score."""
+    b = _b(spark, folder)
+    best = b.scored.groupBy("domain").agg(F.max("lead_score").alias("lead_score")) \
+        .orderBy(F.desc("lead_score"), "domain").limit(n)
+    # At most `n` rows are numbered.
+    ranked = best.withColumn("position", F.expr("row_number() over (order by lead_score desc, domain)"))
+    return ranked.join(b.master.select("domain", "company_name"), "domain", "left").join(b.signals, "domain", "left").select(
+        "position", "domain", "company_name", "lead_score", "hiring_signal", "tech_stack_tier", "funding_intent",
+        "new_sales_hire_tier", "linkedin_post_topic")

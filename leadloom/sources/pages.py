@@ -10,6 +10,7 @@ into values is a Spark column expression in `leadloom.operators.pages`.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
 _SKIP_TEXT = {"script", "style"}
+_PASSED = ("url", "status_code", "fetched_us")
 
 PARTS_SCHEMA = (
     "page_id long, url string, status_code int, fetched_us long, title string, body string, "
     "grid array<struct<cells: map<string,string>, links: map<string,string>>>, "
     "cards array<struct<profile_href: string, title: string, text: string, tagline: string, "
-    "highlights: array<string>, visit_href: string>>")
+    "highlights: array<string>, visit_href: string>>, visit_href string")
 
 _ARROW_TYPE = pa.struct([
     ("page_id", pa.int64()), ("url", pa.string()), ("status_code", pa.int32()),
@@ -35,82 +37,126 @@ _ARROW_TYPE = pa.struct([
                                   ("text", pa.string()), ("tagline", pa.string()),
                                   ("highlights", pa.list_(pa.string())),
                                   ("visit_href", pa.string())]))),
+    ("visit_href", pa.string()),
 ])
 
 
-class _Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+#: Elements that end where one of these starts, unless a `_SCOPE` lies between.
+_ENDED_BY = {
+    "li": {"li"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
+    "p": {"p", "div", "ul", "ol", "li", "table", "tr", "td", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article"},
+}
+_SCOPE = {"ul", "ol", "table", "select", "body", "div", "section", "article", "grid-row", "grid-cell"}
 
-    def __init__(self, tag, attrs, parent):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+
+class Node:
+    """An element of a page: its place in the page's flat list of elements and texts, up to `end`."""
+
+    __slots__ = ("page", "tag", "attrs", "start", "end", "parent")
+
+    def __init__(self, page: list, tag: str, attrs: dict, parent: "Node | None"):
+        self.page, self.tag, self.attrs, self.parent = page, tag, attrs, parent
+        self.start = self.end = len(page) + 1
 
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
+    def walk(self) -> list["Node"]:
+        """The elements below this one, in page order."""
+        return [x for x in self.page[self.start:self.end] if not isinstance(x, str)]
+
     def text(self, sep: str = "") -> str:
-        out: list[str] = []
-        self._collect(out, sep)
-        return "".join(out)
-
-    def _collect(self, out, sep):
-        for c in self.children:
-            if isinstance(c, str):
-                out.append(c)
-            elif c.tag not in _SKIP_TEXT:
-                if sep:
-                    out.append(sep)
-                c._collect(out, sep)
-                if sep:
-                    out.append(sep)
-
-    def walk(self):
-        for c in self.children:
-            if not isinstance(c, str):
-                yield c
-                yield from c.walk()
+        """The text below this element, with `sep` at tags; scripts and styles are left out."""
+        out, at = [], self.start
+        while at < self.end:
+            x = self.page[at]
+            if isinstance(x, str):
+                out.append(x)
+            elif x.tag in _SKIP_TEXT:
+                at = max(at, x.end - 1)
+            else:
+                out.append(sep)
+            at += 1
+        return sep.join(out) if sep else "".join(out)
 
 
 class _TreeBuilder(HTMLParser):
-    """Builds a small element tree; tolerant of unclosed and stray end tags."""
+    """Lists a page's elements and texts in order. Unclosed and stray tags are legal."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", {}, None)
-        self.cur = self.root
+        self.page: list = []
+        self.root = self.cur = Node(self.page, "#root", {}, None)
+        self.root.start = 0
+        self.open: Counter = Counter()
+
+    def _close(self, node: Node) -> None:
+        """End the open elements from the current one up to `node`."""
+        while True:
+            gone, self.cur = self.cur, self.cur.parent
+            gone.end = len(self.page)
+            self.open[gone.tag] -= 1
+            if gone is node:
+                return
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
+        # A list item, cell or paragraph ends at its like; formatting inside it ends with it.
+        n, steps = self.cur, 0
+        while n is not self.root and n.tag not in _SCOPE and steps < 32:
+            if tag in _ENDED_BY.get(n.tag, ()):
+                self._close(n)
+                break
+            n, steps = n.parent, steps + 1
+        self.handle_startendtag(tag, attrs)
         if tag not in _VOID:
-            self.cur = node
+            self.cur = self.page[-1]
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(_Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
+        self.page.append(Node(self.page, tag, {k: (v or "") for k, v in attrs}, self.cur))
 
     def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
+        if self.open[tag] > 0:
+            n = self.cur
+            while n.tag != tag:
+                n = n.parent
+            self._close(n)
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        self.page.append(data)
+
+    def finish(self) -> Node:
+        self.close()
+        if self.cur is not self.root:
+            n = self.cur
+            while n.parent is not self.root:
+                n = n.parent
+            self._close(n)
+        self.root.end = len(self.page)
+        return self.root
+
+
+def parse_html(html: str | None) -> Node:
+    """The root of a page's elements."""
+    b = _TreeBuilder()
+    b.feed(html or "")
+    return b.finish()
 
 
 def _first(nodes):
     return next(iter(nodes), None)
 
 
+def _visit_link(nodes: list[Node]) -> str | None:
+    """Target of the first link to a company's own website."""
+    link = _first(n for n in nodes if n.tag == "a" and (
+        "visit website" in n.text().lower() or any("website-link" in c for c in n.classes())))
+    return None if link is None else link.attrs.get("href")
+
+
 def parse_page(page_id: int, html: str) -> dict:
     """Raw parts of one page: title, body text, grid rows and listing cards."""
-    b = _TreeBuilder()
-    try:
-        b.feed(html or "")
-        b.close()
-    except Exception:
-        pass
-    nodes = list(b.root.walk())
+    nodes = parse_html(html).walk()
     title = _first(n for n in nodes if n.tag == "title")
     body = _first(n for n in nodes if n.tag == "body")
     grid = []
@@ -127,36 +173,29 @@ def parse_page(page_id: int, html: str) -> dict:
         grid.append({"cells": list(cells.items()), "links": list(links.items())})
     cards = []
     for card in (n for n in nodes if n.tag == "li" and "provider-list-item" in n.classes()):
-        inner = list(card.walk())
+        inner = card.walk()
         prof = _first(n for n in inner if n.tag == "a" and "/profile/" in n.attrs.get("href", ""))
         ttl = _first(n for n in inner if "provider__title" in n.classes())
         tag = _first(n for n in inner if "provider__tagline" in n.classes())
-        visit = _first(n for n in inner if n.tag == "a" and (
-            "visit website" in n.text().lower() or any("website-link" in c for c in n.classes())))
         cards.append({
             "profile_href": prof.attrs["href"] if prof is not None else None,
             "title": ttl.text() if ttl is not None else None,
             "text": card.text(" "),
             "tagline": tag.text() if tag is not None else None,
             "highlights": [n.text() for n in inner if "provider__highlights-item" in n.classes()],
-            "visit_href": visit.attrs.get("href") if visit is not None else None,
+            "visit_href": _visit_link(inner),
         })
     return {"page_id": page_id, "title": title.text() if title is not None else None,
-            "body": body.text() if body is not None else None, "grid": grid, "cards": cards}
+            "body": body.text() if body is not None else None, "grid": grid, "cards": cards,
+            "visit_href": _visit_link(nodes)}
 
 
 def _parse_batches(batches):
     for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        passed = {c: batch.column(c).to_pylist() for c in ("url", "status_code", "fetched_us")}
-        rows = []
-        for k, (i, h) in enumerate(zip(ids, htmls)):
-            row = parse_page(i, h)
-            row.update({c: v[k] for c, v in passed.items()})
-            rows.append(row)
-        arr = pa.array(rows, type=_ARROW_TYPE)
-        yield pa.RecordBatch.from_struct_array(arr)
+        for at in range(0, batch.num_rows, 20):
+            rows = batch.slice(at, 20).to_pylist()
+            yield pa.RecordBatch.from_struct_array(pa.array(
+                [parse_page(r["page_id"], r["html"]) | {c: r[c] for c in _PASSED} for r in rows], type=_ARROW_TYPE))
 
 
 def page_parts(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Generated pages give back the rows they were made from."""
 
 from leadloom.operators import pages as P
+from leadloom.sources.pages import page_parts, parse_html
 
 # Made-up companies rendered into a registry grid page, a directory listing
 # page, a challenge page and a profile page for this test.
@@ -40,7 +41,7 @@ def _pages(spark):
 
 
 def test_triage_grid_cards_and_profile(spark):
-    parts = P.with_parts(_pages(spark))
+    parts = page_parts(_pages(spark))
     tri = {r.page_id: (r.status, r.records) for r in P.page_triage(parts).collect()}
     assert tri == {1: ("ok", 2), 2: ("ok", 1), 3: ("blocked", 0), 4: ("ok", 1)}
     grid = sorted(P.grid_page_extract(parts).collect(), key=lambda r: r.row)
@@ -74,8 +75,36 @@ def test_malformed_pages_do_not_fail(spark):
             (13, "https://agencydir.example/profile/zco", None)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     df = df.withColumn("fetched_at", df.page_id.cast("timestamp")).withColumn("status_code", df.page_id.cast("int"))
-    parts = P.with_parts(df)
+    parts = page_parts(df)
     tri = {r.page_id: (r.status, r.records) for r in P.page_triage(parts).collect()}
     assert tri[10] == ("ok", 1) and tri[11] == ("ok", 1) and tri[12] == ("empty", 0) and tri[13] == ("ok", 1)
     assert [r.company_name for r in P.grid_page_extract(parts).collect()] == ["Xco"]
     assert [r.slug for r in P.listing_page_extract(parts).collect()] == ["yco"]
+
+
+def test_deep_and_unclosed_markup(spark):
+    # Made-up broken pages: thousands of unclosed tags, and cards without their end tags.
+    deep = "<p>" * 5000 + "<b>" * 5000 + "end"
+    assert parse_html(deep).text() == "end"
+    cards = "".join(f"<li class='provider-list-item'><a href='/profile/c{i}'>C{i}</a>"
+                    f"<div class='provider__highlights-item'>{i} - 9{i}</div>" for i in (1, 2))
+    df = spark.createDataFrame(
+        [(1, "https://agencydir.example/x", deep), (2, "https://agencydir.example/uk/agencies", f"<ul>{cards}</ul>")],
+        "page_id long, url string, html string")
+    df = df.withColumn("fetched_at", df.page_id.cast("timestamp")).withColumn("status_code", df.page_id.cast("int"))
+    parts = page_parts(df)
+    assert {r.page_id: r.status for r in P.page_triage(parts).collect()} == {1: "empty", 2: "ok"}
+    assert {r.slug: r.highlights for r in P.listing_page_extract(parts).collect()} == {"c1": ["1 - 91"], "c2": ["2 - 92"]}
+
+
+def test_company_records_of_each_kind(spark):
+    parts = page_parts(_pages(spark))
+    rows = {(r.source, r.record_key): r for r in P.crawl_company_records(_pages(spark), parts).collect()}
+    r = rows["registry", "/organization/acme-hq"]
+    assert (r.company_name, r.website, r.hq_country, r.headcount_text, r.linkedin_url) == (
+        "Acme & Co", "https://acme.io/", "United Kingdom", "11-50", "https://linkd.example/company/acme")
+    r = rows["directory", "gamma-labs"]
+    assert (r.company_name, r.website, r.hq_city, r.hq_region, r.hq_country, r.headcount_text, r.founded_year) == (
+        "Gamma Labs", "https://gamma.io", "Denver", "CO", "US", "10 - 49", 1999)
+    assert (r.facebook_url, r.twitter_url, r.hq_full_address, r.rating, r.review_count) == (
+        "https://www.fbook.example/gamma", "https://www.x.example/gamma_io", "1 Main St, Denver, CO", 4.5, 12)
