@@ -7,9 +7,9 @@ from all others drop out, and those equal after the last digit are the repeated
 
 The first digit of a suffix is the least hash of the `GRAM`-byte strings within its first
 `length` bytes. Equal strings have it in common, and neighbouring suffixes mostly share one
-place of it, so one row stands for a run of about a hundred of them. The second digit is all that a
-run covers: where two runs agree, each of their suffixes is repeated. Only runs that
-share the first digit and not the second are opened, and their suffixes compared one by one.
+place of it, so one row stands for a run of about a hundred of them. The next digits are what the
+suffixes of a part of the run have in common: first for parts of `PART` suffixes, then for each alone.
+Where all that two runs or parts cover is equal, each of their suffixes is repeated, and they are not divided further.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadloom.llm.text import packed, row_key
 from leadloom.session import cut_lineage
 
 GRAM = 200
+PART = 16
 _CHUNK = 1 << 19  # suffixes taken at once; their places fit in _PLACE
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -54,6 +56,9 @@ class RollingHash:
         return mixed ^ (mixed >> np.uint64(29))
 
 
+RUNS = "doc bigint, first bigint, last bigint, place bigint, digit bigint, covered bigint"
+
+
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every `width` neighbours."""
     span = 1
@@ -79,6 +84,15 @@ def _groups(labels: np.ndarray) -> Iterator[tuple[int, int]]:
     return ((int(a), int(b - a)) for a, b in zip(edges, edges[1:], strict=False) if b > a)
 
 
+def _rows(part: pa.RecordBatch, owner: np.ndarray, shift: np.ndarray, first: np.ndarray, last: np.ndarray,
+          place: np.ndarray, digit: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+    """Rows of `RUNS`; `shift` turns places in the data into places in the text."""
+    return pa.RecordBatch.from_arrays([
+        part.column(0).take(pa.array(owner)), *(pa.array(x + shift) for x in (first, last, place)),
+        pa.array(digit.view(np.int64)), pa.array((covered + (last - first).astype(np.uint64)).view(np.int64))],
+        names=["doc", "first", "last", "place", "digit", "covered"])
+
+
 def _runs(length: int, gram: int):
     """(doc, text) to rows of runs: suffixes `first` to `last` of a text share the place of their least gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,37 +112,51 @@ def _runs(length: int, gram: int):
                 edge = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (owner[1:] != owner[:-1])]))
                 last = np.concatenate([edge[1:], [n]]) - 1
                 edge, last = edge[whole[edge]], last[whole[edge]]
-                covered = RollingHash(piece, 2, room)(edge, last + length)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(owner[edge])), pa.array(edge + at - starts[owner[edge]]),
-                    pa.array(last + at - starts[owner[edge]]),
-                    pa.array(grams[(_PLACE - (least[edge] & _PLACE)).astype(np.int64)].view(np.int64)),
-                    pa.array((covered + (last - edge).astype(np.uint64)).view(np.int64))],
-                    names=["doc", "first", "last", "gram", "covered"])
+                place = (_PLACE - (least[edge] & _PLACE)).astype(np.int64)
+                yield _rows(part, owner[edge], at - starts[owner[edge]], edge, last, place, grams[place],
+                            RollingHash(piece, 2, room)(edge, last + length))
     return run
 
 
-def _suffixes(length: int):
-    """(doc, text, runs) to one row for each suffix of the runs, with a 128-bit hash of its first `length` bytes."""
+def _parts(length: int, width: int):
+    """(doc, text, runs) to rows of the runs' parts of up to `width` suffixes.
+
+    Parts are cut at whole multiples of `width` before the run's place, so those of equal
+    strings are cut alike. Their digit is what all suffixes of a whole part have in common.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        room = _CHUNK + length
-        for part, data, starts in _joined(batches):
-            spans = [(k, r["first"], r["last"]) for k, runs in enumerate(part.column(2).to_pylist()) for r in runs]
-            owner = np.concatenate([np.full(b - a + 1, k) for k, a, b in spans])
-            first = np.concatenate([np.arange(a, b + 1) for _, a, b in spans])
-            where = first + starts[owner]
+        room = _CHUNK + 2 * length
+        for batch, data, starts in _joined(batches):
+            runs = np.array([(k, r["first"], r["last"], r["place"]) for k, runs in enumerate(batch.column(2).to_pylist())
+                             for r in runs], np.int64).reshape(-1, 4)
+            low, high = (runs[:, 3] - runs[:, 2]) // width, (runs[:, 3] - runs[:, 1]) // width
+            owner, first, last, place = np.repeat(runs, high - low + 1, axis=0).T
+            number = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high, strict=True)] or [low])
+            near, far = place - number * width, place - number * width - width + 1
+            first, last = np.maximum(first, far), np.minimum(last, near)
+            where = starts[owner]
             for at in range(0, len(data), _CHUNK):
-                mine = (where >= at) & (where < at + _CHUNK)
-                if not mine.any():
-                    continue
-                piece, local = data[at:at + room - 1], where[mine] - at
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(owner[mine])), pa.array(first[mine]),
-                    *(pa.array(RollingHash(piece, seed, room)(local, local + length).view(np.int64)) for seed in (3, 4))],
-                    names=["doc", "first", "h1", "h2"])
+                mine = (first + where >= at) & (first + where < at + _CHUNK)
+                if mine.any():
+                    # A part's common string may start a little before its first suffix does.
+                    piece, shift = data[at:at + room - 1], (where - at)[mine]
+                    a, b = first[mine] + shift, last[mine] + shift
+                    yield _rows(batch, owner[mine], -shift, a, b, place[mine] + shift,
+                                RollingHash(piece, 3, room)(near[mine] + shift, far[mine] + shift + length),
+                                RollingHash(piece, 4, room)(a, b + length))
     return run
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins spans (doc, from, to), ordered by doc and place, that touch each other."""
+    for batch in batches:
+        doc, start, end = (c.to_numpy() for c in batch.columns)
+        if len(doc):
+            new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[new]), pa.array(start[new]), pa.array(np.maximum.reduceat(end, new))], names=batch.schema.names)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, text, cuts) to the text's remaining bytes and the maximal removed spans."""
     for batch in batches:
@@ -151,11 +179,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["row", "kept", "removed"])
 
 
-def _side(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def _side(table: DataFrame, max_rows: int = 250_000) -> DataFrame:
     """`table` for a join: sent to all executors if it is small, else left to be shuffled."""
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
+def _pass(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """One radix pass over rows of `RUNS`: the spans of those that are repeated as a whole, and those to divide, by document.
+
+    Rows alone with their digit drop out. Where one digit has several kinds of rows, one row of each kind is
+    divided, so that a part finds its equals also within rows that are settled.
+    """
+    runs = cut_lineage(runs, "runs")
+    shared = cut_lineage(runs.groupBy("digit").count().where("count > 1").select("digit"), "digits")
+    runs = cut_lineage(runs.join(_side(shared, 1_000_000), "digit"), "shared-runs")
+    kinds = cut_lineage(runs.groupBy("digit", "covered").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "place")).alias("one")), "kinds")
+    whole = runs.join(_side(kinds.where("n > 1").select("digit", "covered")), ["digit", "covered"]) \
+        .select("doc", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
+    mixed = kinds.groupBy("digit").count().where("count > 1").select("digit")
+    divided = kinds.join(mixed, "digit").groupBy("one.doc").agg(
+        F.collect_set(F.struct("one.first", "one.last", "one.place")).alias("runs"))
+    return whole, cut_lineage(divided, "divided")
+
+
 def cut_repeats(docs: DataFrame, length: int = 400, columns: list[str] | None = None) -> DataFrame:
     """The given columns of `docs` (all by default), `kept` (the text's remaining UTF-8
     bytes) and `removed` (the maximal spans taken out, as byte positions `from` and `to`).
@@ -170,37 +217,21 @@ def cut_repeats(docs: DataFrame, length: int = 400, columns: list[str] | None =
     """
     names = [c for c in columns or docs.columns if c not in ("kept", "removed")]
     texts = docs.select(row_key().alias("doc"), F.col("text").cast("string").cast("binary").alias("text"))
-    runs = cut_lineage(texts.where(F.octet_length("text") >= length).mapInArrow(
-        _runs(length, GRAM), "doc bigint, first bigint, last bigint, gram bigint, covered bigint"), "runs")
-
-    # First digit: runs alone with theirs drop out.
-    shared = cut_lineage(runs.groupBy("gram").count().where("count > 1").select("gram"), "grams")
-    runs = cut_lineage(runs.join(_side(shared), "gram"), "runs")
-
-    # Second digit: runs that cover the same are repeated as a whole. One of each kind
-    # stands for its suffixes where other kinds have the same first digit.
-    kinds = cut_lineage(runs.groupBy("gram", "covered").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("one")), "kinds")
-    mixed = kinds.groupBy("gram").count().where("count > 1").select("gram")
-    whole = runs.join(_side(kinds.where("n > 1").select("gram", "covered")), ["gram", "covered"]) \
-        .select("doc", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
-    opened = cut_lineage(kinds.join(mixed, "gram").groupBy("one.doc").agg(
-        F.collect_set(F.struct("one.first", "one.last")).alias("runs")), "opened")
-
-    # Last digit: whole strings.
-    suffixes = cut_lineage(texts.join(_side(opened), "doc").dropDuplicates(["doc"]).select("doc", "text", "runs").mapInArrow(
-        _suffixes(length), "doc bigint, first bigint, h1 bigint, h2 bigint"), "suffixes")
-    equal = cut_lineage(suffixes.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2"), "equal")
-    single = suffixes.join(_side(equal), ["h1", "h2"]) \
-        .select("doc", F.col("first").alias("from"), (F.col("first") + length).alias("to"))
-
-    cuts = cut_lineage(whole.unionByName(single).groupBy("doc").agg(
-        F.collect_set(F.struct("from", "to")).alias("cuts")), "cuts")
+    spans, divided = _pass(texts.where(F.octet_length("text") >= length).mapInArrow(_runs(length, GRAM), RUNS), length)
+    for width in (PART, 1):
+        # Repeated rows of a document hold the same strings; one of them is enough.
+        opened = texts.join(_side(divided), "doc").groupBy("doc").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
+        whole, divided = _pass(opened.mapInArrow(_parts(length, width), RUNS), length)
+        spans = spans.unionByName(whole)
+
+    spans = spans.repartition("doc").sortWithinPartitions("doc", "from").mapInArrow(_merged, spans.schema)
+    cuts = cut_lineage(spans.groupBy("doc").agg(F.collect_list(F.struct("from", "to")).alias("cuts")), "cuts")
     source = packed(docs.select(*dict.fromkeys([*names, "text", "doc_id"])), doc=row_key()) \
         .join(_side(cuts), "doc", "left").select(
             F.struct(*[F.col("row")[c].alias(c) for c in names]).alias("row"),
             F.col("row")["text"].cast("string").cast("binary").alias("text"), "cuts")
-    schema = f"row {source.schema['row'].dataType.simpleString()}, kept binary, removed array<struct<from: bigint, to: bigint>>"
+    schema = StructType([source.schema["row"], *StructType.fromDDL(
+        "kept binary, removed array<struct<from: bigint, to: bigint>>").fields])
     return source.mapInArrow(_cut, schema).select(*[F.col("row")[c].alias(c) for c in names], "kept", "removed")
 
 
