@@ -172,14 +172,14 @@ def _start() -> object:
 
 
 def extract_articles(pages: DataFrame, columns: list[str] | None = None, content_weight: float = 0.4,
-                     min_importance: float = 0.5, min_page_share: float = 0.02) -> DataFrame:
+                     min_importance: float = 0.4, min_page_share: float = 0.02) -> DataFrame:
     """The given columns of `pages` (all but `html` by default) and `text`: the blocks of
     the article in page order, joined by line feeds.
 
     A node's importance is its presentation (0 for navigation, advertising and the
     like and for all that stands outside a page's article, 1 for plain text in the article,
     0.5 otherwise) weighted with the entropy of its texts, which is 0 if all pages of the host say the
-    same and 1 if each says something else. Nodes seen on few pages count as undecided. So the article's own
+    same and 1 if each says something else. What only a few pages say alike is not held against them. So the article's own
     text stays even where a host stores it many times. Only nodes on at least `min_page_share` of a host's
     pages are part of its tree, which bounds the tree by a page's size.
 
@@ -193,9 +193,10 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
         .select("row.page", "row.host", "blocks")
 
     # Only nodes that presentation leaves open can be turned by their content.
-    texts = parsed.select("host", F.explode(F.array_distinct(F.transform(
+    # A page stored many times says a thing only once.
+    texts = parsed.select("host", F.xxhash64("blocks").alias("copy"), F.explode(F.array_distinct(F.transform(
         F.filter("blocks", lambda b: b["shown"] == PLAIN), lambda b: F.struct(b["style"].alias("style"), F.xxhash64(b["text"]).alias("said"))))).alias("b")) \
-        .groupBy("host", "b.style", "b.said").agg(F.count("*").alias("n"))
+        .select("host", "copy", "b.*").distinct().groupBy("host", "style", "said").agg(F.count("*").alias("n"))
     sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
     n = F.sum("n")
     entropy = F.when(n > 1, (F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).otherwise(0.5)
@@ -209,9 +210,9 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
     low = cut_lineage(low, "style-tree")
     kept = F.filter("blocks", lambda b: (b["shown"] == ARTICLE) | (
         (b["shown"] == PLAIN) & ~F.coalesce(F.array_contains("low", b["style"]), F.lit(False))))
-    return parsed.join(low, "host", "left").select(
-        *[F.col("page")[c].alias(c) for c in names],
-        F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
+    return parsed.join(low, "host", "left").select("page", text.alias("text")).select(
+        *[F.col("page")[c].alias(c) for c in names], "text")
 
 
 def article_report(spark: SparkSession, folder: str) -> DataFrame:
