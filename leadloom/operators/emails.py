@@ -173,9 +173,7 @@ def waterfall_round_one(sheet: DataFrame, results: DataFrame, aliases: DataFrame
     """
     r1 = results.where(F.col("round") == 1).withColumn("_name", utrim("company_name"))
     last = r1.groupBy("_name").agg(F.max_by(F.struct("seq", "work_email"), F.col("seq")).alias("r"))
-    names = (lead_companies(sheet).groupBy("company_name")
-             .agg(F.count(F.lit(1)).alias("_n"), F.first("domain").alias("domain"))
-             .where(F.col("_n") == 1).drop("_n"))
+    names = company_names(sheet)
     m = last.join(names, last["_name"] == names["company_name"], "inner")
     m = m.select("domain", F.col("r.seq").alias("seq"), blank_null("r.work_email").alias("work_email"))
     m = m.withColumn("_ed", email_domain(F.col("work_email"), rules))
@@ -184,13 +182,23 @@ def waterfall_round_one(sheet: DataFrame, results: DataFrame, aliases: DataFrame
                .when(F.col("accepted"), F.lit(ADDED)).otherwise(F.lit(REJECTED)))
     outcomes = g.select("domain", "seq", "work_email", outcome.alias("outcome"))
     added = outcomes.where(F.col("outcome") == ADDED).select("domain", F.col("work_email").alias("_new"))
-    j = sheet.join(added, "domain", "left")
+    return email_to_primary(sheet, added), outcomes
+
+
+def email_to_primary(sheet: DataFrame, found: DataFrame) -> DataFrame:
+    """The sheet with each company's found email (`domain`, `_new`) on its primary contact."""
+    j = sheet.join(found, "domain", "left")
     hit = F.col("_new").isNotNull() & (F.col("is_primary_contact") == "Yes")
-    updated = (j.withColumn("email", F.when(hit, F.col("_new")).otherwise(F.col("email")))
-               .withColumn("email_status", F.when(hit, F.lit(config.WATERFALL_STATUS)).otherwise(F.col("email_status")))
-               .withColumn("email_source", F.when(hit, F.lit(config.WATERFALL_SOURCE)).otherwise(F.col("email_source")))
-               .drop("_new"))
-    return updated, outcomes
+    return (j.withColumn("email", F.when(hit, F.col("_new")).otherwise(F.col("email")))
+            .withColumn("email_status", F.when(hit, F.lit(config.WATERFALL_STATUS)).otherwise(F.col("email_status")))
+            .withColumn("email_source", F.when(hit, F.lit(config.WATERFALL_SOURCE)).otherwise(F.col("email_source")))
+            .drop("_new"))
+
+
+def company_names(sheet: DataFrame) -> DataFrame:
+    """`company_name`, `domain` of the lead companies whose name no other one has."""
+    return (lead_companies(sheet).groupBy("company_name")
+            .agg(F.count(F.lit(1)).alias("_n"), F.first("domain").alias("domain")).where(F.col("_n") == 1).drop("_n"))
 
 
 def best_waterfall_contact(rows: DataFrame, aliases: DataFrame, rules: SuffixRules,

@@ -29,12 +29,16 @@ YES, NO = "Yes", "No"
 # ---------------------------------------------------------------------------
 
 
+def people_targets(master: DataFrame) -> DataFrame:
+    """Company pages to search for people; needs the company master only."""
+    return master.where(~is_blank("linkedin_url")).select(
+        F.lit("people").alias("kind"), utrim("linkedin_url").alias("target"), "domain",
+        F.col("position").alias("_a1"), F.lit(0).cast("long").alias("_a2"), F.lit(0).alias("_a3"))
+
+
 def signal_targets(master: DataFrame, sheet: DataFrame) -> DataFrame:
     """Look-up targets: company pages (people), primary profiles (posts) and
     leader profiles (tenure). Columns kind, target, domain plus arrival."""
-    people = master.where(~is_blank("linkedin_url")).select(
-        F.lit("people").alias("kind"), utrim("linkedin_url").alias("target"), "domain",
-        F.col("position").alias("_a1"), F.lit(0).cast("long").alias("_a2"), F.lit(0).alias("_a3"))
     arrival = F.struct("source_rank", "seq", "position")
     primaries = sheet.where((F.col("is_primary_contact") == YES)
                             & person_slug("contact_linkedin_url").isNotNull())
@@ -50,7 +54,7 @@ def signal_targets(master: DataFrame, sheet: DataFrame) -> DataFrame:
               .select(F.lit("tenure").alias("kind"), "target", "w.domain",
                       F.col("w.source_rank").alias("_a1"), F.col("w.seq").alias("_a2"),
                       F.col("w.position").alias("_a3")))
-    return people.unionByName(posts).unionByName(tenure)
+    return people_targets(master).unionByName(posts).unionByName(tenure)
 
 
 def slug_owners(targets: DataFrame, kind: str, last: bool) -> DataFrame:
@@ -235,7 +239,7 @@ def post_classify(posts: DataFrame) -> DataFrame:
         "seq", F.col("query.targetUrl").alias("target_url"), post_tier(F.col("content")).alias("tier"),
         F.substring("postedAt.date", 1, 10).alias("post_date"),
         F.coalesce("linkedinUrl", "shareLinkedinUrl").alias("post_url"),
-        one_line("content", config.POST_SNIPPET_CHARS).alias("snippet"), "content"))
+        one_line("content", config.POST_SNIPPET_CHARS).alias("snippet")))
 
 
 def best_post(classified: DataFrame, owners: DataFrame) -> DataFrame:
@@ -245,7 +249,7 @@ def best_post(classified: DataFrame, owners: DataFrame) -> DataFrame:
                      F.col("seq").alias("c"))
     b = j.groupBy("domain").agg(F.max_by(F.struct(
         "seq", "tier", "post_date", "post_url",
-        one_line("content", config.BEST_POST_SNIPPET_CHARS).alias("snippet")), order).alias("p"))
+        F.substring("snippet", 1, config.BEST_POST_SNIPPET_CHARS).alias("snippet")), order).alias("p"))
     return b.select("domain", "p.*")
 
 

@@ -289,7 +289,7 @@ def signal_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_work(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
-    return sg.pending_work(b.targets, b.table("people_feed_a"), b.suffix_rules)
+    return sg.pending_work(sg.people_targets(b.master), b.table("people_feed_a"), b.suffix_rules)
 
 
 def job_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +313,7 @@ def tech_stack_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_classify(spark: SparkSession, folder: str) -> DataFrame:
-    return _b(spark, folder).posts.drop("content")
+    return _b(spark, folder).posts
 
 
 def best_post(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,8 +429,9 @@ def lookup_batches(spark: SparkSession, folder: str, size: int = 4) -> DataFrame
 def email_waterfall_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Run waterfall rounds 1..max over the lead sheet; each round serves only
     companies still without any email, and the loop stops early once none is
-    left. Each round's sheet is written as a stage table, so lineage stays short."""
-    from ..functions.text import utrim
+    left. A found email without a person goes to the company's primary contact. Each
+    round's sheet is written as a stage table, so lineage stays short."""
+    from ..functions.text import is_blank, utrim
     from ..session import cut_lineage
     b = _b(spark, folder)
     results = b.table("waterfall_results")
@@ -441,19 +442,15 @@ def email_waterfall_rounds(spark: SparkSession, folder: str) -> DataFrame:
         gaps = em.gap_domains(sheet)
         if gaps.isEmpty():
             break
-        names = (sheet.join(gaps, "domain").select("domain", "company_name").distinct()
-                 .groupBy("company_name").agg(F.count(F.lit(1)).alias("_k"), F.first("domain").alias("_nd"))
-                 .where(F.col("_k") == 1))
-        rows = (results.where(F.col("round") == r)
-                .withColumn("_rd", registrable_domain("domain", b.suffix_rules))
-                .join(gaps.select(F.col("domain").alias("_gd")), F.col("_rd") == F.col("_gd"), "left")
-                .join(names.select("company_name", "_nd"),
-                      utrim(results["company_name"]) == names["company_name"], "left")
-                .drop(names["company_name"]))
-        target = F.coalesce("_gd", "_nd")
-        winners = em.best_waterfall_contact(rows.where(target.isNotNull()), b.aliases, b.suffix_rules,
-                                            domain_col=target)
-        sheet = cut_lineage(em.waterfall_round_two(sheet, winners)[0], f"waterfall_round{r}")
+        rows = results.where(F.col("round") == r).withColumn(
+            "_rd", registrable_domain("domain", b.suffix_rules)).withColumn("_name", utrim("company_name"))
+        named = em.company_names(sheet).select(F.col("company_name").alias("_name"), F.col("domain").alias("_nd"))
+        rows = rows.join(named, "_name", "left").withColumn("_for", F.coalesce("_rd", "_nd")) \
+            .join(gaps.select(F.col("domain").alias("_for")), "_for", "left_semi")
+        winners = em.best_waterfall_contact(rows, b.aliases, b.suffix_rules, domain_col=F.col("_for"))
+        nobody = is_blank("contact_name") & is_blank("contact_linkedin_url")
+        sheet = em.email_to_primary(sheet, winners.where(nobody).select("domain", utrim("work_email").alias("_new")))
+        sheet = cut_lineage(em.waterfall_round_two(sheet, winners.where(~nobody))[0], f"waterfall_round{r}")
         used += 1
     return sheet.select("domain", "contact_name", "email", "email_status", "is_primary_contact",
                         F.lit(used).cast("int").alias("rounds_used"))
