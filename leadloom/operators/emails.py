@@ -91,7 +91,9 @@ def email_lookup(contacts: DataFrame, directory: DataFrame, rules: SuffixRules)
         "*",
         F.when(F.size(tokens) >= 2, F.lower(F.get(tokens, 0))).alias("_first"),
         F.when(F.size(tokens) >= 2, F.lower(F.element_at(tokens, -1))).alias("_last"))
-    j = (c.join(by_slug, c["person_slug"] == by_slug["slug"], "left")
+    # Contacts without a profile get keys of their own, so that they do not meet in one task.
+    slug = F.coalesce(c["person_slug"], F.concat(F.lit("\x00"), F.xxhash64(c["domain"], c["full_name"]).cast("string")))
+    j = (c.join(by_slug, slug == by_slug["slug"], "left")
          .join(by_name, (F.col("_first") == by_name["first"]) & (F.col("_last") == by_name["last"])
                & (c["domain"] == by_name["org"]), "left"))
     chosen = F.coalesce("ps", "ns")

@@ -169,7 +169,7 @@ def hiring_signal(leads: DataFrame, notes_matched: DataFrame, best: DataFrame) -
     has_web, has_allow = F.col("h").isNotNull(), F.col("_allow").isNotNull()
     yes = has_web | has_allow
     return j.select(
-        "domain",
+        *leads.columns,
         F.when(yes, F.lit(YES)).otherwise(F.lit(NO)).alias("hiring_signal"),
         F.when(has_web, F.col("h.role")).when(has_allow, F.col("_bt")).alias("hiring_job_title"),
         F.when(has_web, F.col("h.url")).when(has_allow, F.col("_bu")).alias("hiring_job_url"),
@@ -191,7 +191,7 @@ def tech_stack_signal(leads: DataFrame, notes_matched: DataFrame) -> DataFrame:
             .when(F.arrays_overlap(tools, F.array(*[F.lit(x) for x in config.TECH_MED_TOOLS])), F.lit("MED")))
     j = leads.join(last, "domain", "left")
     has = F.col("_has").isNotNull()
-    return j.select("domain", F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("tech_stack_signal"),
+    return j.select(*leads.columns, F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("tech_stack_signal"),
                     F.when(has, utrim("_tools")).alias("tech_stack_tools"),
                     F.when(has, tier).alias("tech_stack_tier"))
 
@@ -256,7 +256,7 @@ def best_post(classified: DataFrame, owners: DataFrame) -> DataFrame:
 def post_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
     j = leads.join(best, "domain", "left")
     has = F.col("seq").isNotNull()
-    return j.select("domain", F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("linkedin_post_signal"),
+    return j.select(*leads.columns, F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("linkedin_post_signal"),
                     F.col("tier").alias("linkedin_post_topic"), F.col("post_date").alias("linkedin_post_date"),
                     F.col("post_url").alias("linkedin_post_url"), F.col("snippet").alias("linkedin_post_snippet"))
 
@@ -310,7 +310,7 @@ def best_new_hire(tenure: DataFrame, owners: DataFrame,
 def new_hire_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
     j = leads.join(best, "domain", "left")
     has = F.col("seq").isNotNull()
-    return j.select("domain", F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("new_sales_hire_signal"),
+    return j.select(*leads.columns, F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("new_sales_hire_signal"),
                     F.col("tier").alias("new_sales_hire_tier"), F.col("role").alias("new_sales_hire_role"),
                     F.col("start").alias("new_sales_hire_start"),
                     F.col("months").cast("int").alias("new_sales_hire_months"))
@@ -321,12 +321,11 @@ def new_hire_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def company_signals(leads: DataFrame, hiring: DataFrame, tech: DataFrame, new_hire: DataFrame,
-                    post: DataFrame, funding: DataFrame) -> DataFrame:
-    """One row per lead company with every signal and how many are strong."""
-    j = (leads.join(hiring, "domain", "left").join(tech, "domain", "left")
-         .join(new_hire, "domain", "left").join(post, "domain", "left")
-         .join(funding, "domain", "left"))
+def company_signals(signals: DataFrame, funding: DataFrame) -> DataFrame:
+    """One row per lead company with every signal and how many are strong.
+
+    `signals` comes from the signal functions above, each given the result of the one before."""
+    j = signals.join(funding, "domain", "left")
     strong = [F.col("hiring_signal") == YES, F.col("tech_stack_tier") == "HIGH",
               F.col("new_sales_hire_signal") == YES, F.col("funding_intent") == "HIGH",
               F.col("linkedin_post_signal") == YES]

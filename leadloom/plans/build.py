@@ -212,8 +212,12 @@ class LeadBuild:
 
     @cached_property
     def signals(self) -> DataFrame:
-        return self._stage(sg.company_signals(self.leads.select("domain"), self.hiring, self.tech,
-                                              self.new_hire, self.post, self.funding), "signals")
+        # Each signal is added to the companies' one table rather than joined to it at the end.
+        found = sg.hiring_signal(self.leads.select("domain"), self.notes_for_leads[0], self.best_job)
+        found = sg.tech_stack_signal(found, self.notes_for_leads[0])
+        found = sg.new_hire_signal(found, self.best_new_hire)
+        found = sg.post_signal(found, self.best_post)
+        return self._stage(sg.company_signals(found, self.funding), "signals")
 
     # ---- scores and deliverables -----------------------------------------
     @cached_property
