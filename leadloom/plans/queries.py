@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config
 from ..functions.domains import registrable_domain
 from ..functions.geo import country_code
 from ..functions.sizes import headcount_bounds
@@ -606,3 +607,30 @@ def top_accounts(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     return ranked.join(b.master.select("domain", "company_name"), "domain", "left").join(b.signals, "domain", "left").select(
         "position", "domain", "company_name", "lead_score", "hiring_signal", "tech_stack_tier", "funding_intent",
         "new_sales_hire_tier", "linkedin_post_topic")
+
+
+def lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many companies of each source reach each step, from raw rows to ready hot leads."""
+    b = _b(spark, folder)
+    source = b.master.select("domain", "source")
+    by_domain = {
+        "searched": b.discovery,
+        "qualified": b.discovery.where("company_qualified"),
+        "contacts": b.sheet,
+        "emailed": b.final_sheet.where("email is not null"),
+        "ready": b.consolidated.where((F.col("tier") == config.TIER_HOT) & F.col("email").isNotNull()),
+    }
+    rows = {
+        "raw": b.table("registry_raw").select("source").unionByName(b.table("directory_raw").select("source")),
+        "fitting": b.conformed.where("kept").select("source"),
+        "master": source.select("source"),
+    } | {stage: source.join(df.select("domain").distinct(), "domain").select("source") for stage, df in by_domain.items()}
+    counts = None
+    for stage, df in rows.items():
+        n = df.groupBy("source").agg(F.count("*").alias("companies")).withColumn("stage", F.lit(stage))
+        counts = n if counts is None else counts.unionByName(n)
+    steps = spark.createDataFrame([(s, k, stage) for s in (co.REGISTRY, co.DIRECTORY) for k, stage in enumerate(rows, 1)],
+                                  "source string, step int, stage string")
+    found = steps.join(counts, ["source", "stage"], "left").fillna(0, ["companies"])
+    raw = F.expr("max(if(step = 1, companies, 0)) over (partition by source)")
+    return found.select("source", "step", "stage", "companies", F.when(raw > 0, F.col("companies") / raw).otherwise(0.0).alias("share"))

@@ -89,3 +89,10 @@ def test_rescale_example(spark):
     assert got == [70, 78, 92, 100]
     same = spark.createDataFrame([(5,), (5,)], "s int")
     assert {r.p for r in sc.with_rescaled(same, "s", "p").collect()} == {70}
+
+
+def test_funnel_never_widens(spark, sf001):
+    steps = {}
+    for r in Q.lead_funnel(spark, sf001).orderBy("source", "step").collect():
+        steps.setdefault(r.source, []).append(r.companies)
+    assert all(len(s) == 8 and s == sorted(s, reverse=True) for s in steps.values()) and len(steps) == 2
