@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ class WordCache(dict):
 
     _RUNS = re.compile(r" \s|\s |^\s|\s$")
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer, self._limit = Tokenizer.from_file(tokenizer_file), limit
@@ -120,13 +121,19 @@ class WordCache(dict):
                 for first, words in zip(whole, cut, strict=True)]
 
 
+@cache
+def word_cache(tokenizer_file: str) -> WordCache:
+    """One cache for all tasks that a worker process runs."""
+    return WordCache(tokenizer_file)
+
+
 def _opened(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = WordCache(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = word_cache(tokenizer_file), np.array([end_id], "<u4").tobytes()
         store, base = _opened(folder)
         docs, parts, size, number = [], [], 0, 0
 
@@ -142,7 +149,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Cal
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200).to_pydict()
-                for doc, ids in zip(part["doc_id"], cache.encode([t or "" for t in part["text"]]), strict=True):
+                for doc, ids in zip(part["doc_id"], words.encode([t or "" for t in part["text"]]), strict=True):
                     docs.append(doc)
                     parts.append(ids + end)
                     size += len(parts[-1]) // 4
@@ -155,7 +162,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Cal
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
-                 file_ids: int = 4_000_000) -> DataFrame:
+                 file_ids: int = 1_000_000) -> DataFrame:
     """Encode all texts and write their ids in ascending order of `doc_id`.
 
     Every document ends with `end_id`. Tasks take ranges of ids and write files
