@@ -225,3 +225,25 @@ def crawl_company_records(pages: DataFrame, parts: DataFrame) -> DataFrame:
         "linkedin_url", "facebook_url", "twitter_url", "instagram_url", "founded_year", "hq_full_address", "category",
         F.col("country").alias("listing_country"), "rating", "review_count", "hourly_rate", "min_project_size")
     return grid.unionByName(d, allowMissingColumns=True)
+
+
+def agency_records(pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """One record per agency that listing pages name: its first mention's name and
+    place, and its website from the card or else from its latest profile page.
+
+    `parts` comes from `agency_parts` over the same pages."""
+    about = pages.select("page_id", "fetched_at", url_path_profile_slug("url").alias("own_slug"))
+    known = _not_blocked(parts).join(about, "page_id")
+    named = known.where("own_slug is null").select("page_id", F.posexplode("agencies").alias("at", "a")).withColumn(
+        "slug", F.nullif(F.lower(F.regexp_extract("a.profile_href", "/profile/([^/?#]+)", 1)), F.lit(""))).where("slug is not null")
+    first = named.groupBy("slug").agg(F.min_by(F.struct("page_id", "a"), F.struct("page_id", "at")).alias("f")).select(
+        "slug", "f.page_id", F.col("f.a.name").alias("company_name"), F.col("f.a.highlights").alias("highlights"),
+        off_site(resolve_redirect(F.col("f.a.visit_href"))).alias("card_website"))
+    profiles = known.where("own_slug is not null").groupBy(F.col("own_slug").alias("slug")).agg(
+        F.max_by(F.struct("visit_href"), F.struct("fetched_at", "page_id")).alias("p"))
+    place = highlight_pivot(first).select("slug", "location", "hq_city", "hq_region")
+    return first.join(place, "slug").join(profiles, "slug", "left").join(
+        listing_classify(pages).select("page_id", "country"), "page_id", "left").select(
+        "slug", "page_id", "company_name", "hq_city", "hq_region",
+        F.coalesce("country", location_country("location")).alias("country"),
+        F.coalesce("card_website", off_site(resolve_redirect(F.col("p.visit_href")))).alias("website"))

@@ -634,3 +634,11 @@ def lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
     found = steps.join(counts, ["source", "stage"], "left").fillna(0, ["companies"])
     raw = F.expr("max(if(step = 1, companies, 0)) over (partition by source)")
     return found.select("source", "step", "stage", "companies", F.when(raw > 0, F.col("companies") / raw).otherwise(0.0).alias("share"))
+
+
+def agency_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Full agency records from directory pages without the usual card element."""
+    from ..operators.pages import agency_records as records
+    from ..sources.pages import agency_parts
+    pages = _b(spark, folder).table("directory_pages")
+    return records(pages, agency_parts(pages))

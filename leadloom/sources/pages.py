@@ -208,3 +208,50 @@ def page_parts(pages: DataFrame) -> DataFrame:
                         F.unix_micros("fetched_at").alias("fetched_us"), "html")
     return cols.mapInArrow(_parse_batches, PARTS_SCHEMA).withColumn(
         "fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
+
+
+#: Texts of which an agency's card on a listing page holds at least one.
+_CARD_MARKS = ("Visit Website", "reviews", "/ hr", "Min. project")
+_AGENCIES = ("page_id bigint, title string, body string, visit_href string, "
+             "agencies array<struct<profile_href: string, name: string, highlights: array<string>, visit_href: string>>")
+_AGENCIES_ARROW = pa.schema([
+    ("page_id", pa.int64()), ("title", pa.string()), ("body", pa.string()), ("visit_href", pa.string()),
+    ("agencies", pa.list_(pa.struct([("profile_href", pa.string()), ("name", pa.string()),
+                                     ("highlights", pa.list_(pa.string())), ("visit_href", pa.string())])))])
+
+
+def _card_of(link: Node) -> Node:
+    """The nearest element around a profile link that looks like an agency's card, else the link's parent."""
+    around = link.parent
+    for _ in range(6):
+        if around is None or around.tag == "#root":
+            break
+        text = " ".join(around.text(" ").split())
+        if len(text) > 60 and any(mark in text for mark in _CARD_MARKS):
+            return around
+        around = around.parent
+    return link.parent
+
+
+def _agencies(batches):
+    for batch in batches:
+        for at in range(0, batch.num_rows, 20):
+            rows = []
+            for page_id, html in zip(*(c.to_pylist() for c in batch.slice(at, 20).columns), strict=True):
+                nodes, found = parse_html(html).walk(), []
+                for link in nodes:
+                    name = " ".join(link.text().split()) if link.tag == "a" and "/profile/" in link.attrs.get("href", "") else ""
+                    if name:
+                        card = _card_of(link).walk()
+                        found.append({"profile_href": link.attrs["href"], "name": name, "visit_href": _visit_link(card),
+                                      "highlights": [n.text() for n in card if "provider__highlights-item" in n.classes()]})
+                first = {n.tag: n.text() for n in reversed(nodes) if n.tag in ("title", "body")}
+                rows.append({"page_id": page_id, "title": first.get("title"), "body": first.get("body"),
+                             "visit_href": _visit_link(nodes), "agencies": found})
+            yield pa.RecordBatch.from_pylist(rows, _AGENCIES_ARROW)
+
+
+def agency_parts(pages: DataFrame) -> DataFrame:
+    """Per directory page: title, body text, the first website link, and every
+    agency that it names with a profile link, whatever elements its card is made of."""
+    return pages.select("page_id", "html").mapInArrow(_agencies, _AGENCIES)

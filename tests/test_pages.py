@@ -1,7 +1,7 @@
 """Generated pages give back the rows they were made from."""
 
 from leadloom.operators import pages as P
-from leadloom.sources.pages import page_parts, parse_html
+from leadloom.sources.pages import agency_parts, page_parts, parse_html
 
 # Made-up companies rendered into a registry grid page, a directory listing
 # page, a challenge page and a profile page for this test.
@@ -108,3 +108,18 @@ def test_company_records_of_each_kind(spark):
         "Gamma Labs", "https://gamma.io", "Denver", "CO", "US", "10 - 49", 1999)
     assert (r.facebook_url, r.twitter_url, r.hq_full_address, r.rating, r.review_count) == (
         "https://www.fbook.example/gamma", "https://www.x.example/gamma_io", "1 Main St, Denver, CO", 4.5, 12)
+
+
+def test_agencies_without_card_elements(spark):
+    # Made-up tiles: a logo link without text, a redirect to the site, a link back into the directory, no country in the URL.
+    tile = ("<div><a href='/profile/{0}'><img></a><h3><a href='/profile/{0}?x=1'>{1}</a></h3><p>{2}</p>"
+            "<i class='provider__highlights-item'>{3}</i><p>4.8 58 reviews</p>{4}</div>")
+    about = "We help growing companies to find their next customers."
+    page = "<body>" + tile.format("Acme", "Acme  Ltd", about, "Leeds, England", "<a href='/go?u=https%3A%2F%2Facme.io'>Visit Website</a>") + tile.format(
+        "beta", "Beta", about, "San Diego, CA", "<a href='https://agencydir.example/x'>Visit Website</a>") + "</body>"
+    rows = [(1, "https://agencydir.example/agencies", page), (2, "https://agencydir.example/uk/agencies", page),
+            (3, "https://agencydir.example/profile/Beta", "<a href='beta.com'>Visit Website</a>"), (4, "https://agencydir.example/profile/beta", BLOCKED)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    df = df.withColumn("fetched_at", df.page_id.cast("timestamp"))
+    got = {tuple(r) for r in P.agency_records(df, agency_parts(df)).collect()}
+    assert got == {("acme", 1, "Acme Ltd", "Leeds", "England", "UK", "https://acme.io"), ("beta", 1, "Beta", "San Diego", "CA", "US", "beta.com")}
