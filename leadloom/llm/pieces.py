@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-The distinct words of a block of documents are exploded into all substrings up to the longest piece's
+The distinct words of all documents are exploded into all substrings up to the longest piece's
 length. Joined with the piece table, they are the edges of each word's lattice, and a fold over the
 edges in order keeps the best way to every position (Viterbi).
 """
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _LETTER, _OTHER = r"[^\x00-@\[-`{-\x7f]", r"[\x00-\x09\x0b-\x1f!-@\[-`{-\x7f]"
 #: Words: a blank at most and up to 64 letters, or up to 64 other characters. Runs beyond that are cut.
@@ -48,48 +49,59 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def _by_id(rows: list, column: str) -> Column:
+    """A column of the piece table as one constant array, indexed by id."""
+    return F.split(F.lit(",".join("" if r[column] is None else str(r[column]) for r in rows)), ",")
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """`ids` for each row of `words` (`home`, `word`): the segmentation with the highest total score.
+    """`word`, `ids` for each distinct `word`: the segmentation with the highest total score.
 
     A character that is no piece is written as byte pieces, at a score below every piece's.
     """
-    facts = pieces.agg(F.max(F.char_length("piece")), F.min("score"), F.min(F.when(F.col("piece").isNull() & (F.col("bytes") == "00"), F.col("id")))).first()
-    longest, worst, first_byte = facts[0] or 1, (facts[1] or 0.0) - 10, facts[2] or 0
+    table = pieces.orderBy("id").collect()
+    normal = [r for r in table if r["piece"] is not None]
+    longest = max((len(r["piece"]) for r in normal), default=1)
+    worst = min((r["score"] for r in normal), default=0.0) - 10
     # Byte pieces have consecutive ids.
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("part")), lambda i: (
-        F.conv(F.substring(F.hex(F.col("part").cast("binary")), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte))
-    at = F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start")
-    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("word") - F.col("start")))).alias("size")
+    first_byte = min((r["id"] for r in table if r["piece"] is None and r["bytes"] == "00"), default=0)
+    scores = _by_id(table, "score").try_cast("array<double>")
+
+    # An edge is one number: end, start, then the piece's id plus one, or 0 for a character's bytes.
+    edge = ((F.col("start") + F.col("size")).cast("long") * 128 + F.col("start")) * F.lit(1 << 32) + F.coalesce(F.col("id") + 1, F.lit(0))
     edges = (
-        words.select("home", "word", at).select("*", size)
-        .select("home", "word", "start", "size", F.substring("word", F.col("start") + 1, F.col("size")).alias("part"))
-        .join(F.broadcast(pieces.where("piece is not null").select(F.col("piece").alias("part"), "id", "score")), "part", "left")
+        words.select("word").distinct().select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
+        .select("word", "start", F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(longest), F.char_length("word") - F.col("start")))).alias("size"))
+        .withColumn("part", F.substring("word", F.col("start") + 1, F.col("size")))
+        .join(F.broadcast(pieces.where("piece is not null").select(F.col("piece").alias("part"), "id")), "part", "left")
         .where(F.col("id").isNotNull() | (F.col("size") == 1))
-        .groupBy("home", "word").agg(F.sort_array(F.collect_list(F.struct(
-            (F.col("start") + F.col("size")).alias("end"), "start",
-            F.coalesce("score", F.lit(worst) * F.octet_length("part")).alias("score"),
-            F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids")))).alias("edges"))
+        .groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    way = lambda score, ids: F.struct(score.alias("score"), ids.alias("ids"))
-    start = F.struct(
-        F.array().cast("array<struct<score: double, ids: array<int>>>").alias("done"),
-        way(F.lit(0.0), F.array().cast("array<int>")).alias("best"), F.lit(0).alias("end"))
 
-    def step(state: Column, edge: Column) -> Column:
-        # `done` has the best way to each position before `end`, and `best` the one to `end` so far.
-        moved = edge["end"] > state["end"]
-        done = F.when(moved, F.array_append(state["done"], state["best"])).otherwise(state["done"])
-        return F.struct(done.alias("done"), state["best"].alias("best"), edge["end"].alias("end"), moved.alias("moved"))
+    def spelled(at: Column) -> Column:
+        code = F.hex(F.substring("word", at + 1, F.lit(1)).cast("binary"))
+        return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: (
+            F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte))
+
+    def way(score: Column, ids: Column) -> Column:
+        return F.struct(score.alias("score"), ids.alias("ids"))
 
     def fold(state: Column, edge: Column) -> Column:
-        next_ = step(state, edge)
-        before = F.get(next_["done"], edge["start"])
-        new = way(before["score"] + edge["score"], F.concat(before["ids"], edge["ids"]))
-        return F.struct(next_["done"].alias("done"),
-                        F.when(next_["moved"] | (new["score"] > state["best"]["score"]), new).otherwise(state["best"]).alias("best"),
-                        edge["end"].alias("end"))
+        # `done` has the best way to each position before `end`, and `best` the one to `end` so far.
+        end, start = F.shiftright(edge, 39).cast("int"), F.shiftright(edge, 32).bitwiseAND(F.lit(127)).cast("int")
+        piece = edge.bitwiseAND(F.lit((1 << 32) - 1)).cast("int") - 1
+        before = F.when(start == state["end"], state["best"]).otherwise(F.get(state["done"], start))
+        score = before["score"] + F.when(piece < 0, worst).otherwise(F.get(scores, piece))
+        return F.when((end > state["end"]) | (score > state["best"]["score"]), F.struct(
+            F.when(end > state["end"], F.array_append(state["done"], state["best"])).otherwise(state["done"]).alias("done"),
+            way(score, F.concat(before["ids"], F.when(piece < 0, spelled(start)).otherwise(F.array(piece)))).alias("best"),
+            end.alias("end"))).otherwise(state)
 
-    return edges.select("home", "word", F.aggregate("edges", start, fold, lambda s: s["best"]["ids"]).alias("ids"))
+    start = F.struct(
+        F.array().cast("array<struct<score: double, ids: array<int>>>").alias("done"),
+        way(F.lit(0.0), F.array().cast("array<int>")).alias("best"), F.lit(0).alias("end"))
+    return edges.select("word", F.aggregate("edges", start, fold, lambda s: s["best"]["ids"]).alias("ids"))
 
 
 def _attach(docs: pa.Table, words: pa.Table) -> pa.Table:
@@ -104,12 +116,12 @@ def _attach(docs: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"rest": docs.column("rest"), "text": docs.column("text"), "ids": ids.cast(pa.list_(pa.int32()))})
 
 
-def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None, block_bytes: int = 32_000_000) -> DataFrame:
+def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None, block_bytes: int = 16_000_000) -> DataFrame:
     """The given columns of `docs` (all by default) and `ids`, the piece ids of the text.
 
     `pieces` is a table as `piece_table` gives; its size is the model's, so it is sent to all tasks.
-    Texts are dealt once into blocks of about `block_bytes` bytes. A block's words
-    are encoded once each, and nothing but the block's own words meets its texts.
+    Texts are dealt once into blocks of about `block_bytes` bytes. Each distinct word of all
+    documents is encoded once, and every block gets the codes of its own words, so no task holds more than those.
 
     As usual, a blank is put before the text. The segmentation has the highest total score, which for a
     model of merges can differ from the order of merging; `decode` gives every text back exactly.
@@ -119,22 +131,24 @@ def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None,
     names = [c for c in columns or docs.columns if c != "ids"]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
+    tasks = max(int(blocks), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Both readers below need every column that is dealt out, so that Spark deals the texts only once.
     rest = F.struct(*[docs[c] for c in names if c != "text"] or [F.lit(0).alias("none")])
     block = F.pmod(F.xxhash64(F.to_json("rest"), "text"), F.lit(blocks)).cast("int")
-    dealt = docs.select(rest.alias("rest"), F.col("text").cast("string").alias("text")).repartition(block) \
+    dealt = docs.select(rest.alias("rest"), F.col("text").cast("string").alias("text")).repartition(tasks, block) \
         .withColumn("block", block)
     words = dealt.select(F.col("block").alias("home"), F.explode(F.array_distinct(F.regexp_extract_all(
         F.concat(F.lit(" "), F.col("text")), F.lit(WORD), F.lit(0)))).alias("word")).where("word != ''").distinct()
-    schema = f"rest {dealt.schema['rest'].dataType.simpleString()}, text string, ids array<int>"
-    return dealt.groupBy("block").cogroup(encode_words(words, pieces).groupBy("home")).applyInArrow(_attach, schema) \
+    coded = words.join(encode_words(words, pieces), "word").select("home", "word", "ids")
+    schema = StructType([dealt.schema["rest"], dealt.schema["text"], *StructType.fromDDL("ids array<int>").fields])
+    return dealt.groupBy("block").cogroup(coded.groupBy("home")).applyInArrow(_attach, schema) \
         .select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in names], "ids")
 
 
 def decode(ids: Column, pieces: DataFrame) -> Column:
     """The text of piece ids, without the blank that `encode` puts first."""
-    table = [r["bytes"] for r in pieces.orderBy("id").select("bytes").collect()]
-    spelled = F.array_join(F.transform(ids, lambda i: F.get(F.lit(table), i)), "")
+    table = _by_id(pieces.orderBy("id").collect(), "bytes")
+    spelled = F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")
     return F.substring(F.unhex(spelled).cast("string"), F.lit(2), F.length(spelled))
 
 

@@ -196,7 +196,7 @@ def test_piece_lattice(spark, docs, odd_rows):
     assert {r.doc_id: r.back for r in out} == {i: t or "" for i, t in rows}
     score = {r.piece: (r.score, r.id) for r in table.where("piece is not null").collect()}
     words = [" the", " straightforward", "end.", "aaaaaaaaa", "\n", " internationally"]
-    got = {r.word: r.ids for r in pieces.encode_words(spark.createDataFrame([(1, w) for w in words], "home int, word string"), table).collect()}
+    got = {r.word: r.ids for r in pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()}
     by_id = {i: s for s, i in score.values()}
     for word in words[:4] + words[5:]:
         best = [0.0] + [-1e9] * len(word)
