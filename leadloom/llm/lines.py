@@ -43,6 +43,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
         .groupBy("h1", "h2").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
         .where(F.col("n") >= min_docs)
     )
+    # Written out, so that Spark can split the join's hot keys.
+    recurring = cut_lineage(recurring, "recurring")
     dropped = (
         lines.join(recurring, ["h1", "h2"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
@@ -61,10 +63,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
             F.when(i == 0, 1).otherwise(F.get("gone", i - 1) + 2),
             F.coalesce(F.get("gone", i), F.size("lines"))
             - F.when(i == 0, 0).otherwise(F.get("gone", i - 1) + 1)))
+    cut = cut.withColumn("rest", F.when(F.col("gone").isNull(), F.coalesce(F.col("row")["text"], F.lit("")))
+                         .otherwise(F.array_join(F.flatten(runs), "\n")))
     return cut.select(
-        *[F.col("row")[c].alias(c) for c in kept_columns],
-        F.when(F.col("gone").isNull(), F.coalesce(F.col("row")["text"], F.lit("")))
-        .otherwise(F.array_join(F.flatten(runs), "\n")).alias("text"),
+        *[F.col("row")[c].alias(c) for c in kept_columns], F.col("rest").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )
