@@ -2,22 +2,22 @@
 
 The element trees of all pages of a host are merged by style: a node is the chain of
 tags and classes from the root. A node matters by its presentation (what its tags and
-classes say) and by its content (the entropy of its texts over the host's pages: a
-notice that every page repeats has none). Branches of low importance are removed from each page.
+classes say, and the entropy of the child styles around it over the host's pages) and by its
+content (the entropy of its texts: a notice that every page repeats has none). What has
+a low importance is removed from each page.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.text import map_texts
@@ -30,13 +30,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var".split())
-#: Words in a class, id or role that mark what is not the article itself.
+#: Words in a class, id or role that speak against a part of a page. On the page's frame they tell of its layout or topics.
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu menubar breadcrumb breadcrumbs header masthead topbar footer sidebar aside complementary contentinfo widget "
     "cookie cookies consent gdpr notice popup modal overlay newsletter subscribe signup login search form share "
     "sharing social related recommended comment comments respond disqus replies pagination pager copyright legal "
     "disclaimer skip hidden".split())
+FRAME_TAGS = frozenset("html body main article".split())
 #: An open element of the left kind ends where one of the right kinds starts.
 ENDED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -54,17 +55,21 @@ _TAG = re.compile(
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
-NOISE, PLAIN, ARTICLE = 0.0, 0.5, 1.0
+#: Presentation by tags and classes alone. `NOISE` is navigation, hidden text and the like. Advertisements differ from
+#: page to page as articles do, so that no content could speak for it.
+NOISE, OUTSIDE, WORDED, PLAIN, ARTICLE = 0.0, 0.1, 0.5, 0.8, 1.0
 
 
 @dataclass(frozen=True)
 class Node:
-    """An open element: its tag, the merged node it belongs to, its presentation, and the
-    container it stands in (2 article, 1 main, 0 none)."""
+    """An open element: its tag, the merged node it belongs to and that node's parent, what speaks against it
+    (3 its tag, 2 a word above its container, 1 another word, 0 nothing), and the container it stands in
+    (2 article, 1 main, 0 none)."""
 
     tag: str
     style: int = 0
-    noise: bool = False
+    within: int = 0
+    noise: int = 0
     zone: int = 0
     marked: bool = False  # a class or id between the container and here
 
@@ -73,13 +78,32 @@ def child(parent: Node, tag: str, attributes: str) -> Node:
     """The node of an element with these attributes below `parent`."""
     marks = sorted({w.lower() for m in _MARK.finditer(attributes) for w in re.split(r"\s+", m[1] or m[2] or m[3] or "") if w})
     plain = [re.sub(r"\d+", "", w) for w in marks]
-    words = {part for w in plain for part in re.split(r"[-_:]+", w)}
+    worded = any(part in NOISE_WORDS for w in plain for part in re.split(r"[-_:]+", w))
     container = {"article": 2, "main": 1}.get(tag, 1 if "main" in marks and "role" in attributes.lower() else 0)
+    opens = container > parent.zone
+    # An article within an article is a comment or a teaser.
+    framed = opens or (tag in FRAME_TAGS and not container)
+    noise = 2 if opens and parent.noise == 1 else max(parent.noise, int(worded and not framed))
     # An article's own header holds its title.
-    noise = parent.noise or bool(words & NOISE_WORDS) or bool(_HIDDEN.search(attributes)) or (
-        tag in NOISE_TAGS and not (tag == "header" and parent.zone == 2))
-    return Node(tag, xxhash.xxh64_intdigest(f"{parent.style}/{tag}.{'.'.join(plain)}") >> 1, noise,
-                max(parent.zone, container), (parent.marked or bool(marks)) and not container)
+    if _HIDDEN.search(attributes) or (tag in NOISE_TAGS and not (tag == "header" and parent.zone == 2)):
+        noise = 3
+    if tag in INLINE_TAGS and not marks:
+        style, within = parent.style, parent.within
+    else:
+        style, within = xxhash.xxh64_intdigest(f"{parent.style}/{tag}.{'.'.join(plain)}") >> 1, parent.style
+    return Node(tag, style, within, noise, max(parent.zone, container),
+                worded if opens else parent.marked or (bool(marks) and not container))
+
+
+def presentation(node: Node, main: int) -> float:
+    """What tags and classes say of a node on a page whose text stands in containers of the kind `main`."""
+    if node.noise == 3 or (node.noise and node.zone < main) or (node.noise == 2 and main):
+        return NOISE
+    if node.zone < main:
+        return OUTSIDE
+    if node.noise:
+        return WORDED
+    return PLAIN if node.marked or not main else ARTICLE
 
 
 @dataclass
@@ -139,8 +163,8 @@ class PageReader:
             stack.append(self._child(stack[-1], name, tag[3]))
             opened[name] += 1
 
-    def blocks(self, page: str) -> list[tuple[int, float, str]]:
-        """(style node, presentation, text) of each block; white space is one blank."""
+    def blocks(self, page: str) -> list[tuple[Node, float, str]]:
+        """(node, presentation, text) of each block; white space is one blank."""
         found, parts, owner = [], [], None
         for node, text in [*self._texts(page), (None, None)]:
             if text is not None:
@@ -157,31 +181,99 @@ class PageReader:
         clean = [(node, " ".join(html.unescape("".join(parts)).split())) for node, parts in found]
         clean = [(node, text) for node, text in clean if text]
         main = max((node.zone for node, _ in clean if not node.noise), default=0)
-        return [(node.style, NOISE if node.noise or node.zone < main else PLAIN if node.marked or not main else ARTICLE, text)
-                for node, text in clean]
+        found = [(node, presentation(node, main), text) for node, text in clean]
+        if all(shown < PLAIN for _, shown, _ in found):
+            # Where words speak against every container, they tell nothing.
+            found = [(node, PLAIN if shown == WORDED and node.zone else shown, text) for node, shown, text in found]
+        return found
+
 
+def _hash(*parts: object) -> int:
+    return xxhash.xxh64_intdigest("\0".join(map(str, parts))) >> 1
 
-def _start() -> object:
+
+def _start_articles() -> object:
+    """Per page: its blocks without noise, with the keys of their merged nodes and of their texts there."""
     reader = PageReader()
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("said", pa.int64()), ("shown", pa.float64()), ("text", pa.string())]))
 
     def parse(pages: list[bytes | None]) -> list[pa.Array]:
-        blocks = [reader.blocks(p.decode("utf-8", "replace")) if p else [] for p in pages]
-        return [pa.array([[{"style": s, "shown": v, "text": t} for s, v, t in page] for page in blocks],
-                         pa.list_(pa.struct([("style", pa.int64()), ("shown", pa.float64()), ("text", pa.string())])))]
+        found = []
+        for page in pages:
+            blocks = reader.blocks(page.decode("utf-8", "replace")) if page else []
+            found.append([{"node": (key := _hash(node.style, shown)), "said": _hash(key, text), "shown": shown, "text": text}
+                          for node, shown, text in blocks if shown])
+        return [pa.array(found, kind)]
     return parse
 
 
-def extract_articles(pages: DataFrame, columns: list[str] | None = None, content_weight: float = 0.4,
-                     min_importance: float = 0.4, min_page_share: float = 0.02) -> DataFrame:
+def _start_trees() -> object:
+    """Per page: a key of its text, and what it adds to its host's tree: each node (`value` null) and
+    the texts in it, and for each parent (`shown` null) the sequence of styles below it."""
+    reader = PageReader()
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("within", pa.int64()), ("shown", pa.float64()), ("value", pa.int64())]))
+
+    def parse(pages: list[bytes | None]) -> list[pa.Array]:
+        copies, trees = [], []
+        for page in pages:
+            blocks = [b for b in reader.blocks(page.decode("utf-8", "replace")) if b[1]] if page else []
+            copies.append(_hash(*[text for _, shown, text in blocks if shown >= PLAIN] or [text for _, _, text in blocks]))
+            below, tree = defaultdict(list), set()
+            for node, shown, text in blocks:
+                key = _hash(node.style, shown)
+                below[node.within].append(node.style)
+                tree |= {(key, node.within, shown, None), (key, node.within, shown, _hash(key, text))}
+            tree |= {(parent, None, None, _hash(*styles)) for parent, styles in below.items()}
+            trees.append([dict(zip(("node", "within", "shown", "value"), t, strict=True)) for t in tree])
+        return [pa.array(copies, pa.int64()), pa.array(trees, kind)]
+    return parse
+
+
+def _site_trees(source: DataFrame, content_weight: float, min_importance: float) -> DataFrame:
+    """Per `host`: `high`, the nodes that matter although their tags and classes speak against
+    them, and `low`, the texts that do not matter although their nodes do."""
+    # A text stored many times counts once.
+    seen = cut_lineage(
+        map_texts(source, "copy bigint, tree array<struct<node: bigint, within: bigint, shown: double, value: bigint>>",
+                  _start_trees, ["host"])
+        .select("row.host", "copy", F.inline("tree")).distinct()
+        .groupBy("host", "node", "within", "shown", "value").agg(F.count("*").alias("n")), "style-tree")
+    n = F.sum("n")
+    entropy = F.when(n > 1, (F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).otherwise(0.0)
+    said = seen.where("shown is not null and value is not null").select("host", "node", "value", "n")
+    nodes = seen.where("shown is not null and value is null").select("host", "node", "within", "shown", F.col("n").alias("pages")) \
+        .join(said.groupBy("host", "node").agg(entropy.alias("content")), ["host", "node"]) \
+        .join(seen.where("shown is null").groupBy("host", F.col("node").alias("within")).agg(entropy.alias("form")), ["host", "within"])
+
+    def importance(content: Column) -> Column:
+        # As if two more pages had been as the tags and classes say.
+        settled = lambda c: (c * F.col("pages") + F.col("shown") * 2) / (F.col("pages") + 2)
+        alone = lambda c: settled(F.when(F.col("pages") > 1, c).otherwise(F.col("shown")))
+        return content_weight * alone(content) + (1 - content_weight) * F.col("shown") * (1 + alone(F.col("form"))) / 2
+
+    nodes = cut_lineage(nodes.withColumn("high", importance(F.col("content")) > min_importance)
+                        .where((F.col("shown") >= PLAIN) | F.col("high")), "style-nodes")
+    rare = 1 - F.log("n") / F.log("pages")
+    low = said.where("n > 2").join(nodes, ["host", "node"]).where((F.col("shown") < ARTICLE) & (importance(rare) <= min_importance))
+    return nodes.where(F.col("shown") < PLAIN).select("host", F.col("node").alias("high"), F.lit(None).cast("long").alias("low")) \
+        .unionByName(low.select("host", F.lit(None).cast("long").alias("high"), F.col("value").alias("low"))) \
+        .groupBy("host").agg(F.collect_set("high").alias("high"), F.collect_set("low").alias("low"))
+
+
+def extract_articles(pages: DataFrame, columns: list[str] | None = None, content_weight: float = 0.6,
+                     min_importance: float = 0.62) -> DataFrame:
     """The given columns of `pages` (all but `html` by default) and `text`: the blocks of
     the article in page order, joined by line feeds.
 
-    A node's importance is its presentation (0 for navigation, advertising and the
-    like and for all that stands outside a page's article, 1 for plain text in the article,
-    0.5 otherwise) weighted with the entropy of its texts, which is 0 if all pages of the host say the
-    same and 1 if each says something else. What only a few pages say alike is not held against them. So the article's own
-    text stays even where a host stores it many times. Only nodes on at least `min_page_share` of a host's
-    pages are part of its tree, which bounds the tree by a page's size.
+    A text's importance is its presentation weighted with its content. Presentation is what the tags and classes say
+    (1 for plain text in the article, less for what classes speak against or what stands outside), lowered by up to half
+    where all pages of the host have the same styles around it. Content is 0 if all pages with the node say the same and
+    1 if each says something else. So a notice that the pages repeat goes, and a
+    branch with an unlucky class stays if each page says something else there. Navigation, footers and hidden
+    parts always go, and so do parts outside the article whose classes speak against them.
+
+    Pages with the same text count once, so an article stays even where a host stores it many times; texts on one or two
+    different pages are never held against them. Pages that differ in a few words count as different.
 
     Pages are parsed twice rather than stored between. A null or empty page has an empty text; a null `url`
     is a host of its own; repeated pages all stay; a column `text` in the input is replaced; an empty table gives an empty table.
@@ -189,29 +281,14 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
     names = [c for c in columns or pages.columns if c not in ("html", "text")]
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     source = pages.select(F.struct(*[pages[c] for c in names]).alias("page"), host.alias("host"), F.col("html").alias("text"))
-    parsed = map_texts(source, "blocks array<struct<style: bigint, shown: double, text: string>>", _start, ["page", "host"]) \
-        .select("row.page", "row.host", "blocks")
-
-    # Only nodes that presentation leaves open can be turned by their content.
-    # A page stored many times says a thing only once.
-    texts = parsed.select("host", F.xxhash64("blocks").alias("copy"), F.explode(F.array_distinct(F.transform(
-        F.filter("blocks", lambda b: b["shown"] == PLAIN), lambda b: F.struct(b["style"].alias("style"), F.xxhash64(b["text"]).alias("said"))))).alias("b")) \
-        .select("host", "copy", "b.*").distinct().groupBy("host", "style", "said").agg(F.count("*").alias("n"))
-    sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
-    n = F.sum("n")
-    entropy = F.when(n > 1, (F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)).otherwise(0.5)
-    content = (entropy * n + 0.5 * 4) / (n + 4)  # as if four more pages had been undecided
-    low = (
-        texts.groupBy("host", "style").agg(content.alias("content"), n.alias("n")).join(sizes, "host")
-        .where((F.col("n") >= min_page_share * F.col("pages"))
-               & ((1 - content_weight) * PLAIN + content_weight * F.col("content") < min_importance - 1e-9))
-        .groupBy("host").agg(F.collect_list("style").alias("low"))
-    )
-    low = cut_lineage(low, "style-tree")
-    kept = F.filter("blocks", lambda b: (b["shown"] == ARTICLE) | (
-        (b["shown"] == PLAIN) & ~F.coalesce(F.array_contains("low", b["style"]), F.lit(False))))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(low, "host", "left").select("page", text.alias("text")).select(
+    trees = cut_lineage(_site_trees(source.select("host", "text"), content_weight, min_importance), "style-trees")
+    parsed = map_texts(source, "blocks array<struct<node: bigint, said: bigint, shown: double, text: string>>",
+                       _start_articles, ["page", "host"]).select("row.page", "row.host", "blocks")
+    # A host's lists can be long, a page's part of them is short.
+    here = lambda key, known: F.coalesce(F.array_intersect(F.transform("blocks", lambda b: b[key]), known), F.array().cast("array<bigint>"))
+    judged = parsed.join(trees, "host", "left").select("page", "blocks", here("node", "high").alias("high"), here("said", "low").alias("low"))
+    kept = F.filter("blocks", lambda b: ((b["shown"] >= PLAIN) | F.array_contains("high", b["node"])) & ~F.array_contains("low", b["said"]))
+    return judged.select("page", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")).select(
         *[F.col("page")[c].alias(c) for c in names], "text")
 
 

@@ -31,6 +31,20 @@ def test_site_tree_finds_what_every_page_repeats(spark):
     assert got == {i: ("" if i < 30 else notice) + f"Story {i} of many." for i in range(33)}
 
 
+def _texts(spark, pages):
+    return {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_telling_words_do_not_lose_an_article(spark):
+    """Blog themes put such words on the body, the article or a wrapper."""
+    themes = ["<body class='no-sidebar'><nav>Home</nav><p>Story {}.</p>", "<body><article class='post category-social'><p>Story {}.</p></article>",
+              "<body><div class='sidebar-right'><article><p>Story {}.</p></article></div>", "<body><div class='widget-area'><p>Story {}.</p></div>"]
+    pages = [(100 * t + i, f"http://t{t}.example/{i}", theme.format(f"{t} {i}")) for t, theme in enumerate(themes) for i in range(12)]
+    pages += [(1000 + t, f"http://single{t}.example/", theme.format(t)) for t, theme in enumerate(themes[:3])]
+    want = {100 * t + i: f"Story {t} {i}." for t in range(4) for i in range(12)} | {1000 + t: f"Story {t}." for t in range(3)}
+    assert _texts(spark, pages) == want
+
+
 def test_broken_markup_is_read_in_linear_time():
     deep = PageReader().blocks("<b>" * 20_000 + "<p>" * 20_000 + "hi" + "</i>" * 20_000 + '<a "' * 20_000)
     assert [text for _, _, text in deep] == ["hi"]
