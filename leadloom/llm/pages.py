@@ -254,7 +254,7 @@ def _site_trees(source: DataFrame, content_weight: float, min_importance: float)
     nodes = cut_lineage(nodes.withColumn("high", importance(F.col("content")) > min_importance)
                         .where((F.col("shown") >= PLAIN) | F.col("high")), "style-nodes")
     rare = 1 - F.log("n") / F.log("pages")
-    low = said.where("n > 2").join(nodes, ["host", "node"]).where((F.col("shown") < ARTICLE) & (importance(rare) <= min_importance))
+    low = said.where("n > 2").join(nodes, ["host", "node"]).where(importance(rare) <= min_importance)
     return nodes.where(F.col("shown") < PLAIN).select("host", F.col("node").alias("high"), F.lit(None).cast("long").alias("low")) \
         .unionByName(low.select("host", F.lit(None).cast("long").alias("high"), F.col("value").alias("low"))) \
         .groupBy("host").agg(F.collect_set("high").alias("high"), F.collect_set("low").alias("low"))
@@ -268,7 +268,7 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
     A text's importance is its presentation weighted with its content. Presentation is what the tags and classes say
     (1 for plain text in the article, less for what classes speak against or what stands outside), lowered by up to half
     where all pages of the host have the same styles around it. Content is 0 if all pages with the node say the same and
-    1 if each says something else. So a notice that the pages repeat goes, and a
+    1 if each says something else. So a notice that the pages repeat goes, also from within their articles, and a
     branch with an unlucky class stays if each page says something else there. Navigation, footers and hidden
     parts always go, and so do parts outside the article whose classes speak against them.
 

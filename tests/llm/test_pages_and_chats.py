@@ -45,6 +45,14 @@ def test_telling_words_do_not_lose_an_article(spark):
     assert _texts(spark, pages) == want
 
 
+def test_notice_within_articles(spark):
+    """Every page repeats it in a plain paragraph; advertisements differ as much as the stories."""
+    page = "<body><div class='ad'>Buy {0}</div><article>{1}<p>All rights reserved.</p></article>"
+    story = lambda i: [f"Part {k} of {i}." for k in range(1 + i % 4)]
+    pages = [(i, f"http://a.example/{i}", page.format(i, "".join(f"<p>{s}" for s in story(i)))) for i in range(20)]
+    assert _texts(spark, pages) == {i: "\n".join(story(i)) for i in range(20)}
+
+
 def test_broken_markup_is_read_in_linear_time():
     deep = PageReader().blocks("<b>" * 20_000 + "<p>" * 20_000 + "hi" + "</i>" * 20_000 + '<a "' * 20_000)
     assert [text for _, _, text in deep] == ["hi"]
