@@ -253,7 +253,8 @@ def _site_trees(source: DataFrame, content_weight: float, min_importance: float)
 
     nodes = cut_lineage(nodes.withColumn("high", importance(F.col("content")) > min_importance)
                         .where((F.col("shown") >= PLAIN) | F.col("high")), "style-nodes")
-    rare = 1 - F.log("n") / F.log("pages")
+    # A text on a thousand pages is a notice on a host of any size.
+    rare = F.greatest(F.lit(0.0), 1 - F.log("n") / F.log(F.least("pages", F.lit(1000))))
     low = said.where("n > 2").join(nodes, ["host", "node"]).where(importance(rare) <= min_importance)
     return nodes.where(F.col("shown") < PLAIN).select("host", F.col("node").alias("high"), F.lit(None).cast("long").alias("low")) \
         .unionByName(low.select("host", F.lit(None).cast("long").alias("high"), F.col("value").alias("low"))) \

@@ -53,6 +53,16 @@ def test_notice_within_articles(spark):
     assert _texts(spark, pages) == {i: "\n".join(story(i)) for i in range(20)}
 
 
+def test_notice_on_few_of_a_hosts_pages(spark):
+    """Neither copies of one page nor many other pages keep it."""
+    noted = "<body><div class='x'>Open from nine to five.</div><div class='y'>Story {}.</div>"
+    pages = [(i, f"http://a.example/{i}", noted.format(i)) for i in range(20)]
+    pages += [(i, f"http://a.example/{i}", "<body><div class='y'>The same story.</div>") for i in range(20, 1520)]
+    pages += [(i, f"http://b.example/{i}", noted.format(i) if i < 2020 else f"<body><div class='y'>Story {i}.</div>") for i in range(2000, 3500)]
+    got = _texts(spark, pages)
+    assert got == {i: "The same story." if 20 <= i < 1520 else f"Story {i}." for i, _, _ in pages}
+
+
 def test_broken_markup_is_read_in_linear_time():
     deep = PageReader().blocks("<b>" * 20_000 + "<p>" * 20_000 + "hi" + "</i>" * 20_000 + '<a "' * 20_000)
     assert [text for _, _, text in deep] == ["hi"]
