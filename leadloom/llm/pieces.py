@@ -1,8 +1,8 @@
-"""SentencePiece encoding and decoding as a relational lattice.
+"""SentencePiece encoding and decoding by a lattice of pieces.
 
-The distinct words of all documents are exploded into all substrings up to the longest piece's
-length. Joined with the piece table, they are the edges of each word's lattice, and a fold over the
-edges in order keeps the best way to every position (Viterbi).
+All pieces that occur in a text are the edges of its lattice, and the best way to every position gives the
+segmentation with the highest total score (Viterbi). Texts are cut into words only where no piece can cross,
+so the best ways of the words make up the best way of the text.
 """
 
 from __future__ import annotations
@@ -10,17 +10,15 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_LETTER, _OTHER = r"[^\x00-@\[-`{-\x7f]", r"[\x00-\x09\x0b-\x1f!-@\[-`{-\x7f]"
-#: Words: a blank at most and up to 64 letters, or up to 64 other characters. Runs beyond that are cut.
-#: Characters outside ASCII count as letters. Both Java and Python read the pattern alike.
-WORD = rf" ?(?:{_LETTER}{{1,64}}|{_OTHER}{{1,64}})|\n| "
+from leadloom.llm.text import map_texts
 
 SCHEMA = "id int, piece string, score double, bytes string"
 
@@ -54,95 +52,111 @@ def _by_id(rows: list, column: str) -> Column:
     return F.split(F.lit(",".join("" if r[column] is None else str(r[column]) for r in rows)), ",")
 
 
+def word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern of words between which no piece can cross: two characters that
+    stand side by side in a piece are never parted."""
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:], strict=False)}
+    # Usually a blank only starts a piece, or follows another blank. Then each run of blanks can start a word.
+    leads = all(a == " " for a, b in pairs if b == " ")
+    group: dict[str, set[str]] = {}
+    for a, b in pairs:
+        if leads and a == " ":
+            continue
+        one, other = group.setdefault(a, {a}), group.setdefault(b, {b})
+        if one is not other:
+            one |= other
+            group.update(dict.fromkeys(other, one))
+    groups = sorted({"".join(sorted(g)) for g in group.values()}, key=len, reverse=True)
+    runs = "|".join([*(f"[{re.escape(g)}]+" for g in groups), "."])
+    return f"(?s: *(?:{runs}))" if leads else f"(?s:{runs})"
+
+
+class Lattice:
+    """Finds the best segmentation of texts. Short words are remembered."""
+
+    def __init__(self, pieces: dict[str, tuple[float, int]], first_byte: int) -> None:
+        self.pieces, self.first_byte = pieces, first_byte
+        self.words = re.compile(word_pattern(pieces))
+        self.unknown = min((score for score, _ in pieces.values()), default=0.0) - 10
+        # What only starts pieces has no id, and its score is never the best.
+        self.starts = {piece[:k]: (-math.inf, -1) for piece in pieces for k in range(1, len(piece))} | pieces
+        self.known: dict[str, bytes] = {}
+
+    def best(self, word: str) -> list[int]:
+        """The ids of the way with the highest total score."""
+        n, get = len(word), self.starts.get
+        scores, origins, chosen = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
+        for start in range(n):
+            here = scores[start]
+            if word[start] not in self.pieces and here + self.unknown > scores[start + 1]:
+                scores[start + 1], origins[start + 1], chosen[start + 1] = here + self.unknown, start, -1
+            for end in range(start + 1, n + 1):
+                piece = get(word[start:end])
+                if piece is None:
+                    break
+                if (score := here + piece[0]) > scores[end]:
+                    scores[end], origins[end], chosen[end] = score, start, piece[1]
+        ids, end = [], n
+        while end:
+            start = origins[end]
+            ids += [chosen[end]] if chosen[end] >= 0 else [self.first_byte + b for b in reversed(word[start:end].encode())]
+            end = start
+        return ids[::-1]
+
+    def _word(self, word: str) -> bytes:
+        ids = array("i", self.best(word)).tobytes()
+        if len(word) <= 64:
+            if len(self.known) >= 500_000:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers."""
+        known = self.known.get
+        return b"".join([known(w) or self._word(w) for w in self.words.findall(text)])
+
+
+def _encoder(pieces: DataFrame, lead: str) -> Callable:
+    table = pieces.collect()
+    normal = {r["piece"]: (r["score"], r["id"]) for r in table if r["piece"] is not None}
+    # Byte pieces have consecutive ids.
+    first_byte = min((r["id"] for r in table if r["piece"] is None and r["bytes"] == "00"), default=0)
+
+    def start() -> Callable[[list], list[pa.Array]]:
+        lattice = Lattice(normal, first_byte)
+
+        def run(texts: list[bytes | None]) -> list[pa.Array]:
+            found = [lattice.encode(lead + t.decode()) if t else b"" for t in texts]
+            ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))]
+        return run
+    return start
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """`word`, `ids` for each distinct `word`: the segmentation with the highest total score.
 
     A character that is no piece is written as byte pieces, at a score below every piece's.
     """
-    table = pieces.orderBy("id").collect()
-    normal = [r for r in table if r["piece"] is not None]
-    longest = max((len(r["piece"]) for r in normal), default=1)
-    worst = min((r["score"] for r in normal), default=0.0) - 10
-    # Byte pieces have consecutive ids.
-    first_byte = min((r["id"] for r in table if r["piece"] is None and r["bytes"] == "00"), default=0)
-    scores = _by_id(table, "score").try_cast("array<double>")
-
-    # An edge is one number: end, start, then the piece's id plus one, or 0 for a character's bytes.
-    edge = ((F.col("start") + F.col("size")).cast("long") * 128 + F.col("start")) * F.lit(1 << 32) + F.coalesce(F.col("id") + 1, F.lit(0))
-    edges = (
-        words.select("word").distinct().select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
-        .select("word", "start", F.explode(F.sequence(
-            F.lit(1), F.least(F.lit(longest), F.char_length("word") - F.col("start")))).alias("size"))
-        .withColumn("part", F.substring("word", F.col("start") + 1, F.col("size")))
-        .join(F.broadcast(pieces.where("piece is not null").select(F.col("piece").alias("part"), "id")), "part", "left")
-        .where(F.col("id").isNotNull() | (F.col("size") == 1))
-        .groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    )
-
-    def spelled(at: Column) -> Column:
-        code = F.hex(F.substring("word", at + 1, F.lit(1)).cast("binary"))
-        return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: (
-            F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte))
-
-    def way(score: Column, ids: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"))
-
-    def fold(state: Column, edge: Column) -> Column:
-        # `done` has the best way to each position before `end`, and `best` the one to `end` so far.
-        end, start = F.shiftright(edge, 39).cast("int"), F.shiftright(edge, 32).bitwiseAND(F.lit(127)).cast("int")
-        piece = edge.bitwiseAND(F.lit((1 << 32) - 1)).cast("int") - 1
-        before = F.when(start == state["end"], state["best"]).otherwise(F.get(state["done"], start))
-        score = before["score"] + F.when(piece < 0, worst).otherwise(F.get(scores, piece))
-        return F.when((end > state["end"]) | (score > state["best"]["score"]), F.struct(
-            F.when(end > state["end"], F.array_append(state["done"], state["best"])).otherwise(state["done"]).alias("done"),
-            way(score, F.concat(before["ids"], F.when(piece < 0, spelled(start)).otherwise(F.array(piece)))).alias("best"),
-            end.alias("end"))).otherwise(state)
-
-    start = F.struct(
-        F.array().cast("array<struct<score: double, ids: array<int>>>").alias("done"),
-        way(F.lit(0.0), F.array().cast("array<int>")).alias("best"), F.lit(0).alias("end"))
-    return edges.select("word", F.aggregate("edges", start, fold, lambda s: s["best"]["ids"]).alias("ids"))
-
-
-def _attach(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Puts the ids of a block's words in the places of the words."""
-    known = {w: np.array(ids, "<i4").tobytes() for w, ids in
-             zip(words.column("word").to_pylist(), words.column("ids").to_pylist(), strict=True)}
-    pattern, encoded = re.compile(WORD), []
-    for text in docs.column("text").to_pylist():
-        encoded.append(b"".join(map(known.__getitem__, pattern.findall(" " + text))) if text else b"")
-    ends = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int64)
-    ids = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-    return pa.table({"rest": docs.column("rest"), "text": docs.column("text"), "ids": ids.cast(pa.list_(pa.int32()))})
-
-
-def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None, block_bytes: int = 16_000_000) -> DataFrame:
+    return map_texts(words.select(F.col("word").alias("text")).distinct(), "ids array<int>", _encoder(pieces, "")) \
+        .select(F.col("row.text").alias("word"), "ids")
+
+
+def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The given columns of `docs` (all by default) and `ids`, the piece ids of the text.
 
     `pieces` is a table as `piece_table` gives; its size is the model's, so it is sent to all tasks.
-    Texts are dealt once into blocks of about `block_bytes` bytes. Each distinct word of all
-    documents is encoded once, and every block gets the codes of its own words, so no task holds more than those.
+    Each text is encoded where it is read, so nothing is shuffled, however often rows repeat.
 
-    As usual, a blank is put before the text. The segmentation has the highest total score, which for a
+    As usual, a blank is put before the text. The segmentation has the highest total score of all of the text, which for a
     model of merges can differ from the order of merging; `decode` gives every text back exactly.
     A null or empty text has no ids; repeated rows are encoded alike and all stay; an existing column
     `ids` is replaced; an empty table gives an empty table.
     """
     names = [c for c in columns or docs.columns if c != "ids"]
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
-    tasks = max(int(blocks), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Both readers below need every column that is dealt out, so that Spark deals the texts only once.
-    rest = F.struct(*[docs[c] for c in names if c != "text"] or [F.lit(0).alias("none")])
-    block = F.pmod(F.xxhash64(F.to_json("rest"), "text"), F.lit(blocks)).cast("int")
-    dealt = docs.select(rest.alias("rest"), F.col("text").cast("string").alias("text")).repartition(tasks, block) \
-        .withColumn("block", block)
-    words = dealt.select(F.col("block").alias("home"), F.explode(F.array_distinct(F.regexp_extract_all(
-        F.concat(F.lit(" "), F.col("text")), F.lit(WORD), F.lit(0)))).alias("word")).where("word != ''").distinct()
-    coded = words.join(encode_words(words, pieces), "word").select("home", "word", "ids")
-    schema = StructType([dealt.schema["rest"], dealt.schema["text"], *StructType.fromDDL("ids array<int>").fields])
-    return dealt.groupBy("block").cogroup(coded.groupBy("home")).applyInArrow(_attach, schema) \
-        .select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in names], "ids")
+    return map_texts(docs, "ids array<int>", _encoder(pieces, " "), names) \
+        .select(*[F.col("row")[c].alias(c) for c in names], "ids")
 
 
 def decode(ids: Column, pieces: DataFrame) -> Column:

@@ -205,6 +205,23 @@ def test_piece_lattice(spark, docs, odd_rows):
         assert sum(by_id[i] for i in got[word]) == pytest.approx(best[-1])
 
 
+def test_whole_texts_have_the_best_pieces(spark, docs):
+    """Indented code, closing quotes and long runs: no cut may part a piece."""
+    table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    score = {r.piece: r.score for r in table.where("piece is not null").collect()}
+    by_id = {r.id: r.score for r in table.where("piece is not null").collect()}
+    texts = ["if x:\n" + " " * 16 + "return  y", "He said “no.” Then («so», she) left…", "international" * 12, "a" * 15 + "   b ", "été, naïve.”)"]
+    got = {r.text: r.ids for r in pieces.encode(docs(list(enumerate(texts))), table).collect()}
+    unknown = min(score.values()) - 10
+    for text in texts:
+        full = " " + text
+        best = [0.0]
+        for end in range(1, len(full) + 1):
+            best.append(max(best[at] + score.get(full[at:end], unknown if end - at == 1 else -1e9) for at in range(end)))
+        # The bytes of one unknown character count once; here each such character is a single byte.
+        assert sum(by_id.get(i, unknown) for i in got[text]) == pytest.approx(best[-1]), text
+
+
 def test_digest_is_of_bytes(docs):
     """Cut texts may end inside a character, so what remains is bytes."""
     long = "é" * 300
