@@ -222,6 +222,15 @@ def test_whole_texts_have_the_best_pieces(spark, docs):
         assert sum(by_id.get(i, unknown) for i in got[text]) == pytest.approx(best[-1]), text
 
 
+def test_repeated_rows_are_encoded_where_they_are(spark, docs):
+    """No task gathers the copies of a row."""
+    table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    out = pieces.encode(docs([(1, "the same text")] * 50).repartition(5), table, ["lang"])
+    assert out.count() == 50
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    assert "CoGroup" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_digest_is_of_bytes(docs):
     """Cut texts may end inside a character, so what remains is bytes."""
     long = "é" * 300
