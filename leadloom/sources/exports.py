@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,6 +44,7 @@ _RECORDS = pa.schema([("export_id", pa.int64()), ("file_name", pa.string()), ("p
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)  # descriptions can be longer than the default allows
     for batch in batches:
         for export in batch.to_pylist():
             lines = csv.reader(io.StringIO((export["content"] or "").removeprefix("﻿"), newline=""))

@@ -30,3 +30,10 @@ def test_newest_export_in_registry_columns(spark):
 def test_changes_between_exports(spark):
     got = {tuple(r) for r in ex.registry_changes(ex.export_records(_exports(spark))).collect()}
     assert got == {("acme", "Number of Employees", 2, "11-50", "51-100")}
+
+
+def test_long_cells(spark):
+    content = "Organization Name,Description\nAcme," + "x" * 200_000 + '\nBeta,"never closed\n' + "y" * 200_000
+    exports = spark.createDataFrame([(1, "e.csv", content)], "export_id long, file_name string, content string")
+    rows = ex.registry_rows(ex.export_records(exports)).orderBy("seq").collect()
+    assert [(r.company_name, len(r.description)) for r in rows] == [("Acme", 200_000), ("Beta", 200_013)]
