@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,39 +92,61 @@ class TokenFile:
         return ids
 
 
-class WordCache(dict):
-    """Ids, as bytes, of a blank and a word; the tokenizer sees each frequent word once.
-
-    A blank between two characters that are not white space always starts a new token, so
-    a text may be cut there. Texts with other runs of white space beside a blank are encoded whole.
-    """
+#: The characters that byte-level models write for the bytes 0 to 255: printable ones stand for themselves.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + k) for k, b in enumerate(sorted({*range(256)}.difference(_PRINTABLE)))}
+_SPACE, _DIGIT, _LETTER = " \t\n\x0b\x0c\r\x85\xa0", "0-9²³¹¼½¾", "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 
-    _RUNS = re.compile(r" \s|\s |^\s|\s$")
 
-    def __init__(self, tokenizer_file: str, limit: int = 200_000):
-        from tokenizers import Tokenizer
+class WordCache(dict):
+    """Ids, as bytes, of the words that byte-level models encode one by one; the model sees each frequent word once.
 
-        self._tokenizer, self._limit = Tokenizer.from_file(tokenizer_file), limit
+    Words are what the tokenizer's own rule makes of Latin letters and common punctuation. Texts with other characters, and
+    those that hold the name of a special token, are encoded whole.
+    """
 
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    _WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^{_SPACE}{_DIGIT}{_LETTER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+    _OTHER = "[^\0-\u024f\u2010-\u2027\u2030-\u205e]"
+
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole, self._words, self._limit = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file), limit
+        self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self._words.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._sizes[[*vocabulary.values()]] = [*map(len, vocabulary)]
+        special = [re.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()]
+        self._special, self._other = re.compile("|".join(special or ["(?!)"])), re.compile(self._OTHER)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, 1,000 at a time, and cut their ids apart by the tokens' lengths."""
+        groups = [[w.encode().decode("latin-1").translate(_BYTE_CHARS) for w in words[at:at + 1000]] for at in range(0, len(words), 1000)]
+        for at, (group, found) in enumerate(zip(groups, self._words.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True)):
+            ids = np.array(found.ids, "<u4")
+            ends = 4 * (1 + np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([*map(len, group)])))
+            data, starts = ids.tobytes(), [0, *ends.tolist()]
+            self.update(zip(words[1000 * at:], [data[a:b] for a, b in zip(starts, starts[1:], strict=False)], strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [None if self._RUNS.search(t) else t.split(" ") for t in texts]
+        unusual = lambda t: self._special.search(t) or not t.isascii() and self._other.search(t)
+        cut = [None if unusual(t) else self._WORDS.findall(t) for t in texts]
         if len(self) > self._limit:
-            self.clear()
-        new = list({w for words in cut if words for w in words[1:]}.difference(self))
-        self.update(zip(new, self._encoded([" " + w for w in new]), strict=True))
-        whole = self._encoded([t if words is None else words[0] for t, words in zip(texts, cut, strict=True)])
-        return [first if words is None else first + b"".join(map(self.__getitem__, words[1:]))
-                for first, words in zip(whole, cut, strict=True)]
+            # The oldest half goes; what is frequent comes back at once.
+            for word in [*islice(self, self._limit // 2)]:
+                del self[word]
+        self._learn([*set().union(*(words for words in cut if words)).difference(self)])
+        whole = iter(self._whole.encode_batch_fast([t for t, words in zip(texts, cut, strict=True) if words is None], add_special_tokens=False))
+        return [np.array(next(whole).ids, "<u4").tobytes() if words is None else b"".join(map(self.__getitem__, words)) for words in cut]
 
 
 @cache
 def word_cache(tokenizer_file: str) -> WordCache:
     """One cache for all tasks that a worker process runs."""
+    # Spark runs a task for each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordCache(tokenizer_file)
 
 
@@ -162,7 +185,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Cal
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
-                 file_ids: int = 1_000_000) -> DataFrame:
+                 file_ids: int = 16_000_000) -> DataFrame:
     """Encode all texts and write their ids in ascending order of `doc_id`.
 
     Every document ends with `end_id`. Tasks take ranges of ids and write files
@@ -178,9 +201,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     files = cut_lineage(ranged.mapInArrow(
         _writer(folder, tokenizer_file, end_id, file_ids),
         "file string, task bigint, number bigint, n_docs bigint, n_ids bigint"), "token-files")
-    # One row per file of millions of ids, so this window stays small.
-    before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
-    return files.select("file", "n_docs", "n_ids", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
+    # One row for each task, so the first window stays small.
+    tasks = files.groupBy("task").agg(F.sum("n_ids").alias("n")).select("task", (F.sum("n").over(
+        Window.orderBy("task")) - F.col("n")).alias("before"))
+    within = F.sum("n_ids").over(Window.partitionBy("task").orderBy("number")) - F.col("n_ids")
+    return files.withColumn("within", within).join(tasks, "task").select("file", "n_docs", "n_ids", (F.col("before") + F.col("within")).alias("start"))
 
 
 def _make_folder(folder: str) -> None:
@@ -204,7 +229,8 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(tokens.read(a, b).tobytes())
                                            for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.int64())})
 
-    return files.repartition("file").mapInArrow(
+    # A count of its own, as Spark would merge so few rows into one task.
+    return files.repartition(max(1, min(files.count(), 20_000))).mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
