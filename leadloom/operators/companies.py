@@ -17,7 +17,7 @@ from ..functions.geo import country_code
 from ..functions.sizes import headcount_bounds, lenient_int, revenue_bounds
 from ..functions.text import blank_null, is_blank
 from ..functions.urls import resolve_redirect
-from .ranking import global_rank
+from .ranking import global_rank, rank_within
 
 REGISTRY, DIRECTORY = "registry", "directory"
 
@@ -44,7 +44,7 @@ def conform_registry(registry: DataFrame, rules: SuffixRules) -> DataFrame:
         F.lit(None).cast("string").alias("twitter_url"),
         F.lit(None).cast("string").alias("instagram_url"),
         "founded_year",
-        F.lit(config.REGISTRY_COMPANY_TYPE).alias("company_type"),
+        F.lit(config.REGISTRY_COMPANY_TYPE).alias("company_type"), "scraped_at",
     )
 
 
@@ -74,7 +74,7 @@ def conform_directory(directory: DataFrame, rules: SuffixRules) -> DataFrame:
         "category",
         "linkedin_url", "facebook_url", "twitter_url", "instagram_url",
         "founded_year",
-        ctype.alias("company_type"),
+        ctype.alias("company_type"), "scraped_at",
     )
 
 
@@ -117,8 +117,7 @@ def _dup_note() -> F.Column:
 def company_master(filtered: DataFrame) -> DataFrame:
     """One row per domain among kept rows, numbered `c0001`...
 
-    The earliest registry row wins, else the earliest directory row; every
-    other kept row of the domain adds a `dup:` note in arrival order. Rows
+    The earliest registry row wins, else the earliest directory row. Rows
     delivered twice (same source and seq) count once, so the input need not
     be de-duplicated first.
     Numbering orders by priority desc, reviews desc (registry and non-numeric
@@ -126,19 +125,7 @@ def company_master(filtered: DataFrame) -> DataFrame:
     """
     kept = filtered.where("kept")
     fields = [c for c in kept.columns if c not in ("domain",)]
-    arrival = F.struct("source_rank", "seq")
-    per_domain = kept.groupBy("domain").agg(
-        F.min_by(F.struct(*fields), arrival).alias("w"),
-        F.collect_list(F.struct(F.col("source_rank").alias("r"), F.col("seq").alias("s"),
-                                _dup_note().alias("note"))).alias("_all"))
-    # Verbatim copies of a row (same source and seq) give equal entries; one stays.
-    notes = F.transform(
-        F.filter(F.array_sort(F.array_distinct("_all")),
-                 lambda x: ~((x["r"] == F.col("w.source_rank")) & (x["s"] == F.col("w.seq")))),
-        lambda x: x["note"])
-    master = per_domain.select(
-        "domain", "w.*",
-        F.when(F.size(notes) > 0, F.array_join(notes, "; ")).alias("notes"))
+    master = kept.groupBy("domain").agg(F.min_by(F.struct(*fields), F.struct("source_rank", "seq")).alias("w")).select("domain", "w.*")
     reviews = F.when(F.col("source") == DIRECTORY, F.coalesce("review_num", F.lit(0))).otherwise(0)
     ranked = global_rank(
         master.withColumn("_reviews", reviews),
@@ -149,6 +136,22 @@ def company_master(filtered: DataFrame) -> DataFrame:
         "company_id", F.format_string("c%04d", F.col("position")))
 
 
+def folded_rows(filtered: DataFrame, master: DataFrame) -> DataFrame:
+    """The kept rows that stand behind another row of their domain: `position` in the domain by arrival, and the `note` on each.
+
+    Rows delivered twice count once."""
+    rest = filtered.where("kept").dropDuplicates(["source", "seq"]).join(master.select("source", "seq"), ["source", "seq"], "left_anti")
+    return rank_within(rest.select("domain", "source", "source_rank", "seq", "scraped_at", _dup_note().alias("note")),
+                       "domain", ["source_rank", "seq"])
+
+
+def with_notes(master: DataFrame, folded: DataFrame) -> DataFrame:
+    """The master with `notes`: those of each company's folded rows in order of arrival; NULL without any."""
+    notes = folded.groupBy("domain").agg(F.array_sort(F.collect_list(F.struct("position", "note"))).alias("_n")).select(
+        "domain", F.array_join("_n.note", "; ").alias("notes"))
+    return master.join(notes, "domain", "left")
+
+
 MASTER_COLUMNS = ["company_id", "domain", "source", "seq", "company_name", "country",
                   "headcount_min", "headcount_max", "revenue_min", "revenue_max",
                   "priority_score", "notes"]

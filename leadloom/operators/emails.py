@@ -116,6 +116,21 @@ def email_enrichment(lookup: DataFrame, rules: SuffixRules) -> DataFrame:
         "email_source", F.when(email.isNotNull(), F.lit(config.DIRECTORY_EMAIL_SOURCE))).drop("_cd")
 
 
+def moved_contacts(enriched: DataFrame, aliases: DataFrame, master: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Contacts whose email is at another company, unless that domain is an alias of theirs.
+
+    Says whether the new company is known and a lead, and how many emailed contacts the old one still has."""
+    moved = enriched.select("domain", "full_name", F.regexp_extract("email_status", "^other_domain:(.+)$", 1).alias("new_domain")) \
+        .where("new_domain != ''").join(aliases.select(F.col("alias_email_domain").alias("new_domain"), F.col("alias_company_domain").alias("domain")),
+                                        ["new_domain", "domain"], "left_anti")
+    by_company = sheet.groupBy("domain").agg(F.count("email").alias("replacements"))
+    known = master.select(F.col("domain").alias("new_domain"), F.col("company_id").alias("new_company_id"))
+    leads = by_company.select(F.col("domain").alias("new_domain"), F.lit(True).alias("lead"))
+    return moved.join(known, "new_domain", "left").join(leads, "new_domain", "left").join(by_company, "domain", "left").select(
+        "domain", "full_name", "new_domain", "new_company_id", F.coalesce("lead", F.lit(False)).alias("new_is_lead"),
+        F.coalesce("replacements", F.lit(0)).cast("long").alias("replacements"))
+
+
 def arrival() -> Column:
     return F.struct("source_rank", "seq", "position")
 

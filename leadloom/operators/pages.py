@@ -9,13 +9,16 @@ choices, which aggregate with `min_by` / `max_by`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.domains import host_of
-from ..functions.geo import location_country, split_location
-from ..functions.text import blank_null, collapse_ws, contains_any, let, utrim
+from ..functions.domains import SuffixRules, host_of, registrable_domain
+from ..functions.geo import country_code, location_country, split_location
+from ..functions.text import blank_null, collapse_ws, contains_any, is_blank, let, utrim
 from ..functions.urls import resolve_redirect
 
 PROFILE_PATH = r"^[a-z][a-z0-9+.\-]*://[^/?#]*/profile/([^/?#]+)/?(?:[?#].*)?$"
@@ -26,6 +29,11 @@ def url_path_profile_slug(url: Column | str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(utrim(url)), PROFILE_PATH, 1), F.lit(""))
 
 
+def listing_slug(url: Column | str) -> Column:
+    """Slug of a directory listing's URL: the lower-cased segment after `/profile/`."""
+    return F.nullif(F.lower(F.regexp_extract(url, "/profile/([^/?#]+)", 1)), F.lit(""))
+
+
 def cell_text(c: Column) -> Column:
     """Collapsed cell text; NULL when it has no ASCII letter or digit."""
     return let(collapse_ws(c), lambda t: F.when(t.rlike("[A-Za-z0-9]"), t))
@@ -193,19 +201,68 @@ def off_site(link: Column) -> Column:
 
 def profile_page_enrich(directory: DataFrame, fields: DataFrame) -> DataFrame:
     """Fill each listing's blank profile fields from its profile page."""
-    d = directory.withColumn(
-        "slug", F.nullif(F.lower(F.regexp_extract("directory_url", "/profile/([^/?#]+)", 1)), F.lit("")))
+    d = directory.withColumn("slug", listing_slug("directory_url"))
     f = fields.select("slug", *[F.col(c).alias("_p_" + c) for c in fields.columns if c != "slug"])
     j = d.join(f, "slug", "inner")
 
-    def fill(c: str, cast: str | None = None) -> Column:
-        mine = blank_null(c)
-        if cast:
-            mine = mine.try_cast(cast)
-        return F.coalesce(mine, F.col("_p_" + c)).alias(c)
+    def fill(c: str, mine: Column | None = None) -> Column:
+        return F.coalesce(blank_null(c) if mine is None else mine, F.col("_p_" + c)).alias(c)
 
+    # Listings write the year in several ways, such as `1988.0` and `Founded 1993`.
+    year = F.regexp_extract(F.coalesce("founded_year", F.lit("")), "(?:19|20)[0-9]{2}", 0).try_cast("int")
     return j.select("seq", fill("linkedin_url"), fill("facebook_url"), fill("twitter_url"),
-                    fill("instagram_url"), fill("founded_year", "int"), fill("hq_full_address"))
+                    fill("instagram_url"), fill("founded_year", year), fill("hq_full_address"))
+
+
+PROFILE_FIELDS = ("linkedin_url", "facebook_url", "twitter_url", "instagram_url", "founded_year", "hq_full_address")
+
+
+def pending_listings(directory: DataFrame, listings: DataFrame, pages: DataFrame, fields: DataFrame, force: bool = False) -> DataFrame:
+    """Listings, from the feed or from stored pages, of which no profile field is known from the feed or a profile page.
+
+    `retry` says that a profile page was stored, but gave nothing. With `force` every listing counts as pending."""
+    fed = directory.select(listing_slug("directory_url").alias("slug"), reduce(or_, [~is_blank(c) for c in PROFILE_FIELDS]).alias("known"))
+    read = fields.select("slug", reduce(or_, [F.col(c).isNotNull() for c in PROFILE_FIELDS]).alias("known"))
+    listed = fed.withColumn("listed", F.lit(True)).unionByName(listings.select("slug", F.lit(False).alias("known"), F.lit(True).alias("listed"))) \
+        .unionByName(read.withColumn("listed", F.lit(False)))
+    fetched = pages.select(url_path_profile_slug("url").alias("slug")).where("slug is not null").distinct().withColumn("retry", F.lit(True))
+    pending = listed.where("slug is not null").groupBy("slug").agg(F.bool_or("listed").alias("listed"), F.bool_or("known").alias("known")) \
+        .where("listed" if force else "listed and not known")
+    return pending.join(fetched, "slug", "left").select("slug", F.coalesce("retry", F.lit(False)).alias("retry"))
+
+
+def compare_fields(left: DataFrame, right: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """One row for each row of `left` and each of `fields`: its value there and in the row of `right` with the same keys, and how they
+    compare, ignoring case. Keys are unique on both sides."""
+    other = right.select(*keys, F.struct(*[blank_null(f).alias(f) for f in fields]).alias("_r"))
+    pairs = [F.struct(F.lit(f).alias("field"), blank_null(f).alias("left_value"), F.col("_r")[f].alias("right_value")) for f in fields]
+    a, b = F.col("left_value"), F.col("right_value")
+    return left.join(other, keys, "left").select(*keys, F.inline(F.array(*pairs))).withColumn(
+        "outcome", F.when(F.lower(a) == F.lower(b), "match").when(a.isNotNull() & b.isNotNull(), "differ")
+        .when(a.isNotNull(), "left_only").when(b.isNotNull(), "right_only").otherwise("neither"))
+
+
+def crawl_vs_raw(parts: DataFrame, registry: DataFrame, directory: DataFrame, rules: SuffixRules) -> DataFrame:
+    """Company fields read from stored pages next to the raw feeds' values for the same registry or directory page."""
+    organisation = lambda c: F.nullif(F.lower(utrim(F.regexp_extract(c, "/organization/([^/?#]*)", 1))), F.lit(""))
+
+    def side(df: DataFrame, source: str, key: Column, order: Column, country: Column, size: str) -> DataFrame:
+        fields = {"company_name": F.col("company_name"), "domain": registrable_domain("site", rules), "hq_city": F.col("hq_city"),
+                  "country": country, "size": F.col(size)}
+        named = df.select(F.lit(source).alias("source"), key.alias("company_key"), order.alias("o"), F.struct(*[c.alias(n) for n, c in fields.items()]).alias("f"))
+        return named.where("company_key is not null").groupBy("source", "company_key").agg(F.min_by("f", "o").alias("f")).select("source", "company_key", "f.*")
+
+    listings = listing_page_extract(parts)
+    cards = listings.join(highlight_pivot(listings).select("slug", "hq_city", "team_size"), "slug", "left")
+    code = country_code("hq_country")
+    read = side(grid_page_extract(parts).withColumn("site", F.col("website")), "registry", organisation("registry_url"), F.struct("page_id", "row"), code, "employee_range") \
+        .unionByName(side(cards.withColumn("site", F.col("website")), "directory", F.col("slug"), F.col("page_id"), F.col("country"), "team_size"))
+    fed = side(registry.withColumn("site", F.col("website")), "registry", organisation("registry_url"), F.col("seq"), code, "employee_range") \
+        .unionByName(side(directory.withColumn("site", resolve_redirect("website")), "directory", listing_slug("directory_url"), F.col("seq"), code, "team_size"))
+    compared = compare_fields(read, fed, ["source", "company_key"], ["company_name", "domain", "hq_city", "country", "size"])
+    names = {"left_only": "page_only", "right_only": "raw_only"}
+    return compared.select("source", "company_key", "field", F.col("left_value").alias("page_value"), F.col("right_value").alias("raw_value"),
+                           F.coalesce(*[F.when(F.col("outcome") == k, v) for k, v in names.items()], "outcome").alias("outcome"))
 
 
 def crawl_company_records(pages: DataFrame, parts: DataFrame) -> DataFrame:

@@ -42,3 +42,18 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank",
     return ranked.withColumn(
         out, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int")
     ).drop("_mid", "_p", "_p0", "_off")
+
+
+def rank_within(df: DataFrame, key: str, order: list[str], out: str = "position") -> DataFrame:
+    """Add `out`, the 1-based position of each row under `order` among the rows with its `key`.
+
+    A window over `key` would number a key with a third of all rows in one task. Here rows are dealt by ranges of (key, order), so
+    such a key spans many tasks. Each numbers its own segment, and the sizes of the segments before it are added.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed = cut_lineage(df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+                        .withColumn("_mid", F.monotonically_increasing_id()).withColumn("_p", F.shiftright("_mid", 33)), "rank")
+    segments = fixed.groupBy(key, "_p").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n")).select(
+        key, "_p", "_first", (F.sum("_n").over(Window.partitionBy(key).orderBy("_p")) - F.col("_n")).alias("_before"))
+    return fixed.join(segments, [key, "_p"]).withColumn(
+        out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")).drop("_mid", "_p", "_first", "_before")

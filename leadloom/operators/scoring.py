@@ -98,13 +98,14 @@ def best_per_company(scored: DataFrame) -> DataFrame:
     return b.select("domain", "r.*")
 
 
-def final_export(scored: DataFrame) -> DataFrame:
+def final_export(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The best contact per company, ranked and graded; columns named in `keep` are passed on."""
     best = best_per_company(scored)
     p = with_rescaled(best, "lead_score", "priority_score")
     p = p.withColumn("lead_score_tier", grade(F.col("priority_score")))
     ranked = global_rank(p, [F.col("priority_score").desc(), F.col("domain").asc()], out="rank")
     return ranked.select("rank", "priority_score", "lead_score", "lead_score_tier", "domain",
-                         "contact_name", "email")
+                         "contact_name", "email", *keep)
 
 
 def full_export(scored: DataFrame) -> DataFrame:

@@ -38,15 +38,14 @@ def people_targets(master: DataFrame) -> DataFrame:
 
 def signal_targets(master: DataFrame, sheet: DataFrame) -> DataFrame:
     """Look-up targets: company pages (people), primary profiles (posts) and
-    leader profiles (tenure). Columns kind, target, domain plus arrival."""
+    leader profiles (tenure). Columns kind, target, domain plus arrival.
+
+    Companies that share a page or a primary contact's profile each keep their row; a leader's profile stands once."""
     arrival = F.struct("source_rank", "seq", "position")
     primaries = sheet.where((F.col("is_primary_contact") == YES)
                             & person_slug("contact_linkedin_url").isNotNull())
-    posts = (primaries.groupBy(F.col("contact_linkedin_url").alias("target"))
-             .agg(F.max_by(F.struct("domain", "source_rank", "seq", "position"), arrival).alias("w"))
-             .select(F.lit("posts").alias("kind"), "target", "w.domain",
-                     F.col("w.source_rank").alias("_a1"), F.col("w.seq").alias("_a2"),
-                     F.col("w.position").alias("_a3")))
+    posts = primaries.select(F.lit("posts").alias("kind"), F.col("contact_linkedin_url").alias("target"), "domain",
+                             F.col("source_rank").alias("_a1"), F.col("seq").alias("_a2"), F.col("position").alias("_a3"))
     leaders = sheet.where(T.is_leader_title("contact_title")
                           & person_slug("contact_linkedin_url").isNotNull())
     tenure = (leaders.groupBy(F.col("contact_linkedin_url").alias("target"))
@@ -182,13 +181,22 @@ def hiring_signal(leads: DataFrame, notes_matched: DataFrame, best: DataFrame) -
 # ---------------------------------------------------------------------------
 
 
+def tech_tier(tools: str) -> Column:
+    """HIGH for a list with a sequencer, MED for one with a CRM, else NULL."""
+    names = F.transform(F.split(F.coalesce(tools, F.lit("")), ","), lambda t: F.lower(utrim(t)))
+    return (F.when(F.arrays_overlap(names, F.array(*[F.lit(x) for x in config.TECH_HIGH_TOOLS])), F.lit("HIGH"))
+            .when(F.arrays_overlap(names, F.array(*[F.lit(x) for x in config.TECH_MED_TOOLS])), F.lit("MED")))
+
+
+def hire_tier(months: Column) -> Column:
+    return F.when(months <= config.NEW_HIRE_HIGH_MONTHS, F.lit("HIGH")).when(months.isNotNull(), F.lit("MED"))
+
+
 def tech_stack_signal(leads: DataFrame, notes_matched: DataFrame) -> DataFrame:
     """The company's last tech note: tools and a tier (sequencer HIGH, CRM MED)."""
     last = (notes_matched.where(F.col("kind") == "tech").groupBy("domain")
             .agg(F.max_by(F.col("tools"), F.col("seq")).alias("_tools"), F.lit(True).alias("_has")))
-    tools = F.transform(F.split(F.coalesce("_tools", F.lit("")), ","), lambda t: F.lower(utrim(t)))
-    tier = (F.when(F.arrays_overlap(tools, F.array(*[F.lit(x) for x in config.TECH_HIGH_TOOLS])), F.lit("HIGH"))
-            .when(F.arrays_overlap(tools, F.array(*[F.lit(x) for x in config.TECH_MED_TOOLS])), F.lit("MED")))
+    tier = tech_tier("_tools")
     j = leads.join(last, "domain", "left")
     has = F.col("_has").isNotNull()
     return j.select(*leads.columns, F.when(has, F.lit(YES)).otherwise(F.lit(NO)).alias("tech_stack_signal"),
@@ -266,6 +274,11 @@ def post_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def profile_slug() -> Column:
+    """The slug of the person that a profile look-up was for."""
+    return F.coalesce(person_slug("originalQuery.url"), F.lower(blank_null("originalQuery.publicIdentifier")), person_slug("linkedinUrl"))
+
+
 def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Months in the current role per looked-up profile (leader position first).
 
@@ -274,10 +287,7 @@ def role_tenure(profiles: DataFrame, as_of: _dt.date = config.AS_OF, keep: tuple
     leader = F.filter(pos, lambda p: T.is_leader_title(p["position"]))
     chosen = F.coalesce(F.get(leader, 0), F.get(pos, 0))
     df = profiles.where(F.size(pos) > 0).select(
-        "seq", chosen.alias("p"),
-        F.coalesce(person_slug("originalQuery.url"),
-                   F.lower(blank_null("originalQuery.publicIdentifier")),
-                   person_slug("linkedinUrl")).alias("profile_slug"), *keep)
+        "seq", chosen.alias("p"), profile_slug().alias("profile_slug"), *keep)
     dur = F.coalesce(F.col("p.duration"), F.lit(""))
     yrs = F.regexp_extract(dur, r"(?i)([0-9]+)\s*yr", 1)
     mos = F.regexp_extract(dur, r"(?i)([0-9]+)\s*mo", 1)
@@ -321,13 +331,78 @@ def new_hire_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def company_signals(signals: DataFrame, funding: DataFrame) -> DataFrame:
-    """One row per lead company with every signal and how many are strong.
+def signal_evidence(jobs: DataFrame, notes: DataFrame, posts: DataFrame, hires: DataFrame, master: DataFrame, funding: DataFrame,
+                    leads: DataFrame) -> DataFrame:
+    """Everything that speaks for a lead company's signals, one row for each piece: which table and `seq` it comes from, its
+    `level`, date, text and link. `kind`, `core`, `months`, `started` and `origin` are what `signals_from_evidence` chooses by.
 
-    `signals` comes from the signal functions above, each given the result of the one before."""
-    j = signals.join(funding, "domain", "left")
+    `posts` and `hires` already have the `domain` they count for, as `jobs` and `notes` do.
+    """
+    none = F.lit(None).cast("string")
+
+    def rows(df: DataFrame, signal, table, level=none, date=none, detail=none, url=none, kind=none, core=None, months=None, started=none, origin=none):
+        columns = {"signal": signal, "source_table": table, "level": level, "evidence_date": date, "detail": detail, "url": url, "kind": kind,
+                   "core": F.lit(None).cast("boolean") if core is None else core, "months": F.lit(None).cast("int") if months is None else months,
+                   "started": started, "origin": origin}
+        return df.select("domain", "seq", *[(F.lit(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
+
+    c = F.col
+    found = [
+        rows(jobs, "hiring", "job_postings", date=F.date_format("posted_date", "yyyy-MM-dd"), detail=c("title"), url=c("url"), core=c("is_core")),
+        rows(notes.where(c("kind").isin("hiring", "hiring_allow")), "hiring", "research_notes", detail=c("role"), url=c("url"), kind=c("kind"), origin=c("source")),
+        rows(notes.where(c("kind") == "tech"), "tech_stack", "research_notes", level=tech_tier("tools"), detail=c("tools")),
+        rows(posts, "post", "social_posts", level=c("tier"), date=c("post_date"), detail=c("snippet"), url=c("post_url")),
+        rows(hires.where(c("months") <= config.NEW_HIRE_MAX_MONTHS), "new_hire", "member_profiles", level=hire_tier(c("months")), detail=c("position"),
+             months=c("months"), started=c("start_text")),
+        rows(master.select("domain", "source", "seq", "last_funding_type").join(funding, "domain").join(leads.select("domain"), "domain", "left_semi"),
+             "funding", F.concat("source", F.lit("_raw")), level=c("funding_intent"), detail=c("last_funding_type"), months=c("funding_recency_months")),
+    ]
+    every = found[0]
+    for one in found[1:]:
+        every = every.unionByName(one)
+    return every
+
+
+def evidence_report(evidence: DataFrame) -> DataFrame:
+    """The evidence that counts, with trimmed texts."""
+    return evidence.where((F.col("signal") != "funding") | F.col("level").isNotNull()).select(
+        "domain", "signal", "source_table", "seq", "level", *[blank_null(c).alias(c) for c in ("evidence_date", "detail", "url")])
+
+
+def signals_from_evidence(leads: DataFrame, evidence: DataFrame) -> DataFrame:
+    """All five signals of each lead company, chosen as the functions above choose them, in one aggregation over the evidence."""
+    best = evidence.groupBy("domain").agg(
+        F.expr("max_by(struct(detail, url, origin), seq) filter (where kind = 'hiring')").alias("web"),
+        F.expr("count_if(kind = 'hiring_allow') > 0").alias("allowed"),
+        F.expr("min_by(struct(detail, url, to_date(evidence_date) as day), struct(not core, -unix_date(to_date(evidence_date)), seq)) "
+               "filter (where source_table = 'job_postings')").alias("job"),
+        F.expr("max_by(struct(detail, level), seq) filter (where signal = 'tech_stack')").alias("tech"),
+        F.expr("min_by(struct(months, detail, started, level), struct(months, seq)) filter (where signal = 'new_hire')").alias("hire"),
+        F.expr("max_by(struct(level, evidence_date, url, detail), struct(level = 'HIGH', evidence_date, seq)) filter (where signal = 'post')").alias("post"),
+        F.expr("any_value(struct(months, level)) filter (where signal = 'funding')").alias("funding"))
+    j = leads.join(best, "domain", "left")
+    web, allowed = F.col("web").isNotNull(), F.coalesce("allowed", F.lit(False))
+    said = lambda c: F.when(F.col(c).isNotNull(), F.lit(YES)).otherwise(F.lit(NO))
+    return j.select(
+        *leads.columns, F.when(web | allowed, F.lit(YES)).otherwise(F.lit(NO)).alias("hiring_signal"),
+        F.when(web, F.col("web.detail")).when(allowed, F.col("job.detail")).alias("hiring_job_title"),
+        F.when(web, F.col("web.url")).when(allowed, F.col("job.url")).alias("hiring_job_url"),
+        F.when(web, F.col("web.origin")).when(allowed, F.lit("linkedin")).alias("hiring_source"),
+        F.when(web | allowed, F.col("job.day")).alias("hiring_date"),
+        said("tech").alias("tech_stack_signal"), utrim("tech.detail").alias("tech_stack_tools"), F.col("tech.level").alias("tech_stack_tier"),
+        said("hire").alias("new_sales_hire_signal"), F.col("hire.level").alias("new_sales_hire_tier"),
+        F.col("hire.detail").alias("new_sales_hire_role"), F.col("hire.started").alias("new_sales_hire_start"),
+        F.col("hire.months").alias("new_sales_hire_months"),
+        said("post").alias("linkedin_post_signal"), F.col("post.level").alias("linkedin_post_topic"),
+        F.col("post.evidence_date").alias("linkedin_post_date"), F.col("post.url").alias("linkedin_post_url"),
+        F.substring("post.detail", 1, config.BEST_POST_SNIPPET_CHARS).alias("linkedin_post_snippet"),
+        F.col("funding.months").alias("funding_recency_months"), F.col("funding.level").alias("funding_intent"))
+
+
+def company_signals(signals: DataFrame) -> DataFrame:
+    """One row per lead company with every signal and how many are strong."""
     strong = [F.col("hiring_signal") == YES, F.col("tech_stack_tier") == "HIGH",
               F.col("new_sales_hire_signal") == YES, F.col("funding_intent") == "HIGH",
               F.col("linkedin_post_signal") == YES]
     count = sum(F.when(c, 1).otherwise(0) for c in strong)
-    return j.withColumn("signal_count", count.cast("int"))
+    return signals.withColumn("signal_count", count.cast("int"))

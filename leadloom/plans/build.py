@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.domains import SuffixRules
-from ..functions.text import utrim
+from ..functions.urls import person_slug
 from ..operators import companies as co
 from ..operators import emails as em
 from ..operators import people as pe
@@ -72,9 +72,14 @@ class LeadBuild:
 
     @cached_property
     def master(self) -> DataFrame:
-        """Company master with every source attribute (company_master is its projection)."""
+        """Company master with every source attribute (company_master is its projection, with notes)."""
         return self._stage(co.company_master(self.conformed_all), "master")
 
+    @cached_property
+    def folded(self) -> DataFrame:
+        """The rows that the master folded into others. Only jobs that show them need them."""
+        return co.folded_rows(self.conformed_all, self.master)
+
     # ---- people ---------------------------------------------------------
     @cached_property
     def flat_a(self) -> DataFrame:
@@ -210,14 +215,16 @@ class LeadBuild:
     def new_hire(self) -> DataFrame:
         return sg.new_hire_signal(self.leads.select("domain"), self.best_new_hire)
 
+    @cached_property
+    def evidence(self) -> DataFrame:
+        """All evidence behind the signals; the signals themselves come from this table."""
+        posts = self.posts.withColumn("slug", person_slug("target_url")).join(sg.slug_owners(self.targets, "posts", last=True), "slug")
+        hires = self.tenure.withColumnRenamed("profile_slug", "slug").join(sg.slug_owners(self.targets, "tenure", last=False), "slug")
+        return self._stage(sg.signal_evidence(self.jobs_matched, self.notes_for_leads[0], posts, hires, self.master, self.funding, self.leads), "evidence")
+
     @cached_property
     def signals(self) -> DataFrame:
-        # Each signal is added to the companies' one table rather than joined to it at the end.
-        found = sg.hiring_signal(self.leads.select("domain"), self.notes_for_leads[0], self.best_job)
-        found = sg.tech_stack_signal(found, self.notes_for_leads[0])
-        found = sg.new_hire_signal(found, self.best_new_hire)
-        found = sg.post_signal(found, self.best_post)
-        return self._stage(sg.company_signals(found, self.funding), "signals")
+        return self._stage(sg.company_signals(sg.signals_from_evidence(self.leads.select("domain"), self.evidence)), "signals")
 
     # ---- scores and deliverables -----------------------------------------
     @cached_property

@@ -14,7 +14,7 @@ from .. import config
 from ..functions.domains import registrable_domain
 from ..functions.geo import country_code
 from ..functions.sizes import headcount_bounds
-from ..functions.urls import company_slug, resolve_redirect
+from ..functions.urls import company_slug, person_slug, resolve_redirect
 from ..operators import companies as co
 from ..operators import emails as em
 from ..operators import listings
@@ -110,7 +110,15 @@ def icp_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_master(spark: SparkSession, folder: str) -> DataFrame:
-    return _b(spark, folder).master.select(*co.MASTER_COLUMNS)
+    b = _b(spark, folder)
+    return co.with_notes(b.master, b.folded).select(*co.MASTER_COLUMNS)
+
+
+def company_notes_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw row behind a master company's duplicate notes, in order of arrival."""
+    b = _b(spark, folder)
+    return b.folded.join(b.master.select("domain", "company_id"), "domain").select(
+        "company_id", "domain", "position", "note", "source", "seq", "scraped_at")
 
 
 def drop_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +201,6 @@ def people_per_company_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people per company domain from a HyperLogLog++ sketch (mergeable,
     so the count partially aggregates before the shuffle at any scale)."""
     b = _b(spark, folder)
-    from ..functions.urls import person_slug
     ppl = (b.flat_a.select("domain", "person_linkedin_url")
            .unionByName(b.flat_b.select("domain", "person_linkedin_url"))
            .select("domain", person_slug("person_linkedin_url").alias("slug"))
@@ -250,6 +257,12 @@ def email_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return em.email_coverage(_b(spark, folder).final_sheet)
 
 
+def moved_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts whose known email sits at another company."""
+    b = _b(spark, folder)
+    return em.moved_contacts(b.enriched, b.aliases, b.master, b.sheet)
+
+
 def email_gap_list(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
     gaps = em.gap_domains(b.sheet)
@@ -337,6 +350,11 @@ def new_hire_signal(spark: SparkSession, folder: str) -> DataFrame:
     return _b(spark, folder).new_hire
 
 
+def signal_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """All evidence behind the lead companies' signals, with dates and links."""
+    return sg.evidence_report(_b(spark, folder).evidence)
+
+
 def company_signals(spark: SparkSession, folder: str) -> DataFrame:
     return _b(spark, folder).signals.select(
         "domain", "hiring_signal", "hiring_job_title", "tech_stack_tier", "tech_stack_tools",
@@ -408,16 +426,13 @@ def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_batches(spark: SparkSession, folder: str, size: int = 4) -> DataFrame:
     """Tenure targets in company order cut into batches of `size`; batches
     whose targets were all looked up already are dropped."""
-    from ..functions.urls import person_slug
     from ..operators.ranking import global_rank
     b = _b(spark, folder)
     t = (b.targets.where(F.col("kind") == "tenure").select("target", "domain")
          .join(b.master.select("domain", F.col("position").alias("_cpos")), "domain", "left"))
     ranked = global_rank(t, [F.col("_cpos").asc_nulls_last(), F.col("target").asc()], out="position")
     looked = (b.table("member_profiles")
-              .select(F.coalesce(person_slug("originalQuery.url"),
-                                 F.lower(F.nullif(F.trim("originalQuery.publicIdentifier"), F.lit(""))),
-                                 person_slug("linkedinUrl")).alias("_slug"))
+              .select(sg.profile_slug().alias("_slug"))
               .where(F.col("_slug").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
     r = (ranked.withColumn("batch", (F.floor((F.col("position") - 1) / size) + 1).cast("int"))
          .withColumn("_slug", person_slug("target"))
@@ -428,18 +443,18 @@ def lookup_batches(spark: SparkSession, folder: str, size: int = 4) -> DataFrame
 
 
 def email_waterfall_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Run waterfall rounds 1..max over the lead sheet; each round serves only
+    """Run the waterfall rounds in order over the lead sheet; each round serves only
     companies still without any email, and the loop stops early once none is
     left. A found email without a person goes to the company's primary contact. Each
-    round's sheet is written as a stage table, so lineage stays short."""
+    round's sheet is written as a stage table, so lineage stays short. Rounds without results change nothing, but count."""
     from ..functions.text import is_blank, utrim
     from ..session import cut_lineage
     b = _b(spark, folder)
     results = b.table("waterfall_results")
-    last_round = results.agg(F.max("round").alias("m")).collect()[0]["m"] or 0
+    rounds = sorted(r["round"] for r in results.where("round >= 1").select("round").distinct().collect())
     sheet = b.sheet
     used = 0
-    for r in range(1, last_round + 1):
+    for r in rounds:
         gaps = em.gap_domains(sheet)
         if gaps.isEmpty():
             break
@@ -452,7 +467,7 @@ def email_waterfall_rounds(spark: SparkSession, folder: str) -> DataFrame:
         nobody = is_blank("contact_name") & is_blank("contact_linkedin_url")
         sheet = em.email_to_primary(sheet, winners.where(nobody).select("domain", utrim("work_email").alias("_new")))
         sheet = cut_lineage(em.waterfall_round_two(sheet, winners.where(~nobody))[0], f"waterfall_round{r}")
-        used += 1
+        used = r
     return sheet.select("domain", "contact_name", "email", "email_status", "is_primary_contact",
                         F.lit(used).cast("int").alias("rounds_used"))
 
@@ -518,6 +533,21 @@ def profile_page_enrich(spark: SparkSession, folder: str) -> DataFrame:
                   profile_page_fields(b.table("crawl_pages"), _b(spark, folder).page_parts))
 
 
+def pending_listings(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
+    """Directory listings without any profile field yet; all of them with `force`."""
+    from ..operators import pages as pg
+    b = _b(spark, folder)
+    return pg.pending_listings(b.table("directory_raw"), pg.listing_page_extract(b.page_parts), b.table("crawl_pages"),
+                               pg.profile_page_fields(b.table("crawl_pages"), b.page_parts), force)
+
+
+def crawl_vs_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Company fields read from stored pages next to those of the raw feeds."""
+    from ..operators import pages as pg
+    b = _b(spark, folder)
+    return pg.crawl_vs_raw(b.page_parts, b.table("registry_raw"), b.table("directory_raw"), b.suffix_rules)
+
+
 def crawl_company_records(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.pages import crawl_company_records as records
     return records(_b(spark, folder).table("crawl_pages"), _b(spark, folder).page_parts)

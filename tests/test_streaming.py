@@ -132,7 +132,7 @@ def test_changed_input_gives_a_new_answer(spark, sf001, sf01, tmp_path):
     from leadloom.plans import queries as Q
 
     for name in ("registry_raw", "directory_raw", "public_suffixes"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     before = Q.company_master(spark, str(tmp_path)).count()
-    shutil.copy(os.path.join(sf01, "registry_raw.parquet"), tmp_path)
+    shutil.copyfile(os.path.join(sf01, "registry_raw.parquet"), tmp_path / "registry_raw.parquet")
     assert Q.company_master(spark, str(tmp_path)).count() > before
