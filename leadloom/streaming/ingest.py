@@ -5,12 +5,16 @@ Each job reads an input folder as a file stream with a fixed schema and
 stops; the streaming checkpoint remembers which files were done, so a
 restarted run resumes where the last one stopped.
 
-Every micro-batch is reduced to one row per key (lowest `seq` in the batch)
-and written to `<table>/log/batch=<id>` with overwrite: replaying a batch
-after a crash rewrites the same folder, so nothing is duplicated. Reading
-the table keeps, per key, the lowest `seq` over all batches, which is the
-first record whatever batch it arrived in. Keys are never forgotten (no
-watermark), as the first-record rule requires.
+A landed table is kept in buckets by key, so that a micro-batch reads only the keys of the buckets that it touches, and
+adds only rows whose key is new:
+
+- `new-<batch>` holds the rows that a batch added. A record may arrive after one with a higher `seq` of its key; it then
+  `replaces` that one.
+- `base-<batch>`, written every so many batches, holds all rows up to that batch, so that reads never open many small files.
+  Folders of batches up to the newest base are not read any more and may be deleted.
+
+Replaying a batch after a crash starts from the folders before it and writes the same ones again. Keys are never
+forgotten (no watermark), as the first-record rule requires.
 """
 
 from __future__ import annotations
@@ -48,27 +52,69 @@ def first_per_key(batch: DataFrame, key: str, order: str = "seq") -> DataFrame:
             .select(key, "_r.*"))
 
 
-def run_keyed_ingest(stream: DataFrame, shape: Callable[[DataFrame], DataFrame], key: str,
-                     table: str, checkpoint: str) -> None:
-    """Process everything available: shape each batch, keep the first row per
-    key and write it under the batch id."""
+def versions(spark: SparkSession, table: str, kind: str, before: int | None = None) -> dict[int, str]:
+    """The complete folders `<kind>-<batch>` of a table by batch, in order; those of batch `before` and later are left out."""
+    store, root = _at(spark, table)
+    if not store.exists(root):
+        return {}
+    found = {}
+    for entry in store.listStatus(root):
+        path = entry.getPath()
+        name, _, batch = path.getName().rpartition("-")
+        if name == kind and (before is None or int(batch) < before) and _exists(spark, f"{path.toString()}/_SUCCESS"):
+            found[int(batch)] = path.toString()
+    return dict(sorted(found.items()))
+
+
+def live_rows(spark: SparkSession, table: str, key: str, before: int | None = None, base_before: int | None = None) -> DataFrame | None:
+    """The first record of every key that arrived `before` a batch (by default, at all); None for a table without rows."""
+    bases = versions(spark, table, "base", before if base_before is None else base_before)
+    base = max(bases, default=-1)
+    folders = [*([bases[base]] if bases else []), *(p for n, p in versions(spark, table, "new", before).items() if n > base)]
+    rows = None
+    for folder in folders:
+        one = spark.read.parquet(folder)
+        rows = one if rows is None else rows.unionByName(one)
+    if rows is None:
+        return None
+    replaced = rows.where("replaces is not null").select("bucket", key, F.col("replaces").alias("seq"))
+    return rows.join(replaced, ["bucket", key, "seq"], "left_anti")
+
+
+def add_first_records(batch: DataFrame, batch_id: int, key: str, table: str, buckets: int = 64, base_every: int = 16) -> None:
+    """Add the batch's rows (`key`, `seq` and others) whose key is new, or whose record came before the one known."""
+    spark = batch.sparkSession
+    first = first_per_key(batch, key).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+    touched = [r.bucket for r in first.select("bucket").distinct().collect()]
+    known = live_rows(spark, table, key, batch_id)
+    if known is None:
+        added = first.withColumn("replaces", F.lit(None).cast("bigint"))
+    else:
+        seen = known.where(F.col("bucket").isin(touched)).select(key, F.col("seq").alias("replaces"))
+        added = first.join(seen, key, "left").where("replaces is null or seq < replaces")
+
+    def write(rows: DataFrame, kind: str) -> None:
+        # Spark evens out the buckets: small ones share a task, large ones are split.
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/{kind}-{batch_id}")
+
+    if touched:
+        write(added, "new")
+        if (batch_id + 1) % base_every == 0:
+            # A base of this batch itself, from a run that crashed, is written anew.
+            write(live_rows(spark, table, key, batch_id + 1, batch_id).withColumn("replaces", F.lit(None).cast("bigint")), "base")
+    first.unpersist()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = first_per_key(shape(batch), key)
-        out.write.mode("overwrite").parquet(os.path.join(table, "log", f"batch={batch_id}"))
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def run_keyed_ingest(stream: DataFrame, shape: Callable[[DataFrame], DataFrame], key: str,
+                     table: str, checkpoint: str) -> None:
+    """Process everything available: shape each batch and add the rows that come first for their key."""
+    run_batched(stream, lambda batch, batch_id: add_first_records(shape(batch), batch_id, key, table), checkpoint)
 
 
 def read_keyed_table(spark: SparkSession, table: str, key: str, schema: str) -> DataFrame:
     """The landed table: per key, the row with the lowest seq over all batches."""
-    log = os.path.join(table, "log")
-    if not _exists(spark, log):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(log).drop("batch")
-    return first_per_key(df, key).select(*StructType.fromDDL(schema).names)
+    rows = live_rows(spark, table, key)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*StructType.fromDDL(schema).names)
 
 
 def _at(spark: SparkSession, path: str):

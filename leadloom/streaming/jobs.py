@@ -18,7 +18,7 @@ from ..functions.text import blank_null, utrim
 from ..functions.urls import person_slug
 from ..operators import people as pe
 from ..operators import signals as sg
-from .ingest import read_keyed_table, run_batched, run_keyed_ingest, stream_table, _exists
+from .ingest import read_keyed_table, run_batched, run_keyed_ingest, stream_table, versions
 
 
 COMPANIES = "company_key string, seq bigint, company_name string, website string, scraped_at timestamp"
@@ -77,14 +77,22 @@ def read_posts(spark: SparkSession, run: str) -> DataFrame:
     return read_keyed_table(spark, os.path.join(run, "table"), "post_url", POSTS)
 
 
+def latest_hits(hits: DataFrame) -> DataFrame:
+    """Per company (`domain`), the best hit of its latest `day`: the shortest time in the role, then the lowest `seq`.
+
+    Taking the latest of latest hits gives the same again, so states and new hits can be combined in any order and any number of times."""
+    fields = ["day", "seq", "months", "role", "start"]
+    order = F.struct((-F.unix_date("day")).alias("d"), "months", "seq")
+    return hits.groupBy("domain").agg(F.min_by(F.struct(*fields), order).alias("h")).select("domain", "h.*")
+
+
 def accumulate_new_hires(spark: SparkSession, folder: str, run: str, owners: DataFrame,
                          files_per_batch: int | None = None, as_of=config.AS_OF,
                          name: str = "member_profiles") -> None:
-    """Per micro-batch, the best new sales-leader hit per (company, UTC day).
+    """Keep each company's latest new sales-leader hit, as a state that every micro-batch carries on.
 
-    Days are data, not arrival order: the state read back takes each
-    company's latest day with a hit, so late or replayed files cannot move a
-    company back to `No`.
+    A batch reads the last state before it and writes `state-<batch>`. Days are data, not arrival order, so late or
+    replayed files cannot move a company back to `No`. Older states are not read any more and may be deleted.
     """
     table = os.path.join(run, "table")
 
@@ -92,30 +100,22 @@ def accumulate_new_hires(spark: SparkSession, folder: str, run: str, owners: Dat
         # The UTC day, whatever the session's time zone.
         day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
         t = sg.role_tenure(batch.withColumn("day", day), as_of, keep=("day",))
-        hits = (t.where(F.col("months").isNotNull() & (F.col("months") <= config.NEW_HIRE_MAX_MONTHS))
-                .join(owners, t["profile_slug"] == owners["slug"], "inner")
-                .groupBy("domain", "day").agg(F.min_by(
-                    F.struct("seq", "months", F.col("position").alias("role"),
-                             F.col("start_text").alias("start")), F.struct("months", "seq")).alias("h"))
-                .select("domain", "day", "h.*"))
-        hits.write.mode("overwrite").parquet(os.path.join(table, "log", f"batch={batch_id}"))
+        hits = (t.where(F.col("months") <= config.NEW_HIRE_MAX_MONTHS).join(owners, t["profile_slug"] == owners["slug"])
+                .select("domain", "day", "seq", "months", F.col("position").alias("role"), F.col("start_text").alias("start")))
+        states = versions(spark, table, "state", batch_id)
+        if states:
+            hits = hits.unionByName(spark.read.parquet(states[max(states)]))
+        latest_hits(hits).write.mode("overwrite").parquet(f"{table}/state-{batch_id}")
 
     run_batched(stream_table(spark, folder, name, files_per_batch), handle, os.path.join(run, "checkpoint"))
 
 
 def read_new_hire_state(spark: SparkSession, run: str, leads: DataFrame) -> DataFrame:
     """Final sticky state: every lead company, `Yes` with its latest hit day's details."""
-    log = os.path.join(run, "table", "log")
-    if _exists(spark, log):
-        # A day may span several micro-batches: first the best hit of each
-        # (company, day), then each company's latest day with a hit.
-        per_day = (spark.read.parquet(log).groupBy("domain", "day")
-                   .agg(F.min_by(F.struct("seq", "months", "role", "start"),
-                                 F.struct("months", "seq")).alias("d"))
-                   .select("domain", "day", "d.*"))
-        latest = (per_day.groupBy("domain")
-                  .agg(F.max_by(F.struct("day", "seq", "months", "role", "start"), F.col("day")).alias("h")))
-        j = leads.join(latest, "domain", "left")
+    states = versions(spark, os.path.join(run, "table"), "state")
+    if states:
+        state = spark.read.parquet(states[max(states)])
+        j = leads.join(state.select("domain", F.struct("day", "seq", "months", "role", "start").alias("h")), "domain", "left")
     else:
         j = leads.withColumn("h", F.lit(None).cast(
             "struct<day:date,seq:bigint,months:int,role:string,start:string>"))

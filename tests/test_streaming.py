@@ -3,6 +3,7 @@ landed table equals the batch answer (first record per key)."""
 
 import glob
 import os
+import re
 import shutil
 import tempfile
 
@@ -136,3 +137,36 @@ def test_changed_input_gives_a_new_answer(spark, sf001, sf01, tmp_path):
     before = Q.company_master(spark, str(tmp_path)).count()
     shutil.copyfile(os.path.join(sf01, "registry_raw.parquet"), tmp_path / "registry_raw.parquet")
     assert Q.company_master(spark, str(tmp_path)).count() > before
+
+
+def records(spark, *rows):
+    return spark.createDataFrame(list(rows), "k string, seq long, v string")
+
+
+def test_a_batch_opens_only_its_buckets(spark, tmp_path):
+    from leadloom.streaming.ingest import add_first_records, live_rows, read_keyed_table
+
+    table = str(tmp_path / "t")
+    add_first_records(records(spark, *((f"k{i}", 100 + i, "a") for i in range(40))), 0, "k", table, buckets=8)
+    add_first_records(records(spark, ("k1", 50, "earlier"), ("k1", 60, "x"), ("k2", 900, "later")), 1, "k", table, buckets=8)
+    add_first_records(records(spark, ("k1", 40, "first"), ("new", 901, "n")), 2, "k", table, buckets=8)
+    got = {r.k: (r.seq, r.v) for r in read_keyed_table(spark, table, "k", "k string, seq long, v string").collect()}
+    assert got == {f"k{i}": (100 + i, "a") for i in range(40)} | {"k1": (40, "first"), "new": (901, "n")}
+
+    known = live_rows(spark, table, "k").where("bucket in (3, 5)").select("k", "seq")
+    scans = re.findall(r"PartitionFilters: \[(.*?)\]", known._jdf.queryExecution().executedPlan().toString())
+    assert len(scans) >= 3 and all("bucket" in s for s in scans)
+
+
+def test_bases_and_replays_change_nothing(spark, tmp_path):
+    from leadloom.streaming.ingest import add_first_records, read_keyed_table, versions
+
+    table, want = str(tmp_path / "t"), {}
+    batches = [records(spark, *((f"k{(7 * b + i) % 23}", 1000 - 10 * b + i, str(b)) for i in range(9))) for b in range(5)]
+    for b, batch in enumerate(batches):
+        for r in batch.collect():
+            want[r.k] = min(want.get(r.k, (r.seq, r.v)), (r.seq, r.v))
+        for _ in range(1 + b % 2):  # every other batch runs twice, as after a crash
+            add_first_records(batch, b, "k", table, buckets=4, base_every=2)
+    got = {r.k: (r.seq, r.v) for r in read_keyed_table(spark, table, "k", "k string, seq long, v string").collect()}
+    assert got == want and [*versions(spark, table, "base")] == [1, 3] and [*versions(spark, table, "base", 3)] == [1]
