@@ -25,6 +25,7 @@ from ..operators import people as pe
 from ..operators import scoring as sc
 from ..operators import signals as sg
 from ..session import cut_lineage
+from ..sources.exports import export_records
 from ..sources.pages import page_parts
 from ..sources.tables import read_input, read_raw
 
@@ -54,6 +55,11 @@ class LeadBuild:
         """The pages' parsed parts: each page is parsed once for all jobs."""
         return self._stage(page_parts(self.table("crawl_pages")), "page_parts")
 
+    @cached_property
+    def export_records(self) -> DataFrame:
+        """The records of all registry exports, parsed once for all jobs."""
+        return self._stage(export_records(self.table("registry_exports")), "export_records")
+
     # ---- companies ------------------------------------------------------
     @cached_property
     def conformed_all(self) -> DataFrame:

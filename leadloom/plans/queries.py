@@ -603,13 +603,19 @@ def new_hire_accumulate(spark: SparkSession, folder: str, run: str | None = None
 
 
 def registry_export_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest registry export in the columns of the raw registry feed."""
-    return ex.registry_rows(ex.export_records(ex.newest_export(_b(spark, folder).table("registry_exports"))))
+    """All registry exports in the columns of the raw registry feed; `newest` marks the latest one."""
+    return ex.registry_rows(_b(spark, folder).export_records)
+
+
+def export_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The first and last export that lists each registry company."""
+    b = _b(spark, folder)
+    return ex.export_history(b.export_records, b.table("registry_exports"))
 
 
 def registry_changes(spark: SparkSession, folder: str) -> DataFrame:
     """New funding rounds, headcount moves and closures between exports."""
-    return ex.registry_changes(ex.export_records(_b(spark, folder).table("registry_exports")))
+    return ex.registry_changes(_b(spark, folder).export_records)
 
 
 def quota_top_up(spark: SparkSession, folder: str) -> DataFrame:
