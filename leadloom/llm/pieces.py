@@ -1,8 +1,9 @@
-"""SentencePiece encoding and decoding by a lattice of pieces.
+"""SentencePiece encoding and decoding, with the model's own pieces.
 
-All pieces that occur in a text are the edges of its lattice, and the best way to every position gives the
-segmentation with the highest total score (Viterbi). Texts are cut into words only where no piece can cross,
-so the best ways of the words make up the best way of the text.
+For a model of scores, all pieces that occur in a text are the edges of its lattice, and the best way to every position gives
+the segmentation with the highest total score (Viterbi). A model of merges knows only the order in which pieces were
+formed. Its segmentation is what joining neighbours in that order leaves, which no sum of scores gives.
+Texts are cut into words only where no piece can cross, so the pieces of the words are those of the text.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,18 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     """`id`, `piece`, `score` and `bytes` (in hexadecimal) of a SentencePiece model.
 
     Pieces hold a plain blank for the model's blank mark. Byte pieces have no `piece`, control pieces no bytes.
-    A model of merges knows only the rank of each piece; its score is then the log
-    probability that Zipf's law gives to that rank.
+    The scores of a model of merges are whole numbers, higher for what is joined earlier.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     normal = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    ranked = all(model.get_score(i) == int(model.get_score(i)) for i in normal)
-    scale = math.log(sum(1 / k for k in range(1, len(normal) + 1)))
     known, rows = set(normal), []
     for i in ids:
         piece, score = model.id_to_piece(i).replace("▁", " "), model.get_score(i)
         if i in known:
-            rows.append((i, piece, -math.log(1 - score) - scale if ranked else score, piece.encode().hex()))
+            rows.append((i, piece, score, piece.encode().hex()))
         else:
             rows.append((i, None, None, piece[3:5] if model.is_byte(i) else ""))
     return spark.createDataFrame(rows, SCHEMA)
@@ -72,7 +71,7 @@ def word_pattern(pieces: Iterable[str]) -> str:
 
 
 class Lattice:
-    """Finds the best segmentation of texts. Short words are remembered."""
+    """Finds the model's segmentation of texts. Short words are remembered."""
 
     def __init__(self, pieces: dict[str, tuple[float, int]], first_byte: int) -> None:
         self.pieces, self.first_byte = pieces, first_byte
@@ -81,6 +80,37 @@ class Lattice:
         # What only starts pieces has no id, and its score is never the best.
         self.starts = {piece[:k]: (-math.inf, -1) for piece in pieces for k in range(1, len(piece))} | pieces
         self.known: dict[str, bytes] = {}
+        self.order = {piece: -score for piece, (score, _) in pieces.items()}
+        merges = len(pieces) > 1 and all(score == int(score) for score, _ in pieces.values())
+        self.find = self.merged if merges else self.best
+
+    def merged(self, word: str) -> list[int]:
+        """The ids of what is left when neighbours that form a piece are joined, the earliest formed first, and of equals the first in the word."""
+        parts: list[str | None] = [*word]
+        after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
+        order = self.order.get
+        queue = [(rank, at, 2) for at in range(len(parts) - 1) if (rank := order(word[at:at + 2])) is not None]
+        heapify(queue)
+        while queue:
+            _, at, size = heappop(queue)
+            one, right = parts[at], after[at]
+            # Either part may have been joined to another since.
+            if one is None or right == len(parts) or len(one) + len(parts[right]) != size:
+                continue
+            one, parts[right] = one + parts[right], None
+            parts[at], following = one, after[right]
+            after[at] = following
+            if following < len(parts):
+                before[following] = at
+                if (rank := order(one + parts[following])) is not None:
+                    heappush(queue, (rank, at, len(one) + len(parts[following])))
+            if (left := before[at]) >= 0 and (rank := order(parts[left] + one)) is not None:
+                heappush(queue, (rank, left, len(parts[left]) + len(one)))
+        return [i for part in parts if part is not None for i in self._ids(part)]
+
+    def _ids(self, piece: str) -> list[int]:
+        known = self.pieces.get(piece)
+        return [known[1]] if known else [self.first_byte + b for b in piece.encode()]
 
     def best(self, word: str) -> list[int]:
         """The ids of the way with the highest total score."""
@@ -104,7 +134,7 @@ class Lattice:
         return ids[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids = array("i", self.best(word)).tobytes()
+        ids = array("i", self.find(word)).tobytes()
         if len(word) <= 64:
             if len(self.known) >= 500_000:
                 self.known.clear()
@@ -135,9 +165,9 @@ def _encoder(pieces: DataFrame, lead: str) -> Callable:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """`word`, `ids` for each distinct `word`: the segmentation with the highest total score.
+    """`word`, `ids` for each distinct `word`, in the model's segmentation.
 
-    A character that is no piece is written as byte pieces, at a score below every piece's.
+    A character that is no piece is written as byte pieces, in a model of scores at a score below every piece's.
     """
     return map_texts(words.select(F.col("word").alias("text")).distinct(), "ids array<int>", _encoder(pieces, "")) \
         .select(F.col("row.text").alias("word"), "ids")
@@ -149,8 +179,8 @@ def encode(docs: DataFrame, pieces: DataFrame, columns: list[str] | None = None)
     `pieces` is a table as `piece_table` gives; its size is the model's, so it is sent to all tasks.
     Each text is encoded where it is read, so nothing is shuffled, however often rows repeat.
 
-    As usual, a blank is put before the text. The segmentation has the highest total score of all of the text, which for a
-    model of merges can differ from the order of merging; `decode` gives every text back exactly.
+    As usual, a blank is put before the text. The ids are those of the model's own encoder, and `decode` gives every text back
+    exactly; so that it can, the model's blank mark in a text is written as bytes, not taken for a blank.
     A null or empty text has no ids; repeated rows are encoded alike and all stay; an existing column
     `ids` is replaced; an empty table gives an empty table.
     """

@@ -188,43 +188,41 @@ def test_large_ids_have_more_levels():
     assert (content.read(777, 2500) == ids[777:2500]).all() and len(content.levels) == 4
 
 
-def test_piece_lattice(spark, docs, odd_rows):
-    """The best segmentation by trying all, and every text back from its ids."""
-    table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = unique(odd_rows)
+def model_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def test_pieces_are_those_of_the_model(spark, docs, odd_rows):
+    """The ids of the model's own encoder, and every text back from them."""
+    from sentencepiece import SentencePieceProcessor
+
+    model, table = SentencePieceProcessor(model_file=model_file()), pieces.piece_table(spark, model_file())
+    more = ["if x:\n" + " " * 16 + "return  y", "He said “no.” Then («so», she) left…", "international" * 12, "a" * 15 + "   b ", "été, naïve.”)",
+            "a" * 5000, "1234567890" * 30, "日本語 テキスト", "\t\x01 ½ Å", "  "]
+    rows = unique([*odd_rows, *((0, t) for t in more)])
     out = pieces.encode(docs(rows), table, ["doc_id"]).withColumn("back", pieces.decode("ids", table)).collect()
     assert {r.doc_id: r.back for r in out} == {i: t or "" for i, t in rows}
-    score = {r.piece: (r.score, r.id) for r in table.where("piece is not null").collect()}
-    words = [" the", " straightforward", "end.", "aaaaaaaaa", "\n", " internationally"]
-    got = {r.word: r.ids for r in pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()}
-    by_id = {i: s for s, i in score.values()}
-    for word in words[:4] + words[5:]:
-        best = [0.0] + [-1e9] * len(word)
-        for end in range(1, len(word) + 1):
-            best[end] = max(best[at] + score[word[at:end]][0] for at in range(end) if word[at:end] in score)
-        assert sum(by_id[i] for i in got[word]) == pytest.approx(best[-1])
-
-
-def test_whole_texts_have_the_best_pieces(spark, docs):
-    """Indented code, closing quotes and long runs: no cut may part a piece."""
-    table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    score = {r.piece: r.score for r in table.where("piece is not null").collect()}
-    by_id = {r.id: r.score for r in table.where("piece is not null").collect()}
-    texts = ["if x:\n" + " " * 16 + "return  y", "He said “no.” Then («so», she) left…", "international" * 12, "a" * 15 + "   b ", "été, naïve.”)"]
-    got = {r.text: r.ids for r in pieces.encode(docs(list(enumerate(texts))), table).collect()}
-    unknown = min(score.values()) - 10
-    for text in texts:
-        full = " " + text
+    # The model takes its mark for blanks in a text for a blank, so such a text would not come back.
+    assert {r.doc_id: r.ids for r in out if "▁" not in r.back} == {i: model.encode(t or "") for i, t in rows if "▁" not in (t or "")}
+
+
+def test_piece_lattice():
+    """With scores of its own, the segmentation has the highest total of all."""
+    rng = random.Random(6)
+    table = {"".join(rng.choices("ab ", k=rng.randrange(1, 5))): (-rng.uniform(1, 9), i) for i in range(60)} | {c: (-9.5, 100 + ord(c)) for c in "ab "}
+    lattice, by_id = pieces.Lattice(table, 0), {i: s for s, i in table.values()}
+    for _ in range(300):
+        text = "".join(rng.choices("ab ", k=rng.randrange(1, 20)))
         best = [0.0]
-        for end in range(1, len(full) + 1):
-            best.append(max(best[at] + score.get(full[at:end], unknown if end - at == 1 else -1e9) for at in range(end)))
-        # The bytes of one unknown character count once; here each such character is a single byte.
-        assert sum(by_id.get(i, unknown) for i in got[text]) == pytest.approx(best[-1]), text
+        for end in range(1, len(text) + 1):
+            best.append(max(best[at] + table[text[at:end]][0] for at in range(end) if text[at:end] in table))
+        ids = np.frombuffer(lattice.encode(text), np.int32).tolist()
+        assert sum(by_id[i] for i in ids) == pytest.approx(best[-1]), text
 
 
 def test_repeated_rows_are_encoded_where_they_are(spark, docs):
     """No task gathers the copies of a row."""
-    table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    table = pieces.piece_table(spark, model_file())
     out = pieces.encode(docs([(1, "the same text")] * 50).repartition(5), table, ["lang"])
     assert out.count() == 50
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
