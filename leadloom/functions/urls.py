@@ -26,8 +26,12 @@ def company_slug(c: Column | str) -> Column:
     One regex strips the whole run of trailing endings at once; because no
     ending is a suffix of another, this equals stripping them one by one.
     """
-    seg = F.regexp_extract(col_of(c), r"/company/([^/?#]*)", 1)
-    alnum = F.regexp_replace(F.lower(seg), "[^a-z0-9]", "")
+    return reduced_name(F.regexp_extract(col_of(c), r"/company/([^/?#]*)", 1))
+
+
+def reduced_name(name: Column) -> Column:
+    """The letters and digits of a company name, lower-cased, without corporate endings; NULL if nothing is left."""
+    alnum = F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
     return F.nullif(F.regexp_replace(alnum, _SLUG_SUFFIX_RUN, ""), F.lit(""))
 
 

@@ -20,7 +20,7 @@ from ..functions.dates import (FUNDING_DATE_FORMATS, START_TEXT_FORMATS, month_n
                                months_since, parse_loose_date)
 from ..functions.domains import SuffixRules, registrable_domain
 from ..functions.text import blank_null, contains_any, is_blank, utrim
-from ..functions.urls import company_slug, person_slug
+from ..functions.urls import company_slug, person_slug, reduced_name
 
 YES, NO = "Yes", "No"
 
@@ -105,6 +105,32 @@ def notes_to_companies(notes: DataFrame, companies: DataFrame, rules: SuffixRule
     return matched, unmatched
 
 
+def unmatched_evidence(notes: DataFrame, results: DataFrame, leads: DataFrame, master: DataFrame, rules: SuffixRules) -> DataFrame:
+    """Research notes on signals and waterfall results that count for no lead company, why, and which lead they may mean.
+
+    Notes without a domain and results of the first round go by company name, all others by domain."""
+    domain, name = registrable_domain("domain", rules), utrim("company_name")
+    rows = notes.where(F.col("kind").isin("hiring", "hiring_allow", "tech")).select(
+        F.lit("research_notes").alias("source_table"), "seq", name.alias("company_name"), domain.alias("d"), is_blank("domain").alias("named")) \
+        .unionByName(results.select(F.lit("waterfall_results").alias("source_table"), "seq", name.alias("company_name"), domain.alias("d"),
+                                    (F.col("round") == 1).alias("named")))
+    # A row is looked up by one key, its name or its domain; neither can be taken for the other.
+    key = F.when(F.col("named"), F.struct(F.lit(True).alias("named"), F.col("company_name").alias("text"))).otherwise(
+        F.struct(F.lit(False).alias("named"), F.col("d").alias("text")))
+
+    def known(companies: DataFrame, out: str) -> DataFrame:
+        keys = F.array(F.struct(F.lit(True).alias("named"), F.col("company_name").alias("text")), F.struct(F.lit(False).alias("named"), F.col("domain").alias("text")))
+        return companies.select(F.explode(keys).alias("key")).groupBy("key").agg(F.count("*").alias(out)).where("key.text is not null")
+
+    alike = leads.groupBy(reduced_name(F.col("company_name")).alias("reduced")).agg(
+        F.count("*").alias("n"), F.first("domain").alias("suggestion")).where("n = 1 and reduced is not null").drop("n")
+    found = rows.withColumn("key", key).join(known(leads, "lead_count"), "key", "left").where("lead_count is null or lead_count > 1")
+    return found.join(known(master, "master_count"), "key", "left").withColumn("reduced", reduced_name(F.col("company_name"))) \
+        .join(alike, "reduced", "left").select(
+            "source_table", "seq", "company_name", F.when(F.col("lead_count") > 1, "ambiguous").when(F.col("master_count") > 0, "reserve")
+            .otherwise("unknown").alias("reason"), "suggestion")
+
+
 # ---------------------------------------------------------------------------
 # Hiring
 # ---------------------------------------------------------------------------

@@ -355,6 +355,12 @@ def signal_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return sg.evidence_report(_b(spark, folder).evidence)
 
 
+def unmatched_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence that counts for no lead company, with the reason and the likely company."""
+    b = _b(spark, folder)
+    return sg.unmatched_evidence(b.table("research_notes"), b.table("waterfall_results"), b.leads, b.master, b.suffix_rules)
+
+
 def company_signals(spark: SparkSession, folder: str) -> DataFrame:
     return _b(spark, folder).signals.select(
         "domain", "hiring_signal", "hiring_job_title", "tech_stack_tier", "tech_stack_tools",

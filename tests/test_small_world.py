@@ -77,7 +77,9 @@ TABLES = {
         {"seq": 6, "kind": "founder", "company_name": "x", "domain": "beta.com", "full_name": "Old Name", "contact_status": "ok"},
         {"seq": 7, "kind": "founder", "company_name": "x", "domain": "beta.com", "full_name": "Dan Fox", "title": "Founder", "contact_status": "review-left"},
         {"seq": 8, "kind": "founder", "company_name": "Echo", "full_name": "Ida Low", "title": "Founder", "contact_status": "no-linkedin"},
-        {"seq": 9, "kind": "tech", "company_name": "Nobody", "tools": "Apollo"}],
+        {"seq": 9, "kind": "tech", "company_name": "Nobody", "tools": "Apollo"},
+        {"seq": 10, "kind": "tech", "company_name": " ACME, Inc. ", "domain": "www.beta.com", "tools": "Apollo"},
+        {"seq": 11, "kind": "hiring", "company_name": "Echo"}],
     "job_postings": [
         {"seq": 1, "companyUrl": f"{L}/company/Acme/jobs", "title": "SDR", "postedDate": "2026-09-01", "url": "j1"},
         {"seq": 2, "companyUrl": f"{L}/company/acme-inc", "title": "Growth Manager", "postedDate": "2026-09-05", "url": "j2"},
@@ -165,6 +167,8 @@ EXPECTED = {
         (ACME, "post", "social_posts", 1, "HIGH", "2026-08-01", "cold email is hard", "p1"),
         (ACME, "new_hire", "member_profiles", 1, "HIGH", None, "Head of Sales", None), (ACME, "funding", "registry_raw", 1, "HIGH", None, "Seed", None),
         (DELTA, "hiring", "research_notes", 3, None, None, "SDR", "u"), (DELTA, "tech_stack", "research_notes", 2, "MED", None, "Gong", None)]),
+    Q.unmatched_evidence: ("source_table seq company_name reason suggestion", [
+        ("research_notes", 9, "Nobody", "unknown", None), ("research_notes", 10, "ACME, Inc.", "reserve", ACME), ("research_notes", 11, "Echo", "reserve", None)]),
     Q.signal_summary: ("signal level companies", [
         ("hiring", "Yes", 2), ("tech_stack", "HIGH", 1), ("tech_stack", "MED", 1), ("funding", "HIGH", 1), ("funding", "MED", 0),
         ("new_hire", "HIGH", 1), ("new_hire", "MED", 0), ("post", "HIGH", 1), ("post", "MED", 0), ("any", "Yes", 2)]),
