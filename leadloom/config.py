@@ -13,6 +13,9 @@ from dataclasses import dataclass
 # The reference date of all recency rules ("today").
 AS_OF = _dt.date(2026, 9, 11)
 
+# The day whose lead list today's is compared with.
+COMPARED_WITH = _dt.date(2026, 8, 11)
+
 # Country names and abbreviations, compared trimmed and lower-cased, in the
 # order they are tried. First match wins.
 COUNTRY_ALIASES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -50,6 +53,12 @@ ICP_REVENUE = (500_000, 20_000_000)
 # Upper bound used for open-ended headcount buckets such as `10,000+`.
 OPEN_HEADCOUNT_MAX = 999_999
 
+# What a company's full profile holds.
+PROFILE_COLUMNS = (
+    "linkedin_url", "facebook_url", "twitter_url", "instagram_url", "hq_city", "hq_region", "hq_full_address", "industries",
+    "description", "founded_year", "founders", "last_funding_type", "hourly_rate", "min_project_size", "rating", "review_count",
+)
+
 # Columns of the raw registry feed besides arrival order and time.
 REGISTRY_COLUMNS = (
     "source", "company_name", "registry_url", "website", "linkedin_url", "facebook_url", "hq_city", "hq_region",
@@ -167,6 +176,9 @@ WATERFALL_SOURCE = "clay-waterfall"
 WATERFALL_INSERT_SOURCE = "web+clay"
 DIRECTORY_EMAIL_SOURCE = "email_directory"
 
+# How companies form the local part of an address, in the order they are tried. `f` is the first name's initial.
+EMAIL_PATTERNS = ("first.last", "firstlast", "flast", "f.last", "first", "last")
+
 # Page triage phrases.
 BLOCKED_TITLE_PHRASES = ("just a moment", "attention required", "checking your browser")
 BLOCKED_BODY_PHRASES = ("checking your browser", "verify you are human",

@@ -6,6 +6,7 @@ All of them stay inside whole-stage code generation: no Python runs per row.
 from __future__ import annotations
 
 import functools
+import unicodedata
 
 from pyspark import SparkContext
 from pyspark.sql import Column
@@ -70,6 +71,20 @@ def blank_null(c: Column | str) -> Column:
     return F.nullif(utrim(c), F.lit(""))
 
 
+@functools.cache
+def _accented() -> tuple[str, str]:
+    """Lower-case letters with accents, and the same letters without."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0x2000)]
+    pairs = [(c, d[0]) for c, d in pairs if len(d) > 1 and c == c.lower() and all(unicodedata.combining(m) for m in d[1:])]
+    return "".join(c for c, _ in pairs), "".join(d for _, d in pairs)
+
+
+@by_name
+def plain_letters(c: Column | str) -> Column:
+    """Lower-cased text without accents, white space and apostrophes, for comparing names and addresses."""
+    return F.regexp_replace(F.translate(F.lower(col_of(c)), *_accented()), rf"(?U)(?:{WS}|\p{{M}}|['’‘ʼ])+", "")
+
+
 def first_non_blank(*cols) -> Column:
     """The first argument that is not blank, trimmed; NULL if all are."""
     return F.coalesce(*[blank_null(c) for c in cols])

@@ -8,7 +8,7 @@ shuffle (see `ranking.global_rank`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
@@ -22,8 +22,8 @@ from .ranking import global_rank, rank_within
 REGISTRY, DIRECTORY = "registry", "directory"
 
 
-def conform_registry(registry: DataFrame, rules: SuffixRules) -> DataFrame:
-    """Registry rows in the conformed company shape."""
+def conform_registry(registry: DataFrame, rules: SuffixRules, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Registry rows in the conformed company shape, with the columns `keep` behind."""
     hmin, hmax = headcount_bounds("employee_range")
     rmin, rmax = revenue_bounds("revenue_range")
     return registry.select(
@@ -44,13 +44,13 @@ def conform_registry(registry: DataFrame, rules: SuffixRules) -> DataFrame:
         F.lit(None).cast("string").alias("twitter_url"),
         F.lit(None).cast("string").alias("instagram_url"),
         "founded_year",
-        F.lit(config.REGISTRY_COMPANY_TYPE).alias("company_type"), "scraped_at",
+        F.lit(config.REGISTRY_COMPANY_TYPE).alias("company_type"), "scraped_at", *keep,
     )
 
 
-def conform_directory(directory: DataFrame, rules: SuffixRules) -> DataFrame:
-    """Directory rows in the conformed company shape; websites are unwrapped
-    from directory redirect links first."""
+def conform_directory(directory: DataFrame, rules: SuffixRules, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Directory rows in the conformed company shape, with the columns `keep` behind;
+    websites are unwrapped from directory redirect links first."""
     hmin, hmax = headcount_bounds("team_size")
     site = resolve_redirect("website")
     cat = F.col("category")
@@ -74,7 +74,7 @@ def conform_directory(directory: DataFrame, rules: SuffixRules) -> DataFrame:
         "category",
         "linkedin_url", "facebook_url", "twitter_url", "instagram_url",
         "founded_year",
-        ctype.alias("company_type"), "scraped_at",
+        ctype.alias("company_type"), "scraped_at", *keep,
     )
 
 
@@ -152,6 +152,33 @@ def with_notes(master: DataFrame, folded: DataFrame) -> DataFrame:
     return master.join(notes, "domain", "left")
 
 
+def _profile(df: DataFrame, renamed: dict[str, str]) -> Column:
+    """The profile columns of a source row as one struct, trimmed; NULL where blank or where the source lacks them."""
+    def value(name: str) -> Column:
+        source = renamed.get(name, name)
+        text = F.nullif(blank_null(source), F.lit("N/A")) if source in df.columns else F.lit(None).cast("string")
+        return F.nullif(F.regexp_extract(text, r"(?:19|20)[0-9]{2}", 0), F.lit("")) if name == "founded_year" else text
+    return F.struct(*[value(c).alias(c) for c in config.PROFILE_COLUMNS]).alias("profile")
+
+
+def company_profiles(registry: DataFrame, directory: DataFrame, master: DataFrame, rules: SuffixRules) -> DataFrame:
+    """One full profile per master company: each column has the chosen row's value or, where that is blank, the first
+    that a folded row has, by arrival. `borrowed` names the columns filled from folded rows.
+
+    All columns come from one aggregation, in which a domain with very many rows is combined before the shuffle."""
+    rows = conform_registry(registry, rules, (_profile(registry, {}),)).unionByName(
+        conform_directory(directory, rules, (_profile(directory, {"description": "tagline", "industries": "category"}),)))
+    row = F.struct("source_rank", "seq")
+    first = [F.min(F.when(F.col("profile")[c].isNotNull(), F.struct(row.alias("row"), F.col("profile")[c].alias("value")))).alias(c)
+             for c in config.PROFILE_COLUMNS]
+    found = with_icp_filter(rows).where("kept").groupBy("domain").agg(F.min(row).alias("chosen"), *first)
+    borrowed = F.array_compact(F.array(*[F.when(F.col(c)["row"] != F.col("chosen"), F.lit(c)) for c in sorted(config.PROFILE_COLUMNS)]))
+    return found.join(master.select("domain", "company_id", "company_name"), "domain").select(
+        "domain", "company_id", "company_name",
+        *[F.col(c)["value"].cast("int" if c == "founded_year" else "string").alias(c) for c in config.PROFILE_COLUMNS],
+        borrowed.alias("borrowed"))
+
+
 MASTER_COLUMNS = ["company_id", "domain", "source", "seq", "company_name", "country",
                   "headcount_min", "headcount_max", "revenue_min", "revenue_max",
                   "priority_score", "notes"]

@@ -8,14 +8,17 @@ person with many candidates never becomes a hot key.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import titles as T
 from ..functions.domains import SuffixRules, registrable_domain
-from ..functions.text import blank_null, is_blank, utrim
-from ..functions.urls import person_slug
+from ..functions.text import blank_null, is_blank, plain_letters, utrim
+from ..functions.urls import company_slug, person_slug
+from .components import connected_components
 
 ADDED, REJECTED, NOT_FOUND = "added", "rejected", "not_found"
 
@@ -131,6 +134,82 @@ def moved_contacts(enriched: DataFrame, aliases: DataFrame, master: DataFrame, s
         F.coalesce("replacements", F.lit(0)).cast("long").alias("replacements"))
 
 
+def _local_parts(first: Column, last: Column) -> list[Column]:
+    """The local part that each of `EMAIL_PATTERNS` gives for a name."""
+    words = {"first": first, "last": last, "f": F.substring(first, 1, 1)}
+
+    def local(pattern: str) -> Column:
+        parts = re.findall(r"first|last|f|\.", pattern)
+        return F.concat(*[words[p] if p in words else F.lit(p) for p in parts])
+    return [local(p) for p in config.EMAIL_PATTERNS]
+
+
+def email_guesses(sheet: DataFrame, enriched: DataFrame, directory: DataFrame, rules: SuffixRules) -> DataFrame:
+    """Likely addresses of contacts without an email, by the pattern that most known addresses of their company follow.
+
+    Contacts whose known email is at another company are left out, and so are names of which no letters remain."""
+    address = plain_letters("email_address")
+    known = directory.select(registrable_domain("org_domain", rules).alias("domain"), address.alias("address"),
+                             plain_letters("first_name").alias("first"), plain_letters("last_name").alias("last")) \
+        .where(F.substring_index("address", "@", -1) == F.col("domain")).where(F.contains("address", F.lit("@")))
+    local = F.expr("left(address, char_length(address) - char_length(domain) - 1)")
+    fits = F.array_position(F.array(*_local_parts(F.col("first"), F.col("last"))), local)
+    patterns = known.where("first != '' and last != ''").select("domain", "address", fits.alias("n")).where("n > 0") \
+        .groupBy("domain", "n").agg(F.count_distinct("address").alias("support")) \
+        .groupBy("domain").agg(F.max_by(F.struct("n", "support"), F.struct("support", -F.col("n"))).alias("best"))
+    moved = enriched.where(F.col("email_status").rlike("^other_domain:.")).select("domain", F.col("full_name").alias("contact_name"))
+    tokens = F.split(utrim("contact_name"), r"(?U)\s+", 2)
+    named = sheet.where("email is null").select("domain", "contact_name", plain_letters(F.get(tokens, 0)).alias("first"),
+                                                plain_letters(F.get(tokens, 1)).alias("last")).where("first != '' and last != ''") \
+        .join(moved, ["domain", "contact_name"], "left_anti").join(patterns, "domain")
+    guessed = named.withColumn("guess", F.concat(F.get(F.array(*_local_parts(F.col("first"), F.col("last"))), F.col("best.n").cast("int") - 1),
+                                                 F.lit("@"), "domain"))
+    taken = known.select(F.col("address").alias("guess"), F.lit(True).alias("taken")).distinct()
+    return guessed.join(taken, "guess", "left").select(
+        "domain", "contact_name", "guess", F.get(F.array(*map(F.lit, config.EMAIL_PATTERNS)), F.col("best.n").cast("int") - 1).alias("pattern"),
+        "best.support", F.coalesce("taken", F.lit(False)).alias("taken"))
+
+
+def repeat_recipients(scored: DataFrame) -> DataFrame:
+    """Contacts that share a profile or a mailbox with another, directly or through others, and which of them to write to.
+
+    `recipient` is the least of their profile slugs and addresses; equal names alone link nobody."""
+    # Slugs and addresses are kept apart by their endings, which sort before all other characters.
+    slug = F.concat(person_slug("contact_linkedin_url"), F.lit("\0slug"))
+    mail = F.concat(F.lower(blank_null("email")), F.lit("\0mail"))
+    rows = scored.select("domain", "contact_name", "email", "lead_score", slug.alias("a"), mail.alias("b"),
+                         F.struct(is_blank("email").alias("none"), (-F.col("lead_score")).alias("score"), arrival().alias("arrival"),
+                                  "domain", "contact_name").alias("turn")).withColumn("key", F.coalesce("a", "b")).where("key is not null")
+    roots = connected_components(rows.where("a is not null and b is not null").select("a", "b"))
+    found = rows.join(roots, rows["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key"))
+    groups = found.groupBy("root").agg(F.count("*").alias("contacts"), F.min("turn").alias("first")).where("contacts > 1")
+    return found.join(groups, "root").select(
+        F.substring_index("root", "\0", 1).alias("recipient"), "domain", "contact_name", "email", "lead_score", "contacts",
+        F.col("turn").eqNullSafe(F.col("first")).alias("mail"))
+
+
+def stale_contacts(sheet: DataFrame, pages: DataFrame, employers: DataFrame) -> DataFrame:
+    """Contacts who by their latest profile look-up left their company, where they went, and who could replace them.
+
+    `pages` gives each company's `slug`. A role that ended beside one that goes on at the same company is no move."""
+    looked = employers.where(F.size("positions") > 0).select(person_slug("profile_url").alias("person_slug"), "positions", "fetched_at", "seq") \
+        .where("person_slug is not null").groupBy("person_slug") \
+        .agg(F.max_by(F.struct("positions", "fetched_at"), F.struct("fetched_at", "seq")).alias("seen"))
+    roles = F.transform("seen.positions", lambda p: F.struct(
+        company_slug(p["company_linkedin_url"]).alias("slug"), p["company_name"].alias("name"), is_blank(p["end_date"]).alias("current")))
+    here = sheet.join(looked, "person_slug", "left").join(pages.select("domain", "slug"), "domain", "left").withColumn("roles", roles)
+    at = lambda current, same: F.exists("roles", lambda r: (r["current"] == current) & ((r["slug"] == F.col("slug")) == same))
+    gone = F.coalesce(~F.coalesce(at(True, True), F.lit(False)) & (F.coalesce(at(False, True), F.lit(False)) | F.coalesce(at(True, False), F.lit(False))),
+                      F.lit(False))
+    here = here.withColumn("gone", gone)
+    rank = F.array_position(F.array(*map(F.lit, [*config.SENIORITY_LABELS.values(), config.RECOVERY_OTHER])), F.col("contact_seniority"))
+    order = F.struct(F.col("email").isNull().alias("none"), F.when(rank > 0, rank).otherwise(99).alias("rank"), arrival().alias("arrival"))
+    others = here.where(~F.col("gone")).groupBy("domain").agg(F.min_by("contact_name", order).alias("replacement"))
+    return here.where("gone").join(others, "domain", "left").select(
+        "domain", "contact_name", "email", "is_primary_contact", F.col("seen.fetched_at").alias("seen_at"),
+        F.get(F.filter("roles", lambda r: r["current"]), 0)["name"].alias("new_employer"), "replacement")
+
+
 def arrival() -> Column:
     return F.struct("source_rank", "seq", "position")
 

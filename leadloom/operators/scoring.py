@@ -87,6 +87,22 @@ def consolidated_export(scored: DataFrame) -> DataFrame:
     return ranked.select(*CONSOLIDATED_COLUMNS)
 
 
+def lead_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two consolidated exports: companies that came, went or changed tier, and signals won or lost."""
+    held = {"hiring": F.col("hiring_signal") == "Yes", "tech_stack": F.col("tech_stack_tier").isNotNull(), "funding": F.col("funding_intent").isNotNull(),
+            "new_hire": F.col("new_sales_hire_tier").isNotNull(), "post": F.col("linkedin_post_topic").isNotNull()}
+    signals = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in held.items()]))
+    side = lambda df, name: df.select("domain", *[c.alias(f"{name}_{what}") for what, c in
+                                                  (("rank", F.col("rank")), ("tier", F.col("tier")), ("signals", signals))])
+    j = side(old, "old").join(side(new, "new"), "domain", "full")
+    # Tiers are numbered, the best with 1.
+    change = (F.when(F.col("old_rank").isNull(), "new").when(F.col("new_rank").isNull(), "gone")
+              .when(F.col("new_tier") < F.col("old_tier"), "up").when(F.col("new_tier") > F.col("old_tier"), "down").otherwise("same"))
+    had, has = [F.coalesce(c, F.array().cast("array<string>")) for c in ("old_signals", "new_signals")]
+    return j.select("domain", change.alias("change"), "old_rank", "new_rank", "old_tier", "new_tier",
+                    F.array_except(has, had).alias("gained"), F.array_except(had, has).alias("lost"))
+
+
 def best_per_company(scored: DataFrame) -> DataFrame:
     """The primary contact, or the top-scored contact where none is primary."""
     # min_by over (not primary, -score, name is NULL, name): the primary

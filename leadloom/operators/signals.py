@@ -21,6 +21,7 @@ from ..functions.dates import (FUNDING_DATE_FORMATS, START_TEXT_FORMATS, month_n
 from ..functions.domains import SuffixRules, registrable_domain
 from ..functions.text import blank_null, contains_any, is_blank, utrim
 from ..functions.urls import company_slug, person_slug, reduced_name
+from .ranking import global_rank
 
 YES, NO = "Yes", "No"
 
@@ -352,6 +353,32 @@ def new_hire_signal(leads: DataFrame, best: DataFrame) -> DataFrame:
                     F.col("months").cast("int").alias("new_sales_hire_months"))
 
 
+# ---------------------------------------------------------------------------
+# Reserve companies
+# ---------------------------------------------------------------------------
+
+
+def reserve_ranking(reserve: DataFrame, notes: DataFrame, jobs: DataFrame, pages: DataFrame, funding: DataFrame, searched: DataFrame,
+                    w: config.ScoreWeights = config.ScoreWeights()) -> DataFrame:
+    """Companies that are no leads yet, ranked by the points that their signals would give a lead.
+
+    `pages` gives each company's `slug`; companies that share one all count as hiring. `searched` holds the domains with people."""
+    posted = pages.join(jobs.select(company_slug("company_url").alias("slug")).distinct(), "slug").select("domain")
+    hiring = notes.where(F.col("kind").isin("hiring", "hiring_allow")).select("domain").unionByName(posted).distinct()
+    tech = notes.where(F.col("kind") == "tech").groupBy("domain").agg(F.max_by(F.struct("tools"), F.col("seq")).alias("last")) \
+        .select("domain", tech_tier("last.tools").alias("tech_stack_tier"))
+    j = reserve.join(hiring.withColumn("_hiring", F.lit(True)), "domain", "left").join(tech, "domain", "left") \
+        .join(funding.select("domain", "funding_intent"), "domain", "left") \
+        .join(searched.select("domain").distinct().withColumn("_searched", F.lit(True)), "domain", "left")
+    level = lambda c, high, med: F.when(F.col(c) == "HIGH", high).when(F.col(c) == "MED", med).otherwise(0)
+    intent = F.when(F.col("_hiring"), w.hiring).otherwise(0) + level("tech_stack_tier", w.tech_high, w.tech_med) \
+        + level("funding_intent", w.funding_high, w.funding_med)
+    ranked = global_rank(j.withColumn("intent", intent.cast("int")).drop("position"),
+                         [F.desc("intent"), F.desc("priority_score"), F.asc("domain")], out="position")
+    return ranked.select(F.col("position").cast("long"), "domain", "company_name", "intent", F.coalesce("_hiring", F.lit(False)).alias("hiring"),
+                         "tech_stack_tier", "funding_intent", "priority_score", F.coalesce("_searched", F.lit(False)).alias("searched"))
+
+
 # ---------------------------------------------------------------------------
 # All signals
 # ---------------------------------------------------------------------------

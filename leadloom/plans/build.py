@@ -11,6 +11,7 @@ chain behind them.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,29 @@ from ..sources.tables import read_input, read_raw
 
 
 class LeadBuild:
+    """With `as_known_then`, rows collected on `as_of` or later are left out, so that a past day's lists come out as they did then."""
+
     def __init__(self, spark: SparkSession, folder: str, as_of=config.AS_OF,
-                 materialise: bool = True):
+                 materialise: bool = True, as_known_then: bool = False):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.materialise = materialise
+        self.as_known_then = as_known_then
+
+    def _known(self, df: DataFrame) -> DataFrame:
+        if self.as_known_then:
+            midnight = dt.datetime.combine(self.as_of, dt.time(), dt.UTC).timestamp()
+            for c in {"fetched_at", "scraped_at"} & set(df.columns):
+                df = df.where(F.col(c) < F.timestamp_seconds(F.lit(int(midnight))))
+        return df
 
     def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.folder, name)
+        return self._known(read_input(self.spark, self.folder, name))
+
+    def raw(self, name: str) -> DataFrame:
+        """The table as delivered, with copies."""
+        return self._known(read_raw(self.spark, self.folder, name))
 
     def _stage(self, df: DataFrame, name: str = "stage") -> DataFrame:
         return cut_lineage(df, name) if self.materialise else df
@@ -66,9 +81,7 @@ class LeadBuild:
         """Both company sources as delivered (verbatim copies included), with
         priority and filter. The per-domain master absorbs the copies, so the
         raw feeds are not shuffled once more just to drop them."""
-        base = co.conform_companies(read_raw(self.spark, self.folder, "registry_raw"),
-                                    read_raw(self.spark, self.folder, "directory_raw"),
-                                    self.suffix_rules)
+        base = co.conform_companies(self.raw("registry_raw"), self.raw("directory_raw"), self.suffix_rules)
         return co.with_icp_filter(co.with_priority(base))
 
     @cached_property
@@ -171,7 +184,7 @@ class LeadBuild:
     def jobs(self) -> DataFrame:
         # Copies sharing a seq are verbatim, so filtering first is exact and
         # only the kept postings are shuffled to drop the copies.
-        raw = read_raw(self.spark, self.folder, "job_postings")
+        raw = self.raw("job_postings")
         return sg.job_filter(raw, self.as_of).dropDuplicates(["seq"])
 
     @cached_property
@@ -198,7 +211,7 @@ class LeadBuild:
     @cached_property
     def posts(self) -> DataFrame:
         # As for postings: classify first, then drop verbatim copies of hits only.
-        raw = read_raw(self.spark, self.folder, "social_posts")
+        raw = self.raw("social_posts")
         return sg.post_classify(raw).dropDuplicates(["seq"])
 
     @cached_property

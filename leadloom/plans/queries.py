@@ -7,6 +7,8 @@ chain needs and Catalyst plans the chain as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,12 @@ def company_notes_audit(spark: SparkSession, folder: str) -> DataFrame:
         "company_id", "domain", "position", "note", "source", "seq", "scraped_at")
 
 
+def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One full profile per master company, with gaps filled from the rows folded into it."""
+    b = _b(spark, folder)
+    return co.company_profiles(b.raw("registry_raw"), b.raw("directory_raw"), b.master, b.suffix_rules)
+
+
 def drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
     return co.drop_audit(b.conformed, b.master)
@@ -263,6 +271,24 @@ def moved_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return em.moved_contacts(b.enriched, b.aliases, b.master, b.sheet)
 
 
+def email_guesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely addresses of contacts without an email, to be verified before a paid look-up."""
+    b = _b(spark, folder)
+    return em.email_guesses(b.final_sheet, b.enriched, b.table("email_directory"), b.suffix_rules)
+
+
+def repeat_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts who are the same person or share a mailbox, so that nobody gets two messages."""
+    return em.repeat_recipients(_b(spark, folder).scored)
+
+
+def stale_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts who left their company by their latest profile look-up, and who could replace them."""
+    b = _b(spark, folder)
+    pages = sg.company_pages(b.final_sheet, b.master, b.table("people_feed_a"), b.suffix_rules)
+    return em.stale_contacts(b.final_sheet, pages, b.table("profile_employers"))
+
+
 def email_gap_list(spark: SparkSession, folder: str) -> DataFrame:
     b = _b(spark, folder)
     gaps = em.gap_domains(b.sheet)
@@ -388,6 +414,15 @@ def expansion_founders(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("contact_status"))
 
 
+def reserve_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Reserve companies by the buying signals that they already show."""
+    b = _b(spark, folder)
+    reserve = b.master.select("domain", "company_name", "priority_score").join(b.leads.select("domain"), "domain", "left_anti")
+    notes, _ = sg.notes_to_companies(b.table("research_notes"), b.master.select("domain", "company_name"), b.suffix_rules)
+    pages = sg.company_pages(reserve, b.master, b.table("people_feed_a"), b.suffix_rules)
+    return sg.reserve_ranking(reserve, notes, b.jobs, pages, b.funding, b.discovery)
+
+
 # ---------------------------------------------------------------------------
 # Scores and deliverables
 # ---------------------------------------------------------------------------
@@ -403,6 +438,12 @@ def consolidated_export(spark: SparkSession, folder: str) -> DataFrame:
     return _b(spark, folder).consolidated
 
 
+def lead_changes(spark: SparkSession, folder: str, since: dt.date = config.COMPARED_WITH) -> DataFrame:
+    """What changed in the ranked lead list since the day `since`, whose list is made from what was known then."""
+    then = LeadBuild(spark, folder, as_of=since, as_known_then=True)
+    return sc.lead_changes(then.consolidated, _b(spark, folder).consolidated)
+
+
 def final_export(spark: SparkSession, folder: str) -> DataFrame:
     return sc.final_export(_b(spark, folder).scored)
 

@@ -17,7 +17,8 @@ REDELIVERED = ("registry_raw", "directory_raw", "job_postings", "social_posts")
 
 INPUTS = ("registry_raw", "directory_raw", "crawl_pages", "people_feed_a", "people_feed_b",
           "job_postings", "social_posts", "member_profiles", "email_directory",
-          "waterfall_results", "research_notes", "public_suffixes", "directory_pages", "registry_exports")
+          "waterfall_results", "research_notes", "public_suffixes", "directory_pages", "registry_exports",
+          "profile_employers")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -13,12 +13,18 @@ from leadloom.plans import queries as Q
 
 L = "https://linkd.example"
 NOW = dt.datetime(2026, 9, 1, 12)
+#: When all rows were collected that say nothing else.
+EARLY = dt.datetime(2026, 7, 20)
 
 
 def person(name, title, slug, page):
     return {"full_name": name, "linkedin_url": f"{L}/in/{slug}", "experiences": [{"company_linkedin_url": page, "job_title": title}]}
 
 
+def role(page, company, end=None):
+    return {"company_name": company, "company_linkedin_url": f"{L}/company/{page}", "end_date": end}
+
+
 def registry(seq, name, website, country, size, **more):
     return {"seq": seq, "source": "registry", "company_name": name, "website": website, "hq_country": country, "employee_range": size} | more
 
@@ -81,15 +87,21 @@ TABLES = {
         {"seq": 10, "kind": "tech", "company_name": " ACME, Inc. ", "domain": "www.beta.com", "tools": "Apollo"},
         {"seq": 11, "kind": "hiring", "company_name": "Echo"}],
     "job_postings": [
-        {"seq": 1, "companyUrl": f"{L}/company/Acme/jobs", "title": "SDR", "postedDate": "2026-09-01", "url": "j1"},
+        {"seq": 1, "companyUrl": f"{L}/company/Acme/jobs", "title": "SDR", "postedDate": "2026-09-01", "url": "j1", "fetched_at": NOW},
         {"seq": 2, "companyUrl": f"{L}/company/acme-inc", "title": "Growth Manager", "postedDate": "2026-09-05", "url": "j2"},
         {"seq": 3, "companyUrl": f"{L}/company/acme", "title": "SDR", "postedDate": "2026-07-01", "url": "j3"},
-        {"seq": 4, "companyUrl": f"{L}/company/acme-staffing", "title": "SDR", "postedDate": "2026-09-01", "url": "j4"}],
+        {"seq": 4, "companyUrl": f"{L}/company/acme-staffing", "title": "SDR", "postedDate": "2026-09-01", "url": "j4"},
+        {"seq": 5, "companyUrl": f"{L}/company/Core-Inc/", "title": "SDR", "postedDate": "2026-09-02", "url": "j5"}],
     "social_posts": [
         {"seq": 1, "query": {"targetUrl": f"{L}/in/bob/"}, "content": "cold email is hard", "postedAt": {"date": "2026-08-01 10:00:00"}, "linkedinUrl": "p1"},
         {"seq": 2, "query": {"targetUrl": f"{L}/in/gil"}, "content": "cold email is hard", "postedAt": {"date": "2026-08-01 10:00:00"}, "linkedinUrl": "p2"}],
     "member_profiles": [
         {"seq": 1, "originalQuery": {"url": f"{L}/in/ann"}, "fetched_at": NOW, "currentPosition": [{"position": "Head of Sales", "duration": "4 mos"}]}],
+    "profile_employers": [
+        {"seq": 1, "profile_url": f"{L}/in/ann", "fetched_at": EARLY, "positions": [role("acme", "Acme")]},
+        {"seq": 2, "profile_url": f"{L}/in/Ann/", "fetched_at": NOW, "positions": [role("acme-inc", "Acme", "2026-08"), role("nova", "Nova", " ")]},
+        {"seq": 3, "profile_url": f"{L}/in/gil", "fetched_at": NOW, "positions": [role("delta", "Delta", "2020-01"), role("delta", "Delta"), role("nova", "Nova")]},
+        {"seq": 4, "profile_url": f"{L}/in/hal", "fetched_at": NOW, "positions": []}],
     "crawl_pages": [
         page(1, "acme", "<head><title>Just a moment...</title></head><body>wait</body>", 403),
         page(2, "echo", '<body>Founded 2005 <a href="https://www.fbook.example/echo">f</a></body>'),
@@ -104,6 +116,10 @@ EXPECTED = {
         ("c0004", ECHO, 3, 1, None), ("c0005", CORE, 7, 1, None)]),
     Q.company_notes_audit: ("domain position note source seq", [
         (ACME, 1, "dup:registry", "registry", 3), (ACME, 2, "dup:directory(digital-marketing)", "directory", 2)]),
+    Q.company_profiles: ("domain linkedin_url industries founded_year last_funding_type review_count borrowed", [
+        (ACME, f"{L}/company/acme-inc", "digital-marketing", 2014, "Seed", None, ["industries"]), (BETA, f"{L}/company/beta", None, None, "Seed", None, []),
+        (DELTA, None, "lead-generation", 1999, None, "14", []), (ECHO, None, "sales-consulting", None, None, "3", []),
+        (CORE, f"{L}/company/core", None, 2001, None, None, [])]),
     Q.icp_filter: ("source seq drop_reason", [
         *(("registry", s, None) for s in (1, 2, 3, 7)), ("registry", 4, "no_domain"), ("registry", 5, "country"), ("registry", 6, "headcount"),
         *(("directory", s, None) for s in (1, 2, 3))]),
@@ -146,6 +162,12 @@ EXPECTED = {
         ("Ann Lee", None, None, "No", "feed_a"), ("Bob Ray", "bob@acme.io", "VALID", "No", "feed_a"),
         ("Kim Poe", "kim@acme.io", "VALID (clay-waterfall)", "Yes", "web+clay"), ("Gil Roe", "gil@delta-mail.com", "VALID (clay-waterfall)", "Yes", "feed_a"),
         ("Hal Moe", None, None, "No", "feed_b")]),
+    Q.email_guesses: ("domain contact_name guess pattern support taken", [(ACME, "Ann Lee", "ann@acme.io", "first", 2, False)]),
+    Q.stale_contacts: ("contact_name is_primary_contact seen_at new_employer replacement", [("Ann Lee", "No", NOW, "Nova", "Bob Ray")]),
+    Q.repeat_recipients: ("recipient", []),
+    Q.reserve_ranking: ("position domain intent hiring tech_stack_tier funding_intent searched", [
+        (1, BETA, 16, False, "HIGH", "MED", True), (2, CORE, 15, True, None, None, False), (3, ECHO, 15, True, None, None, True)]),
+    Q.lead_changes: ("domain change old_rank new_rank gained lost", [(ACME, "same", 1, 1, ["new_hire"], []), (DELTA, "same", 2, 2, [], [])]),
     Q.email_coverage: ("contacts emailed_contacts valid_emails companies covered_companies gap_companies", [(5, 3, 3, 2, 2, 0)]),
     Q.signal_targets: ("kind target domain", [
         ("people", f"{L}/company/acme-inc", ACME), ("people", f"{L}/company/beta", BETA), ("people", f"{L}/company/core", CORE),
@@ -198,6 +220,7 @@ def world(spark, sf001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("world"))
     for name, rows in TABLES.items():
         schema = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).schema
+        rows = [{c: EARLY for c in ("fetched_at", "scraped_at") if c in schema.names} | row for row in rows]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
