@@ -230,8 +230,8 @@ def _start_trees() -> object:
 
 
 def _site_trees(source: DataFrame, content_weight: float, min_importance: float) -> DataFrame:
-    """Per `host`: `high`, the nodes that matter although their tags and classes speak against
-    them, and `low`, the texts that do not matter although their nodes do."""
+    """`host` and `key` of the nodes that matter although their tags and classes speak against
+    them, and of the texts that do not matter although their nodes do."""
     # A text stored many times counts once.
     seen = cut_lineage(
         map_texts(source, "copy bigint, tree array<struct<node: bigint, within: bigint, shown: double, value: bigint>>",
@@ -256,9 +256,8 @@ def _site_trees(source: DataFrame, content_weight: float, min_importance: float)
     # A text on a thousand pages is a notice on a host of any size.
     rare = F.greatest(F.lit(0.0), 1 - F.log("n") / F.log(F.least("pages", F.lit(1000))))
     low = said.where("n > 2").join(nodes, ["host", "node"]).where(importance(rare) <= min_importance)
-    return nodes.where(F.col("shown") < PLAIN).select("host", F.col("node").alias("high"), F.lit(None).cast("long").alias("low")) \
-        .unionByName(low.select("host", F.lit(None).cast("long").alias("high"), F.col("value").alias("low"))) \
-        .groupBy("host").agg(F.collect_set("high").alias("high"), F.collect_set("low").alias("low"))
+    return nodes.where(F.col("shown") < PLAIN).select("host", F.col("node").alias("key")) \
+        .unionByName(low.select("host", F.col("value").alias("key"))).distinct()
 
 
 def extract_articles(pages: DataFrame, columns: list[str] | None = None, content_weight: float = 0.6,
@@ -276,19 +275,20 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
     Pages with the same text count once, so an article stays even where a host stores it many times; texts on one or two
     different pages are never held against them. Pages that differ in a few words count as different.
 
-    Pages are parsed twice rather than stored between. A null or empty page has an empty text; a null `url`
+    Each page looks up its own nodes and texts, so that a host may hold any share of the pages. A null or empty page has an empty text; a null `url`
     is a host of its own; repeated pages all stay; a column `text` in the input is replaced; an empty table gives an empty table.
     """
     names = [c for c in columns or pages.columns if c not in ("html", "text")]
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     source = pages.select(F.struct(*[pages[c] for c in names]).alias("page"), host.alias("host"), F.col("html").alias("text"))
     trees = cut_lineage(_site_trees(source.select("host", "text"), content_weight, min_importance), "style-trees")
-    parsed = map_texts(source, "blocks array<struct<node: bigint, said: bigint, shown: double, text: string>>",
-                       _start_articles, ["page", "host"]).select("row.page", "row.host", "blocks")
-    # A host's lists can be long, a page's part of them is short.
-    here = lambda key, known: F.coalesce(F.array_intersect(F.transform("blocks", lambda b: b[key]), known), F.array().cast("array<bigint>"))
-    judged = parsed.join(trees, "host", "left").select("page", "blocks", here("node", "high").alias("high"), here("said", "low").alias("low"))
-    kept = F.filter("blocks", lambda b: ((b["shown"] >= PLAIN) | F.array_contains("high", b["node"])) & ~F.array_contains("low", b["said"]))
+    parsed = cut_lineage(
+        map_texts(source, "blocks array<struct<node: bigint, said: bigint, shown: double, text: string>>", _start_articles, ["page", "host"])
+        .select("row.page", "row.host", "blocks", F.monotonically_increasing_id().alias("place")), "style-blocks")
+    keys = parsed.select("place", "host", F.explode(F.array_distinct(F.concat("blocks.node", "blocks.said"))).alias("key"))
+    marked = keys.join(trees, ["host", "key"]).groupBy("place").agg(F.collect_set("key").alias("marked"))
+    judged = parsed.join(marked, "place", "left").withColumn("marked", F.coalesce("marked", F.array().cast("array<bigint>")))
+    kept = F.filter("blocks", lambda b: ((b["shown"] >= PLAIN) | F.array_contains("marked", b["node"])) & ~F.array_contains("marked", b["said"]))
     return judged.select("page", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")).select(
         *[F.col("page")[c].alias(c) for c in names], "text")
 

@@ -179,9 +179,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["row", "kept", "removed"])
 
 
-def _side(table: DataFrame, max_rows: int = 250_000) -> DataFrame:
-    """`table` for a join: sent to all executors if it is small, else left to be shuffled."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+def _side(table: DataFrame, lists: str | None = None, max_bytes: int = 32 << 20) -> DataFrame:
+    """`table` for a join: sent to all executors if its rows, with the items of their `lists`, are small, else left to be shuffled."""
+    size = F.lit(32) + (F.size(lists) * 32 if lists else 0)
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes else table
 
 
 def _pass(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -192,13 +193,14 @@ def _pass(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """
     runs = cut_lineage(runs, "runs")
     shared = cut_lineage(runs.groupBy("digit").count().where("count > 1").select("digit"), "digits")
-    runs = cut_lineage(runs.join(_side(shared, 1_000_000), "digit"), "shared-runs")
+    runs = cut_lineage(runs.join(_side(shared), "digit"), "shared-runs")
     kinds = cut_lineage(runs.groupBy("digit", "covered").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "place")).alias("one")), "kinds")
     whole = runs.join(_side(kinds.where("n > 1").select("digit", "covered")), ["digit", "covered"]) \
         .select("doc", F.col("first").alias("from"), (F.col("last") + length).alias("to"))
-    mixed = kinds.groupBy("digit").count().where("count > 1").select("digit")
-    divided = kinds.join(mixed, "digit").groupBy("one.doc").agg(
+    # Written out, so that Spark can split the join for a digit with very many kinds.
+    mixed = cut_lineage(kinds.groupBy("digit").count().where("count > 1").select("digit"), "mixed")
+    divided = kinds.join(_side(mixed), "digit").groupBy("one.doc").agg(
         F.collect_set(F.struct("one.first", "one.last", "one.place")).alias("runs"))
     return whole, cut_lineage(divided, "divided")
 
@@ -220,14 +222,14 @@ def cut_repeats(docs: DataFrame, length: int = 400, columns: list[str] | None =
     spans, divided = _pass(texts.where(F.octet_length("text") >= length).mapInArrow(_runs(length, GRAM), RUNS), length)
     for width in (PART, 1):
         # Repeated rows of a document hold the same strings; one of them is enough.
-        opened = texts.join(_side(divided), "doc").groupBy("doc").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
+        opened = texts.join(_side(divided, "runs"), "doc").groupBy("doc").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
         whole, divided = _pass(opened.mapInArrow(_parts(length, width), RUNS), length)
         spans = spans.unionByName(whole)
 
     spans = spans.repartition("doc").sortWithinPartitions("doc", "from").mapInArrow(_merged, spans.schema)
     cuts = cut_lineage(spans.groupBy("doc").agg(F.collect_list(F.struct("from", "to")).alias("cuts")), "cuts")
     source = packed(docs.select(*dict.fromkeys([*names, "text", "doc_id"])), doc=row_key()) \
-        .join(_side(cuts), "doc", "left").select(
+        .join(_side(cuts, "cuts"), "doc", "left").select(
             F.struct(*[F.col("row")[c].alias(c) for c in names]).alias("row"),
             F.col("row")["text"].cast("string").cast("binary").alias("text"), "cuts")
     schema = StructType([source.schema["row"], *StructType.fromDDL(

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.text import packed
+from leadloom.llm.text import WORD, packed
 from leadloom.session import cut_lineage
 
 #: What is balanced, and how much a shortage of each draws a group to a shard. Bytes must come out nearly equal.
@@ -53,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, columns: list[str] | None =
     `shard` from 0 to `shards` - 1 and `slot`, gapless from 0 within each shard.
 
     Shards come out nearly equal in bytes, and close in words and rows. Equal texts go
-    to one shard, except that a group of over half a shard is first dealt into parts.
+    to one shard, except that a group of over a whole shard in any measure is first dealt into parts.
     Groups of more than `heavy_share` of a shard in any measure are at most
     3 * shards / heavy_share in number whatever the data's size; the driver packs them first.
     All others are packed in parallel, in pieces of about `piece_groups` groups, into the room that is left.
@@ -67,16 +67,16 @@ def assign_shards(docs: DataFrame, shards: int = 16, columns: list[str] | None =
     items = cut_lineage(packed(
         docs, wanted=F.struct(*[docs[c] for c in names]), group=F.xxhash64(text),
         bytes=(F.octet_length(text) + 1).cast("long"),
-        tokens=(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long"),
+        tokens=F.regexp_count(text, F.lit(WORD)).cast("long"),
     ).select(F.col("wanted").alias("row"), "group", "bytes", "tokens",
              F.monotonically_increasing_id().alias("place")), "shard-items")
     sums = [F.sum("bytes").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     total = [float(x or 1) for x in items.agg(*sums).first()]
     largest = lambda *cols: F.greatest(*[F.col(c) / F.lit(t) for c, t in zip(cols, total, strict=True)])
 
-    # Groups of over half a shard: at most 6 * shards of them.
+    # Groups of over a shard: at most 3 * shards of them. Parts of up to half a shard leave room to even out the rest.
     by_text = items.groupBy("group").agg(*sums)
-    split = by_text.select("group", F.ceil(largest(*WEIGHTS) * 2 * shards).cast("int").alias("parts")).where("parts > 1")
+    split = by_text.where(largest(*WEIGHTS) * shards > 1).select("group", F.ceil(largest(*WEIGHTS) * 2 * shards).cast("int").alias("parts"))
     items = items.join(F.broadcast(split), "group", "left").withColumn(
         "part", F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("place"), "parts")).cast("int")).drop("parts")
     groups = cut_lineage(items.groupBy("group", "part").agg(*sums), "shard-groups")

@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.components import connected_components
 from leadloom.llm.text import map_texts
+from leadloom.operators.components import connected_components
 from leadloom.session import cut_lineage
 
 _CHUNK = 65_536  # shingles whose bits are counted at once

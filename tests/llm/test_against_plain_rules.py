@@ -102,7 +102,7 @@ def test_near_copies_are_linked_over_chains(docs, odd_rows, spark):
     for k in range(30):
         chain.append(chain[-1] ^ (3 << 2 * k))
     df = spark.createDataFrame([(x,) for x in [*chain, -1]], "print long")
-    from leadloom.llm.components import connected_components
+    from leadloom.operators.components import connected_components
     roots = connected_components(simhash.neighbours(df)).collect()
     assert {r.node: r.root for r in roots} == {x: min(chain) for x in chain}
 
@@ -166,6 +166,23 @@ def test_shards_are_even_and_keep_groups(docs):
     assert len({r.shard for r in got if r.text == "the same text"}) == 1
 
 
+def test_a_text_of_under_a_shard_stays_whole(docs):
+    rows = [(i, f"one two\n{i:04}") for i in range(600)] + [(1000 + i, "one two\nsame") for i in range(100)]
+    got = shards.assign_shards(docs(rows), 5).collect()  # a shard has room for 140 rows
+    assert len({r.shard for r in got if r.doc_id >= 1000}) == 1
+    assert max(Counter(r.shard for r in got).values()) <= 142
+
+
+def test_repeats_within_texts_of_several_chunks(docs):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh \n", k=n))
+    shared, size = text(1000), (1 << 19) - 500
+    # The shared passage spans the place where the second chunk starts.
+    rows = [(1, text(size) + shared + text(70_000)), (2, text(100) + shared), (3, None)]
+    got = {r.doc_id: [(s["from"], s["to"]) for s in r.removed] for r in repeats.cut_repeats(docs(rows)).collect()}
+    assert got == {1: [(size, size + 1000)], 2: [(100, 1100)], 3: []}
+
+
 def test_token_ids_come_back(docs, odd_rows, tmp_path):
     from tokenizers import Tokenizer
 
