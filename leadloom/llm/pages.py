@@ -286,7 +286,8 @@ def extract_articles(pages: DataFrame, columns: list[str] | None = None, content
         map_texts(source, "blocks array<struct<node: bigint, said: bigint, shown: double, text: string>>", _start_articles, ["page", "host"])
         .select("row.page", "row.host", "blocks", F.monotonically_increasing_id().alias("place")), "style-blocks")
     keys = parsed.select("place", "host", F.explode(F.array_distinct(F.concat("blocks.node", "blocks.said"))).alias("key"))
-    marked = keys.join(trees, ["host", "key"]).groupBy("place").agg(F.collect_set("key").alias("marked"))
+    # Few pages have marks. Written out, their size is known, and texts are only shuffled where the marks are too many to send.
+    marked = cut_lineage(keys.join(trees, ["host", "key"]).groupBy("place").agg(F.collect_set("key").alias("marked")), "style-marks")
     judged = parsed.join(marked, "place", "left").withColumn("marked", F.coalesce("marked", F.array().cast("array<bigint>")))
     kept = F.filter("blocks", lambda b: ((b["shown"] >= PLAIN) | F.array_contains("marked", b["node"])) & ~F.array_contains("marked", b["said"]))
     return judged.select("page", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")).select(
