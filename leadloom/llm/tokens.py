@@ -18,6 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ from leadloom.session import checkpoint_dir, cut_lineage
 
 MAGIC = b"DACTOK1\n"
 _RUN = 512  # bits between two entries of a rank directory
+_SLICE = 4 << 20  # bytes of text encoded at once
 
 
 def pack_ids(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
@@ -96,17 +98,48 @@ class TokenFile:
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + k) for k, b in enumerate(sorted({*range(256)}.difference(_PRINTABLE)))}
-_SPACE, _DIGIT, _LETTER = " \t\n\x0b\x0c\r\x85\xa0", "0-9²³¹¼½¾", "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+_BYTE_CHARS[0xFF] = " "  # never part of UTF-8, so it parts words and texts
+
+_BLANK, _DIGIT, _LETTER, _MARK, _END = range(5)
+_KINDS = {_BLANK: "[ \t\n\x0b\x0c\r\x85\xa0]", _DIGIT: "[0-9²³¹¼½¾]", _LETTER: "[A-Za-zªµºÀ-ÖØ-öø-ɏ]"}
+#: The kind of each character up to U+024F; and of each byte, where those of longer characters count as marks.
+_KIND = np.array([next((k for k, chars in _KINDS.items() if re.match(chars, chr(c))), _MARK) for c in range(0x250)], "u1")
+_BYTE_KIND = np.concatenate([_KIND[:128], np.full(128, _MARK, "u1")])
+_BYTE_KIND[0xFF] = _END
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of UTF-8 texts start, each text ended by the byte 0xFF, which is a word of its own.
+
+    Words are what byte-level models encode one by one: letters, digits or marks with the blank before them, the
+    endings of "it's" or "we'll", and white space, of which the last character before a word stands alone.
+    """
+    kind = _BYTE_KIND[data]
+    lead = np.flatnonzero((data >= 0xC0) & (data < 0xE0))
+    kind[lead] = kind[lead + 1] = _KIND[(data[lead] & 31).astype("u2") << 6 | data[lead + 1] & 63]
+    start = np.concatenate([[True], kind[1:] != kind[:-1], [True]])
+    start[np.flatnonzero(kind == _END)] = True
+
+    after = np.flatnonzero((kind[:-1] == _BLANK) & (kind[1:] != _BLANK) & (kind[1:] != _END)) + 1
+    start[after - 1 - (data[after - 1] > 127)] = True
+    start[after[data[after - 1] == ord(" ")]] = False
+
+    quote = np.flatnonzero(start[:-1] & (data == ord("'")))
+    one, two = data[quote + 1], data.take(quote + 2, mode="clip")
+    size = np.isin(one, [*b"stmd"]) + 2 * (np.isin(one, [*b"rv"]) & (two == ord("e")) | (one == ord("l")) & (two == ord("l")))
+    quote, size = quote[size > 0], size[size > 0]
+    start[quote + 1] = False
+    start[quote + 1 + size] = True
+    return np.flatnonzero(start[:-1])
 
 
 class WordCache(dict):
     """Ids, as bytes, of the words that byte-level models encode one by one; the model sees each frequent word once.
 
-    Words are what the tokenizer's own rule makes of Latin letters and common punctuation. Texts with other characters, and
+    Words are cut by the tokenizer's own rule for Latin letters and common punctuation. Texts with other characters, and
     those that hold the name of a special token, are encoded whole.
     """
 
-    _WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^{_SPACE}{_DIGIT}{_LETTER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
     _OTHER = "[^\0-\u024f\u2010-\u2027\u2030-\u205e]"
 
     def __init__(self, tokenizer_file: str, limit: int = 400_000):
@@ -120,26 +153,42 @@ class WordCache(dict):
         special = [re.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()]
         self._special, self._other = re.compile("|".join(special or ["(?!)"])), re.compile(self._OTHER)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode words, 1,000 at a time, and cut their ids apart by the tokens' lengths."""
-        groups = [[w.encode().decode("latin-1").translate(_BYTE_CHARS) for w in words[at:at + 1000]] for at in range(0, len(words), 1000)]
-        for at, (group, found) in enumerate(zip(groups, self._words.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True)):
+        groups = [words[at:at + 1000] for at in range(0, len(words), 1000)]
+        lines = [b"\xff".join(g).decode("latin-1").translate(_BYTE_CHARS) for g in groups]
+        for group, found in zip(groups, self._words.encode_batch_fast(lines, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
             ends = 4 * (1 + np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([*map(len, group)])))
             data, starts = ids.tobytes(), [0, *ends.tolist()]
-            self.update(zip(words[1000 * at:], [data[a:b] for a, b in zip(starts, starts[1:], strict=False)], strict=False))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        unusual = lambda t: self._special.search(t) or not t.isascii() and self._other.search(t)
-        cut = [None if unusual(t) else self._WORDS.findall(t) for t in texts]
+            self.update(zip(group, [data[a:b] for a, b in zip(starts, starts[1:], strict=False)], strict=True))
+
+    def _by_words(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; every different word of them is looked up once."""
+        data = b"".join(t.encode() + b"\xff" for t in texts)
+        starts = word_starts(np.frombuffer(data, "u1"))
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) > self._limit:
             # The oldest half goes; what is frequent comes back at once.
             for word in [*islice(self, self._limit // 2)]:
                 del self[word]
-        self._learn([*set().union(*(words for words in cut if words)).difference(self)])
-        whole = iter(self._whole.encode_batch_fast([t for t, words in zip(texts, cut, strict=True) if words is None], add_special_tokens=False))
-        return [np.array(next(whole).ids, "<u4").tobytes() if words is None else b"".join(map(self.__getitem__, words)) for words in cut]
+        self[b"\xff"] = b""
+        self._learn([w for w in distinct if w not in self])
+        ids = pa.array([*map(self.__getitem__, distinct)], pa.large_binary()).take(words.indices)
+        _, places, content = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[np.flatnonzero(np.frombuffer(data, "u1")[starts] == 0xFF)].tolist()
+        content = content.to_pybytes() if content else b""
+        return (content[a:b] for a, b in zip([0, *ends], ends, strict=False))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        unusual = [bool(self._special.search(t) or not t.isascii() and self._other.search(t)) for t in texts]
+        whole = iter(self._whole.encode_batch_fast([t for t, u in zip(texts, unusual, strict=True) if u], add_special_tokens=False))
+        usual = [t for t, u in zip(texts, unusual, strict=True) if not u]
+        cut = self._by_words(usual) if usual else iter(())
+        return [np.array(next(whole).ids, "<u4").tobytes() if u else next(cut) for u in unusual]
 
 
 @cache
@@ -170,8 +219,10 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Cal
                 "n_docs": [len(docs)], "n_ids": [size]})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200).to_pydict()
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(edges, edges[1:], strict=False):
+                part = batch.slice(first, last - first).to_pydict()
                 for doc, ids in zip(part["doc_id"], words.encode([t or "" for t in part["text"]]), strict=True):
                     docs.append(doc)
                     parts.append(ids + end)

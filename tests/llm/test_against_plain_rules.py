@@ -198,6 +198,34 @@ def test_token_ids_come_back(docs, odd_rows, tmp_path):
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in rows}
 
 
+def test_words_are_cut_as_the_tokenizer_does():
+    """Made-up texts of endings, quotes, odd white space, accents, other scripts and a special token's name."""
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(8)
+    parts = ["'s", "'re", "'ll", "'", "'v", "e", "l", "s", "Z", "é", "ß", "1", "²", " ", " ", "  ", "\n", "\t", "\xa0", "\x85",
+             "“", "…", "-", "#", "\x1c", "\0", "×", "日", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts[:rng.choice([27, 27, 27, 29])], k=rng.randrange(30))) for _ in range(5000)]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    # So small a cache forgets words between the calls.
+    cache = tokens.WordCache(path, limit=50)
+    got = [np.frombuffer(ids, "<u4").tolist() for at in range(0, 5000, 500) for ids in cache.encode(texts[at:at + 500])]
+    assert got == want
+
+
+def test_each_different_word_is_looked_up_once():
+    class Counted(tokens.WordCache):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    cache = Counted(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = cache.encode(["one two" + " three two" * 500] * 20)
+    assert len({*ids}) == 1 and cache.lookups < 10
+
+
 def test_large_ids_have_more_levels():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 3000).astype("<u4") >> np.arange(3000).astype("<u4") % 32
     content = tokens.TokenFile(tokens.pack_ids([1, None], [1000, 2000], ids))
