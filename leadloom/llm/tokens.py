@@ -28,7 +28,7 @@ from leadloom.session import checkpoint_dir, cut_lineage
 
 MAGIC = b"DACTOK1\n"
 _RUN = 512  # bits between two entries of a rank directory
-_SLICE = 4 << 20  # bytes of text encoded at once
+_SLICE = 4 << 20  # bytes of text encoded, or of ids decoded, at once
 
 
 def pack_ids(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
@@ -203,6 +203,12 @@ def _opened(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
+def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring documents of about `_SLICE` in all, from where each one ends."""
+    edges = [0, *(np.flatnonzero(np.diff(ends // _SLICE)) + 1).tolist(), len(ends)]
+    return zip(edges, edges[1:], strict=False)
+
+
 def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_cache(tokenizer_file), np.array([end_id], "<u4").tobytes()
@@ -220,8 +226,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, file_ids: int) -> Cal
 
         for batch in batches:
             sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
-            edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE)) + 1).tolist(), batch.num_rows]
-            for first, last in zip(edges, edges[1:], strict=False):
+            for first, last in _slices(np.cumsum(sizes, dtype=np.int64)):
                 part = batch.slice(first, last - first).to_pydict()
                 for doc, ids in zip(part["doc_id"], words.encode([t or "" for t in part["text"]]), strict=True):
                     docs.append(doc)
@@ -273,12 +278,14 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 with store.open_input_stream(f"{base}/{row['file']}") as stream:
                     tokens = TokenFile(stream.read())
-                starts = tokens.starts
+                starts, sums = tokens.starts, []
+                for first, last in _slices(4 * starts[1:]):
+                    ids, places = tokens.read(starts[first], starts[last]), starts[first:last + 1] - starts[first]
+                    sums += [zlib.crc32(ids[a:b]) for a, b in zip(places, places[1:], strict=False)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(tokens.doc_ids, pa.int64()), "start": starts[:-1] + row["start"],
                     "n_tokens": np.diff(starts),
-                    "ids_crc32": pa.array([zlib.crc32(tokens.read(a, b).tobytes())
-                                           for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.int64())})
+                    "ids_crc32": pa.array(sums, pa.int64())})
 
     # A count of its own, as Spark would merge so few rows into one task.
     return files.repartition(max(1, min(files.count(), 20_000))).mapInArrow(
